@@ -256,3 +256,11 @@ SERVER_IP_PROVIDERS_SQL = f"""WITH {TAB_JUDGED_CTE}
 SELECT server_ip, count(DISTINCT sp_name) AS provider_count, list_sort(list(DISTINCT sp_name)) AS providers,
        count(DISTINCT user_id) AS user_count, count(*) AS access_count
 FROM tab_log GROUP BY server_ip"""
+
+ACCESS_SUMMARY_SQL = f"""WITH {TAB_JUDGED_CTE}
+SELECT user_id, sp_name, count(*) AS access_count,
+       CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download
+FROM tab_log GROUP BY user_id, sp_name"""
+
+DISTINCT_USERS_SQL = f"""WITH {TAB_JUDGED_CTE}
+SELECT sp_name, count(DISTINCT user_id) AS user_count FROM tab_log GROUP BY sp_name"""
