@@ -16,9 +16,8 @@ occurs), ``valid`` (enough pieces and both traffic fields strict 64-bit
 integers; extra pieces ignored) or ``malformed``, with reason
 ``too_few_fields`` or ``bad_number``. Values are kept verbatim.
 
-The line is split once per row: the verdict is one struct built inside a
-lambda over the pieces, and rows are kept or dropped by a generator, so the
-optimizer cannot copy the split into a pushed-down filter.
+The line is split once per row and the verdict is built from the pieces
+in whole-stage generated code (see ``classify_access_lines``).
 """
 
 from __future__ import annotations
@@ -47,44 +46,42 @@ def _pieces(line: Column, separator: str) -> Column:
     return F.split(F.regexp_replace(line, f"(?:{separator})+\\z", ""), separator, -1)
 
 
-def verdict(line: Column, layout: str = "tab") -> Column:
-    """Struct of status, reason and typed fields for one raw line."""
-    if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+def _judge(p: Column, layout: str) -> Column:
+    """Struct of status, reason and typed fields from the pieces ``p``."""
     tab = layout == "tab"
     needed = 7 if tab else 8
     base = 0 if tab else 1
+    first = F.get(p, 0)
+    time = first if tab else F.concat(first, F.lit(" "), F.get(p, 1))
+    upload = strict_long(F.get(p, base + 5))
+    download = strict_long(F.get(p, base + 6))
+    is_header = F.coalesce(first == F.lit(HEADER_WORD), F.lit(False))
+    too_few = F.size(p) < F.lit(needed)
+    bad_number = upload.isNull() | download.isNull()
+    status = (
+        F.when(is_header, F.lit("header"))
+        .when(too_few | bad_number, F.lit("malformed"))
+        .otherwise(F.lit("valid"))
+    )
+    reason = F.when(is_header, F.lit(None).cast("string")).when(too_few, F.lit("too_few_fields")).when(
+        bad_number, F.lit("bad_number")
+    )
+    return F.struct(
+        status.alias("status"),
+        reason.alias("reason"),
+        time.alias("time"),
+        F.get(p, base + 1).alias("user_id"),
+        F.get(p, base + 2).alias("server_ip"),
+        F.get(p, base + 3).alias("host_name"),
+        F.get(p, base + 4).alias("sp_name"),
+        upload.alias("upload"),
+        download.alias("download"),
+    )
 
-    def judge(p: Column) -> Column:
-        first = F.get(p, 0)
-        time = first if tab else F.concat(first, F.lit(" "), F.get(p, 1))
-        upload = strict_long(F.get(p, base + 5))
-        download = strict_long(F.get(p, base + 6))
-        is_header = F.coalesce(first == F.lit(HEADER_WORD), F.lit(False))
-        too_few = F.size(p) < F.lit(needed)
-        bad_number = upload.isNull() | download.isNull()
-        status = (
-            F.when(is_header, F.lit("header"))
-            .when(too_few | bad_number, F.lit("malformed"))
-            .otherwise(F.lit("valid"))
-        )
-        reason = F.when(is_header, F.lit(None).cast("string")).when(
-            too_few, F.lit("too_few_fields")
-        ).when(bad_number, F.lit("bad_number"))
-        return F.struct(
-            status.alias("status"),
-            reason.alias("reason"),
-            time.alias("time"),
-            F.get(p, base + 1).alias("user_id"),
-            F.get(p, base + 2).alias("server_ip"),
-            F.get(p, base + 3).alias("host_name"),
-            F.get(p, base + 4).alias("sp_name"),
-            upload.alias("upload"),
-            download.alias("download"),
-        )
-
-    separator = TAB if tab else WHITESPACE
-    return F.get(F.transform(F.array(_pieces(line, separator)), judge), 0)
+
+def _check_layout(layout: str) -> None:
+    if layout not in LAYOUTS:
+        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
 
 
 def classify_access_lines(
@@ -95,18 +92,19 @@ def classify_access_lines(
 ) -> DataFrame:
     """Input rows with ``status``, ``reason`` and the parsed fields.
 
-    With ``statuses`` only rows of those statuses are returned; the choice is
-    made inside a generator, right where the line is split.
+    The pieces are computed once in a projection; the verdict struct is
+    produced by a one-element ``explode``, and the status filter sits above
+    that generator, where the optimizer cannot push it down and copy the
+    split into it. All of it stays in whole-stage code generation.
     """
+    _check_layout(layout)
     keep = [c for c in lines.columns if c not in VERDICT_FIELDS]
-    judged = verdict(F.col(line_col), layout)
-    if statuses is None:
-        return lines.select(*keep, judged.alias("_v")).select(
-            *keep, *[F.col(f"_v.{f}").alias(f) for f in VERDICT_FIELDS]
-        )
-    wanted = list(statuses)
-    chosen = F.filter(F.array(judged), lambda v: v["status"].isin(wanted))
-    return lines.select(*keep, F.inline(chosen))
+    separator = TAB if layout == "tab" else WHITESPACE
+    pieces = lines.select(*keep, _pieces(F.col(line_col), separator).alias("_p"))
+    judged = pieces.select(*keep, F.explode(F.array(_judge(F.col("_p"), layout))).alias("_v"))
+    if statuses is not None:
+        judged = judged.filter(F.col("_v.status").isin(list(statuses)))
+    return judged.select(*keep, *[F.col(f"_v.{f}").alias(f) for f in VERDICT_FIELDS])
 
 
 def parse_access_lines(lines: DataFrame, layout: str = "tab", on_malformed: str = "drop") -> DataFrame:
@@ -148,10 +146,16 @@ def layout_disagreements(lines: DataFrame) -> DataFrame:
         both_valid = (t["status"] == "valid") & (w["status"] == "valid")
         return (t["status"] != w["status"]) | (both_valid & field_differs)
 
-    pair = F.struct(verdict(F.col("line"), "tab").alias("t"), verdict(F.col("line"), "whitespace").alias("w"))
-    found = lines.select(
-        "file_name", "byte_offset", "line", F.explode(F.filter(F.array(pair), differs)).alias("_d")
+    pieces = lines.select(
+        "file_name",
+        "byte_offset",
+        "line",
+        _pieces(F.col("line"), TAB).alias("_tp"),
+        _pieces(F.col("line"), WHITESPACE).alias("_wp"),
     )
+    pair = F.struct(_judge(F.col("_tp"), "tab").alias("t"), _judge(F.col("_wp"), "whitespace").alias("w"))
+    judged = pieces.select("file_name", "byte_offset", "line", F.explode(F.array(pair)).alias("_d"))
+    found = judged.filter(differs(F.col("_d")))
     return found.select(
         "file_name",
         "byte_offset",

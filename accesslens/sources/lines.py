@@ -18,9 +18,19 @@ LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
 LINE_COLUMNS = ["file_name", "byte_offset", "line"]
 
 
-def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A landed line table, read with an explicit schema."""
-    return spark.read.schema(LINE_SCHEMA).format(fmt).load(path).select(*LINE_COLUMNS)
+def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """A landed line table, read with an explicit schema.
+
+    With ``spread``, an input that yields fewer splits than the session has
+    cores (a small file written as one row group) is dealt round-robin over
+    the cores, so parsing is not left to one task. Large inputs already have
+    far more splits than cores and are read as they are.
+    """
+    df = spark.read.schema(LINE_SCHEMA).format(fmt).load(path).select(*LINE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -> DataFrame:
