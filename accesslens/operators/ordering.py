@@ -85,14 +85,21 @@ def running_aggregate(
     name: str = "running",
     inclusive: bool = False,
     num_partitions: int | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: ``fn`` (max, min or sum) of ``column`` over the earlier
     rows of the group in ``order`` (and the row itself with ``inclusive``).
 
-    Rows are range-partitioned on (group, order); each partition computes its
-    running value, and the value carried in from the group's rows in earlier
-    partitions comes from a per-(partition, group) summary, so a group larger
-    than one task is handled in pieces. Null when no earlier row has a value.
+    A group is cut into pieces: each piece computes its running value, and
+    the value carried in from the group's earlier pieces comes from a
+    per-(piece, group) summary, so a group larger than one task is handled
+    in pieces. Null when no earlier row has a value.
+
+    ``block`` gives the pieces directly: an integer expression that does not
+    decrease along ``order`` within a group (for example a byte offset
+    divided by a fixed span). It is deterministic and needs no extra write.
+    Without it, rows are range-partitioned on (group, order) and the
+    partition-tagged rows are checkpointed.
     """
     if fn not in ("max", "min", "sum"):
         raise ValueError("fn must be max, min or sum")
@@ -101,11 +108,14 @@ def running_aggregate(
     agg = getattr(F, fn)
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     value = F.col(column) if isinstance(column, str) else column
-    tagged = _materialize(
-        df.withColumn("_value", value)
-        .repartitionByRange(parts, *keys)
-        .withColumn("_part", F.spark_partition_id())
-    )
+    if block is not None:
+        tagged = df.withColumn("_value", value).withColumn("_part", block)
+    else:
+        tagged = _materialize(
+            df.withColumn("_value", value)
+            .repartitionByRange(parts, *keys)
+            .withColumn("_part", F.spark_partition_id())
+        )
     end = Window.currentRow if inclusive else -1
     inside = Window.partitionBy("_part", *group).orderBy(*_as_columns(order)).rowsBetween(
         Window.unboundedPreceding, end
@@ -150,8 +160,10 @@ def top_k_per_group(
 
 
 def order_by_key(df: DataFrame, keys: Sequence[str | Column], single_file: bool = False) -> DataFrame:
-    """Order rows by key bytes; with ``single_file`` as one sorted partition."""
-    cols = _as_columns(keys)
-    if single_file:
-        return df.repartition(1).sortWithinPartitions(*cols)
-    return df.orderBy(*cols)
+    """Order rows by key bytes; with ``single_file`` as one sorted partition.
+
+    The sort itself is a distributed range sort; one partition is made by
+    concatenating its sorted ranges in order, without a second sort.
+    """
+    ordered = df.orderBy(*_as_columns(keys))
+    return ordered.coalesce(1) if single_file else ordered

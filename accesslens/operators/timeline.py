@@ -15,6 +15,8 @@ from accesslens.operators.ordering import running_aggregate
 from accesslens.sources.access_log import TAB_JUDGED_CTE
 
 SESSION_GAP_SECONDS = 1800
+# Files are scanned in blocks of this many bytes of offsets.
+FILE_BLOCK_BYTES = 1 << 26
 
 
 def with_event_time(log: DataFrame, name: str = "event_time") -> DataFrame:
@@ -150,10 +152,15 @@ def user_traffic_anomalies(log: DataFrame, min_hours: int = 24, sigmas: float =
 
 def late_lines_report(log: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Records stamped more than ``max_lag_seconds`` before a record that
-    arrived earlier in the same file (arrival order = byte offset order)."""
+    arrived earlier in the same file (arrival order = byte offset order).
+
+    The running maximum time is computed per 64 MiB block of each file and
+    carried across blocks, so a large file is not scanned by one task.
+    """
     timed = with_event_time(log)
+    block = F.floor(F.col("byte_offset") / F.lit(FILE_BLOCK_BYTES)).cast("bigint")
     scanned = running_aggregate(
-        timed, "event_time", "max", ["byte_offset"], group=["file_name"], name="_latest"
+        timed, "event_time", "max", ["byte_offset"], group=["file_name"], name="_latest", block=block
     )
     lag = _seconds_between(F.col("_latest"), F.col("event_time"))
     return (

@@ -4,6 +4,7 @@ from accesslens.sources.lines import read_line_table, read_text_lines, read_line
 from accesslens.sources.access_log import (
     ACCESS_COLUMNS,
     classify_access_lines,
+    drop_headers,
     parse_access_lines,
     malformed_access_lines,
     layout_disagreements,
@@ -17,6 +18,7 @@ __all__ = [
     "read_text_lines",
     "read_lines",
     "classify_access_lines",
+    "drop_headers",
     "parse_access_lines",
     "malformed_access_lines",
     "layout_disagreements",

@@ -107,6 +107,14 @@ def classify_access_lines(
     return judged.select(*keep, *[F.col(f"_v.{f}").alias(f) for f in VERDICT_FIELDS])
 
 
+def drop_headers(lines: DataFrame, layout: str = "tab", line_col: str = "line") -> DataFrame:
+    """The lines whose first piece is not the header word, wherever they sit."""
+    _check_layout(layout)
+    separator = TAB if layout == "tab" else WHITESPACE
+    first = F.get(_pieces(F.col(line_col), separator), 0)
+    return lines.filter(~F.coalesce(first == F.lit(HEADER_WORD), F.lit(False)))
+
+
 def parse_access_lines(lines: DataFrame, layout: str = "tab", on_malformed: str = "drop") -> DataFrame:
     """Typed records of the valid lines, in the columns of ``ACCESS_COLUMNS``.
 

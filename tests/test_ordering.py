@@ -55,3 +55,12 @@ def test_top_k_and_per_group(spark):
     per = top_k_per_group(df, 2, ["user_id"], [F.col("total").desc(), "line"])
     assert per.groupBy("user_id").count().filter("count > 2").count() == 0
     assert per.select("user_id").distinct().count() == df.select("user_id").distinct().count()
+
+
+def test_running_max_with_blocks(spark):
+    df = _skewed(spark).withColumn("seq", F.monotonically_increasing_id())
+    block = F.floor(F.col("seq") / F.lit(97)).cast("bigint")
+    got = running_aggregate(df, "total", "max", ["seq"], group=["user_id"], name="r", block=block)
+    w = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("r", F.max("total").over(w))
+    assert rows_of(got) == rows_of(expected)
