@@ -1,8 +1,9 @@
 """Loading log files into tables, and keeping a summary table current.
 
 ``access_log_ingest`` validates every line and writes typed records and a
-quarantine of malformed lines; a file already loaded is skipped, so a rerun
-over the same files adds nothing.
+quarantine of malformed lines, committing each run through a ledger of
+loaded files; a file already loaded is skipped, so a rerun over the same
+files adds nothing.
 
 ``SummaryTable`` keeps the per-(user, provider) traffic summary as
 versioned Parquet folders. Merging a batch writes the next version as the
@@ -15,6 +16,7 @@ the ledger are never applied again.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from accesslens.operators.traffic import access_summary
-from accesslens.session import work_dir
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_access_lines
 from accesslens.sources.lines import read_lines
 
@@ -44,13 +45,32 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 @dataclass
 class IngestResult:
-    """The typed table and this run's line counts by status."""
+    """The typed table, the quarantine and this run's line counts by status."""
 
     table: DataFrame
     quarantine: DataFrame
     counts: dict[str, int]
 
 
+INGEST_LEDGER_SCHEMA = "file_name string, run string"
+
+
+def _committed(spark: SparkSession, path: str, schema: str, ledger: DataFrame) -> DataFrame:
+    """Rows of a run-partitioned table whose run is in the ledger."""
+    runs = ledger.select("run").distinct()
+    rows = _read_or_empty(spark, path, f"{schema}, run string")
+    return rows.join(runs, "run", "left_semi").drop("run")
+
+
+def read_ingested(spark: SparkSession, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """The committed typed rows and quarantined lines of ``access_log_ingest``."""
+    ledger = _read_or_empty(spark, f"{table_path.rstrip('/')}/_ledger", INGEST_LEDGER_SCHEMA)
+    return (
+        _committed(spark, table_path, TYPED_SCHEMA, ledger),
+        _committed(spark, quarantine_path, QUARANTINE_SCHEMA, ledger),
+    )
+
+
 def access_log_ingest(
     spark: SparkSession,
     input_path: str,
@@ -59,35 +79,39 @@ def access_log_ingest(
     input_format: str = "text",
     layout: str = "tab",
 ) -> IngestResult:
-    """Append new files' valid records to ``table_path`` and their malformed
-    lines, with reasons, to ``quarantine_path``; headers go to neither.
-
-    A file is new unless its name is already in the table or the quarantine,
-    so rerunning over the same files appends nothing. The returned counts
-    cover the lines of new files.
+    """Load new files' valid records into ``table_path`` and their malformed
+    lines, with reasons, into ``quarantine_path``; headers go to neither.
+
+    Each run writes its rows under ``run=<id>`` folders of both tables and
+    then appends its file names to the ledger ``<table_path>/_ledger``; that
+    append is the commit. Readers (``read_ingested``) see committed runs
+    only, so a run that died half-way leaves nothing visible, and its files
+    are loaded again by the next run. Files already in the ledger are
+    skipped, so rerunning over the same files adds nothing.
     """
+    ledger_path = f"{table_path.rstrip('/')}/_ledger"
     lines = read_lines(spark, input_path, input_format)
-    seen = (
-        _read_or_empty(spark, table_path, TYPED_SCHEMA)
-        .select("file_name")
-        .unionByName(_read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA).select("file_name"))
-        .distinct()
-    )
-    # Fix the set of loaded files before appending to the tables it is read from.
-    work_dir(spark)
-    seen = seen.checkpoint(eager=True)
-    fresh = lines.join(seen, "file_name", "left_anti")
-    judged = classify_access_lines(fresh, layout)
-    counts = {row["status"]: row["n"] for row in judged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    judged.filter(F.col("status") == "valid").select(*RECORD_COLUMNS).write.mode("append").parquet(table_path)
-    judged.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode("append").parquet(
-        quarantine_path
-    )
-    return IngestResult(
-        table=spark.read.schema(TYPED_SCHEMA).parquet(table_path),
-        quarantine=_read_or_empty(spark, quarantine_path, QUARANTINE_SCHEMA),
-        counts={s: counts.get(s, 0) for s in ("header", "valid", "malformed")},
-    )
+    loaded = _read_or_empty(spark, ledger_path, INGEST_LEDGER_SCHEMA).select("file_name").distinct()
+    fresh = lines.join(loaded, "file_name", "left_anti")
+    # The run's file list is its commit record (a listing, like Spark's own).
+    files = [r["file_name"] for r in fresh.select("file_name").distinct().collect()]
+    counts = {"header": 0, "valid": 0, "malformed": 0}
+    if files:
+        run = uuid.uuid4().hex
+        judged = classify_access_lines(fresh, layout)
+        for row in judged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect():
+            counts[row["status"]] = row["n"]
+        judged.filter(F.col("status") == "valid").select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(
+            f"{table_path.rstrip('/')}/run={run}"
+        )
+        judged.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode(
+            "errorifexists"
+        ).parquet(f"{quarantine_path.rstrip('/')}/run={run}")
+        spark.createDataFrame([(f, run) for f in files], INGEST_LEDGER_SCHEMA).coalesce(1).write.mode(
+            "append"
+        ).parquet(ledger_path)
+    table, quarantine = read_ingested(spark, table_path, quarantine_path)
+    return IngestResult(table=table, quarantine=quarantine, counts=counts)
 
 
 class SummaryTable:
