@@ -2,9 +2,9 @@
 
 Exact co-visit counts need one increment per provider pair per shared user.
 They are produced by joining the distinct (user, provider) table with itself
-on the user, keeping ``sp_a < sp_b``, and are combined map-side before the
-shuffle on the pair. A busy account visiting hundreds of providers is split
-across tasks by adaptive skew-join handling rather than expanded in one.
+on the user (salted for users with many providers, so a busy account's pairs
+are spread over tasks), keeping ``sp_a < sp_b``, and are combined map-side
+before the shuffle on the pair.
 
 ``approx_provider_similarity`` avoids that per-user expansion altogether:
 it compares MinHash signatures, whose size is fixed per provider, and
@@ -21,12 +21,32 @@ from accesslens.operators.traffic import distinct_pairs
 from accesslens.sources.access_log import TAB_JUDGED_CTE
 
 
-def provider_cooccurrence(log: DataFrame) -> DataFrame:
-    """Per unordered provider pair (sp_a < sp_b): users who visited both."""
+def provider_cooccurrence(log: DataFrame, chunk: int = 256) -> DataFrame:
+    """Per unordered provider pair (sp_a < sp_b): users who visited both.
+
+    Each user's providers are joined with themselves. A user with more than
+    ``chunk`` providers is salted: its left-side rows are split over
+    ceil(degree / chunk) salts and its right-side rows repeated once per
+    salt, so no join key emits more than ``chunk`` times degree pairs and a
+    busy account's pairs are produced by many tasks. Pair counts are then
+    combined map-side before the shuffle on the pair.
+    """
     pairs = distinct_pairs(log)
-    a = pairs.select("user_id", F.col("sp_name").alias("sp_a"))
-    b = pairs.select("user_id", F.col("sp_name").alias("sp_b"))
-    both = a.join(b, "user_id").filter(F.col("sp_a") < F.col("sp_b"))
+    degrees = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("_deg"))
+    salted = pairs.join(degrees, "user_id").withColumn(
+        "_salts", F.ceil(F.col("_deg") / F.lit(chunk)).cast("int")
+    )
+    a = salted.select(
+        "user_id",
+        F.col("sp_name").alias("sp_a"),
+        F.pmod(F.xxhash64("sp_name"), F.col("_salts")).cast("int").alias("_salt"),
+    )
+    b = salted.select(
+        "user_id",
+        F.col("sp_name").alias("sp_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"),
+    )
+    both = a.join(b, ["user_id", "_salt"]).filter(F.col("sp_a") < F.col("sp_b"))
     return both.groupBy("sp_a", "sp_b").agg(F.count(F.lit(1)).alias("users_both"))
 
 

@@ -86,10 +86,12 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     """Each user's activity cut at gaps longer than ``gap_seconds``.
 
     Records are first combined per (user, second, provider) and per (user,
-    second); the gap scan then runs over a user's distinct seconds, a group
-    bounded by the covered time span however many records a busy account
-    has. Session starts are joined back to the per-provider rows for the
-    distinct-provider count.
+    second). The gap scan then runs over a user's distinct seconds as two
+    running scans, blocked per (user, day) with values carried across days,
+    so no task holds a whole user's history: the previous second gives each
+    second's gap, and the latest session start at or before a second names
+    its session. Session starts are joined back to the per-provider rows for
+    the distinct-provider count.
     """
     timed = with_event_time(log)
     per_provider = timed.groupBy("user_id", "event_time", "sp_name").agg(
@@ -98,18 +100,20 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
         F.sum("download").alias("down"),
     )
     seconds = per_provider.select("user_id", "event_time").distinct()
-    by_user = Window.partitionBy("user_id").orderBy("event_time")
-    prev = F.lag("event_time").over(by_user)
-    flagged = seconds.withColumn(
+    day = F.datediff(F.to_date("event_time"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    with_prev = running_aggregate(
+        seconds, "event_time", "max", ["event_time"], group=["user_id"], name="_prev", block=day
+    )
+    flagged = with_prev.withColumn(
         "_start",
         F.when(
-            prev.isNull() | (_seconds_between(F.col("event_time"), prev) > gap_seconds),
+            F.col("_prev").isNull() | (_seconds_between(F.col("event_time"), F.col("_prev")) > gap_seconds),
             F.col("event_time"),
         ),
-    )
-    starts = flagged.withColumn(
-        "session_start",
-        F.max("_start").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).drop("_prev")
+    starts = running_aggregate(
+        flagged, "_start", "max", ["event_time"], group=["user_id"], name="session_start",
+        inclusive=True, block=day,
     ).select("user_id", "event_time", "session_start")
     joined = per_provider.join(starts, ["user_id", "event_time"])
     return joined.groupBy("user_id", "session_start").agg(

@@ -71,3 +71,14 @@ def test_buckets_merge_dot_and_colon(spark):
     log = parse_access_lines(lines_df(spark, LOG), "whitespace")
     got = {r.bucket: (list(r.providers), r.line_count) for r in provider_buckets(log).collect()}
     assert got == {"a_com": (["a.com", "a:com"], 5), "b_net_80": (["b.net:80"], 1)}
+
+
+def test_cooccurrence_salting_keeps_counts(spark):
+    from accesslens.operators.similarity import provider_cooccurrence
+
+    # One account visits 40 providers; small users visit a few.
+    rows = [("2024-01-01 10:00:00", "gw", f"p{i:02d}") for i in range(40)]
+    rows += [("2024-01-01 10:00:00", f"u{i}", f"p{i % 7:02d}") for i in range(30)]
+    rows += [("2024-01-01 10:00:00", f"u{i}", f"p{(i + 3) % 11:02d}") for i in range(30)]
+    log = spark.createDataFrame(rows, "time string, user_id string, sp_name string")
+    assert rows_of(provider_cooccurrence(log, chunk=6)) == rows_of(provider_cooccurrence(log, chunk=1000))
