@@ -52,7 +52,7 @@ def file_quality_report(lines: DataFrame, layout: str = "tab") -> DataFrame:
     )
 
 
-# DuckDB oracles over the raw ``access_lines`` view.
+# The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
 DUPLICATE_LINES_REPORT_SQL = f"""WITH {TAB_JUDGED_CTE}
 SELECT line, count(*) AS copies, count(DISTINCT file_name) AS file_count,
        arg_min(file_name, (file_name, byte_offset)) AS first_file,

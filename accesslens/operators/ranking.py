@@ -92,7 +92,7 @@ def sort_by_user_traffic(log: DataFrame, dedup: bool = True) -> DataFrame:
     )
 
 
-# DuckDB oracles over the raw ``access_lines`` view.
+# The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
 TOP_PROVIDERS_BY_USERS_SQL = f"""WITH {TAB_JUDGED_CTE}, u AS (
   SELECT sp_name, count(DISTINCT user_id) AS user_count FROM tab_log GROUP BY sp_name
 )

@@ -138,7 +138,7 @@ def approx_provider_similarity(
     )
 
 
-# DuckDB oracles over the raw ``access_lines`` view.
+# The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
 _PAIRS = f"""WITH {TAB_JUDGED_CTE}, p AS (SELECT DISTINCT user_id, sp_name FROM tab_log)"""
 
 PROVIDER_COOCCURRENCE_SQL = f"""{_PAIRS}

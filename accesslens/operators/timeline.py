@@ -180,7 +180,7 @@ def late_lines_report(log: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     )
 
 
-# DuckDB oracles over the raw ``access_lines`` view.
+# The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
 _TIMED = f"""WITH {TAB_JUDGED_CTE}, timed AS (
   SELECT *, TRY_CAST(time AS TIMESTAMP) AS ts FROM tab_log
   WHERE regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')

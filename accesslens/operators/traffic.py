@@ -201,7 +201,7 @@ def server_ip_providers(log: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB oracles over the raw ``access_lines`` view.
+# The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
 PROVIDER_TRAFFIC_SUMMARY_SQL = f"""WITH {TAB_JUDGED_CTE}
 SELECT sp_name, count(*) AS access_count, count(DISTINCT user_id) AS user_count,
        CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download

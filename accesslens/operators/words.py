@@ -140,7 +140,7 @@ def repeated_text_lines(lines: DataFrame, min_files: int = 2) -> DataFrame:
     )
 
 
-# DuckDB oracles over the raw ``text_lines`` view.
+# The same results as DuckDB SQL over the raw ``text_lines`` view, for the tests.
 TEXT_TOKENS_CTE = r"""
 stripped AS (
   SELECT file_name, byte_offset, line, regexp_replace(line, '[ \t\n\x0B\f\r]+$', '') AS s FROM text_lines

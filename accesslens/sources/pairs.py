@@ -46,7 +46,7 @@ def current_user_tags(tags: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB oracles; the raw tables are registered as views of the same name.
+# The same results as DuckDB SQL over the raw tables (views of the same names), for the tests.
 PAIR_PIECES_CTE = r"""
 pair_pieces AS (
   SELECT file_name, byte_offset,
