@@ -3,18 +3,17 @@
 * Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): a few
   kilobytes per group, whatever the number of users or words.
 * Quantiles use ``percentile_approx``, whose rank error is 1/accuracy.
-* Heavy hitters and frequent words are counted on a Bernoulli sample of
-  bounded expected size (``target_sample`` rows). With ``m`` sampled rows
-  the standard error of an estimated share is at most sqrt(share / m); the
-  default keeps the reporting thresholds over ten standard errors away from
-  the allowed error. Below ``target_sample`` rows the sample is the whole
-  input and the counts are exact.
+* Heavy hitters and frequent words use lossy counting: every partition
+  counts its keys and keeps only those with at least ``epsilon`` of its
+  rows, so it ships at most 1/epsilon keys to the shuffle, and a key's
+  summed count falls short of its true count by at most epsilon * N.
 * Samples are chosen by hashing a record's identity with a seed, so the
   same seed and input give the same sample under any partitioning.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,60 +57,57 @@ def approx_traffic_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def _sampled_frequent(
-    items: DataFrame,
-    key: str,
-    id_cols: list[str],
-    support: float,
-    target_sample: int,
-    seed: int,
-) -> DataFrame:
-    """Keys whose estimated share reaches ``support``, with estimated counts.
+def _lossy_partition_counts(key: str, epsilon: float):
+    def count(batches):
+        counts = None
+        rows = 0
+        for batch in batches:
+            rows += len(batch)
+            here = batch[key].value_counts(dropna=False)
+            counts = here if counts is None else counts.add(here, fill_value=0)
+        if counts is None:
+            return
+        kept = counts[counts >= epsilon * rows]
+        yield pd.DataFrame({key: kept.index.astype(object), "_c": kept.to_numpy().astype("int64")})
 
-    One scalar, the item count, reaches the driver to fix the sampling rate.
+    return count
+
+
+def lossy_counts(items: DataFrame, key: str, epsilon: float) -> DataFrame:
+    """Per key, a count at most ``epsilon`` * N below its true count.
+
+    Each partition counts its rows by key (vectorised, inside the task) and
+    drops keys below ``epsilon`` of that partition's rows, so at most
+    1/epsilon keys per partition are shuffled; the kept counts are summed.
     """
-    n = items.count()
-    rate = min(1.0, target_sample / n) if n else 1.0
-    sampled = items if rate >= 1.0 else bernoulli_sample(items, rate, id_cols, seed)
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    estimate = F.round(F.col("_c") / F.lit(rate)).cast("bigint")
-    return counts.select(key, estimate.alias("approx_count")).filter(
-        F.col("approx_count") >= F.lit(support * n)
-    )
+    schema = f"{key} string, _c bigint"
+    partial = items.select(key).mapInPandas(_lossy_partition_counts(key, epsilon), schema)
+    return partial.groupBy(key).agg(F.sum("_c").alias("approx_count"))
 
 
-def approx_heavy_hitter_users(
-    log: DataFrame,
-    share: float = 0.01,
-    slack: float = 0.005,
-    target_sample: int = 2_000_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Users with at least about ``share`` of all records.
+def _frequent(items: DataFrame, key: str, share: float, slack: float) -> DataFrame:
+    """Keys with at least ``share`` of the rows, estimated within ``slack``.
 
-    Users are reported when their estimated count reaches ``share - slack/2``
-    of the records, the midpoint of the allowed band.
+    With epsilon = slack / 2 and the cut at (share - epsilon) * N, every key
+    at or above ``share`` is reported, none below ``share - slack`` is, and
+    each estimate is within epsilon * N of the truth. One scalar, the row
+    count N, reaches the driver.
     """
-    records = log.select("user_id", "file_name", "byte_offset")
-    return _sampled_frequent(
-        records, "user_id", ["file_name", "byte_offset"], share - slack / 2, target_sample, seed
-    ).select("user_id", "approx_count")
-
-
-def approx_top_words(
-    lines: DataFrame,
-    share: float = 0.001,
-    slack: float = 0.0005,
-    target_sample: int = 20_000_000,
-    seed: int = 42,
-) -> DataFrame:
+    epsilon = slack / 2
+    n = items.count()
+    counts = lossy_counts(items, key, epsilon)
+    return counts.filter(F.col("approx_count") >= F.lit((share - epsilon) * n))
+
+
+def approx_heavy_hitter_users(log: DataFrame, share: float = 0.01, slack: float = 0.005) -> DataFrame:
+    """Users with at least about ``share`` of all records."""
+    return _frequent(log.select("user_id"), "user_id", share, slack).select("user_id", "approx_count")
+
+
+def approx_top_words(lines: DataFrame, share: float = 0.001, slack: float = 0.0005) -> DataFrame:
     """Tokens making up at least about ``share`` of all tokens."""
-    tokens = lines.select(
-        "file_name", "byte_offset", F.posexplode(whitespace_tokens(F.col("line"))).alias("pos", "word")
-    )
-    return _sampled_frequent(
-        tokens, "word", ["file_name", "byte_offset", "pos"], share - slack / 2, target_sample, seed
-    ).select("word", "approx_count")
+    tokens = lines.select(F.explode(whitespace_tokens(F.col("line"))).alias("word"))
+    return _frequent(tokens, "word", share, slack).select("word", "approx_count")
 
 
 def approx_distinct_words(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -173,7 +173,7 @@ def layout_disagreements(lines: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statements of the same parsing, used as test oracles. They assume
+# DuckDB statements of the same parsing, used by the tests. They assume
 # the raw table is registered as view ``access_lines``.
 TAB_JUDGED_CTE = r"""
 tab_pieces AS (

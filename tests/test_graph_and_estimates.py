@@ -136,3 +136,17 @@ def test_approx_similarity_bounds(spark, medium):
     got = {(r.sp_a, r.sp_b): r.est_jaccard for r in catalog.approx_provider_similarity(spark, medium).collect()}
     assert all(k in got for k, j in exact.items() if j >= 0.5)
     assert all(exact.get(k, 0) >= 0.3 and abs(v - exact[k]) <= 0.2 * exact[k] for k, v in got.items())
+
+
+def test_lossy_counts_bound(spark):
+    from accesslens.operators.approx import lossy_counts
+
+    # A skewed key column over many partitions: one key holds a third.
+    rows = [("hot",)] * 3000 + [(f"k{i % 700}",) for i in range(6000)]
+    df = spark.createDataFrame(rows, "k string").repartition(12)
+    got = {r.k: r.approx_count for r in lossy_counts(df, "k", 0.01).collect()}
+    truth = {"hot": 3000, **{f"k{i}": 0 for i in range(700)}}
+    for i in range(6000):
+        truth[f"k{i % 700}"] += 1
+    n = len(rows)
+    assert all(0 <= truth[k] - got.get(k, 0) <= 0.01 * n for k in truth)
