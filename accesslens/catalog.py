@@ -110,6 +110,10 @@ def user_traffic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.user_traffic_summary(tab_log(spark, tables_dir))
 
 
+def provider_traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.provider_traffic_rollup(tab_log(spark, tables_dir))
+
+
 def user_stripes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.user_stripes(tab_log(spark, tables_dir))
 

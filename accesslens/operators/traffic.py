@@ -176,6 +176,25 @@ def provider_buckets(log: DataFrame) -> DataFrame:
     )
 
 
+def provider_traffic_rollup(log: DataFrame) -> DataFrame:
+    """Traffic per provider, per provider bucket and overall, in one pass.
+
+    A rollup over (bucket, sp_name): rows with both set are providers, rows
+    with only ``bucket`` set are bucket subtotals (providers that share an
+    output folder), and the row with neither is the grand total. ``level``
+    says which (2, 1, 0). Distinct users are counted at every level.
+    """
+    bucketed = with_provider_bucket(log)
+    rolled = bucketed.rollup("bucket", "sp_name").agg(
+        F.count(F.lit(1)).alias("access_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.sum("upload").cast("bigint").alias("upload"),
+        F.sum("download").cast("bigint").alias("download"),
+        (F.lit(2) - F.grouping("bucket") - F.grouping("sp_name")).cast("int").alias("level"),
+    )
+    return rolled.select("level", "bucket", "sp_name", "access_count", "user_count", "upload", "download")
+
+
 def provider_server_footprint(log: DataFrame) -> DataFrame:
     """Per provider: distinct server addresses (sorted) and host names."""
     ips = log.select("sp_name", "server_ip").distinct().groupBy("sp_name").agg(
@@ -264,3 +283,10 @@ FROM tab_log GROUP BY user_id, sp_name"""
 
 DISTINCT_USERS_SQL = f"""WITH {TAB_JUDGED_CTE}
 SELECT sp_name, count(DISTINCT user_id) AS user_count FROM tab_log GROUP BY sp_name"""
+
+PROVIDER_TRAFFIC_ROLLUP_SQL = f"""WITH {TAB_JUDGED_CTE}
+SELECT CAST(2 - grouping(sp_name) - grouping(translate(sp_name, ':.', '__')) AS INTEGER) AS level,
+       translate(sp_name, ':.', '__') AS bucket, sp_name, count(*) AS access_count,
+       count(DISTINCT user_id) AS user_count,
+       CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download
+FROM tab_log GROUP BY ROLLUP (translate(sp_name, ':.', '__'), sp_name)"""

@@ -55,8 +55,17 @@ def normalize(value):
     return value
 
 
+def _order_key(row: tuple) -> tuple:
+    return tuple((v is None, type(v).__name__, v if v is not None else 0) for v in row)
+
+
+def sort_rows(rows) -> list[tuple]:
+    """Normalized rows in a fixed order; nulls sort last."""
+    return sorted((tuple(normalize(v) for v in row) for row in rows), key=_order_key)
+
+
 def rows_of(df) -> list[tuple]:
-    return sorted(tuple(normalize(v) for v in row) for row in df.collect())
+    return sort_rows(df.collect())
 
 
 def lines_df(spark, lines, file_name="f.log"):

@@ -8,11 +8,12 @@ import pytest
 from accesslens import catalog
 from accesslens.operators import quality, ranking, similarity, timeline, traffic, words
 from accesslens.sources import access_log, pairs
-from conftest import duck, normalize, rows_of, tables
+from conftest import duck, rows_of, sort_rows, tables
 
 CASES = {
     "provider_traffic_summary": (catalog.provider_traffic_summary, traffic.PROVIDER_TRAFFIC_SUMMARY_SQL),
     "user_traffic_summary": (catalog.user_traffic_summary, traffic.USER_TRAFFIC_SUMMARY_SQL),
+    "provider_traffic_rollup": (catalog.provider_traffic_rollup, traffic.PROVIDER_TRAFFIC_ROLLUP_SQL),
     "parse_access_lines_tab": (catalog.parse_access_lines_tab, access_log.PARSE_ACCESS_LINES_TAB_SQL),
     "parse_access_lines_whitespace": (
         catalog.parse_access_lines_whitespace,
@@ -73,4 +74,4 @@ def test_matches_sql(spark, data_root, scale, name):
     con = duck(tables_dir)
     expected = con.execute(sql).fetchall()
     assert df.columns == [d[0] for d in con.description]
-    assert rows_of(df) == sorted(tuple(normalize(v) for v in row) for row in expected)
+    assert rows_of(df) == sort_rows(expected)
