@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accesslens.functions.values import parse_event_time
+from accesslens.functions.values import hour_of, parse_event_time, wall_clock_seconds
 from accesslens.operators.ordering import running_aggregate
 from accesslens.sources.access_log import TAB_JUDGED_CTE
 
@@ -25,11 +25,11 @@ def with_event_time(log: DataFrame, name: str = "event_time") -> DataFrame:
 
 
 def _hour(ts: str) -> F.Column:
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+    return hour_of(F.col(ts))
 
 
 def _seconds_between(later: F.Column, earlier: F.Column) -> F.Column:
-    return F.timestamp_diff("SECOND", earlier, later)
+    return wall_clock_seconds(later) - wall_clock_seconds(earlier)
 
 
 def hourly_provider_traffic(log: DataFrame) -> DataFrame:

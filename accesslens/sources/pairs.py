@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import whitespace_tokens
-from accesslens.functions.values import piece
+from accesslens.functions.values import piece, wall_clock_micros
 
 PAIR_COLUMNS = ["file_name", "byte_offset", "user_id", "sp_name"]
 
@@ -35,9 +35,7 @@ def current_user_tags(tags: DataFrame) -> DataFrame:
     One aggregate picks it: the least (-time, tag) struct, where a null tag
     sorts before every string. A long history is combined map-side.
     """
-    age = F.timestamp_diff(
-        "MICROSECOND", F.col("tagged_at"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
+    age = -wall_clock_micros(F.col("tagged_at"))
     current = tags.groupBy("user_id").agg(
         F.min(F.struct(age.alias("age"), F.col("tag"), F.col("tagged_at"))).alias("cur")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.text import whitespace_tokens
-from accesslens.functions.values import parse_event_time
+from accesslens.functions.values import instant_wall_clock, parse_event_time, wall_clock_instant
 from accesslens.operators.traffic import provider_bucket
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_access_lines
 from accesslens.sources.lines import LINE_SCHEMA
@@ -203,7 +203,7 @@ def access_ingest_stream(
 
 def _timed_log(lines: DataFrame, lateness: str) -> DataFrame:
     log = classify_access_lines(lines, "tab", statuses=["valid"])
-    timed = log.withColumn("event_time", parse_event_time(F.col("time")).cast("timestamp"))
+    timed = log.withColumn("event_time", wall_clock_instant(parse_event_time(F.col("time"))))
     return timed.filter(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
 
 
@@ -228,7 +228,7 @@ def hourly_traffic_watermarked(
     )
     out = hourly.select(
         "sp_name",
-        F.col("window.start").cast("timestamp_ntz").alias("hour"),
+        instant_wall_clock(F.col("window.start")).alias("hour"),
         "access_count",
         "approx_users",
         "upload",
@@ -266,8 +266,8 @@ def user_sessions_stream(
     )
     out = sessions.select(
         "user_id",
-        F.col("session_start").cast("timestamp_ntz").alias("session_start"),
-        F.col("session_end").cast("timestamp_ntz").alias("session_end"),
+        instant_wall_clock(F.col("session_start")).alias("session_start"),
+        instant_wall_clock(F.col("session_end")).alias("session_end"),
         "access_count",
         "provider_count",
         "upload",

@@ -141,3 +141,38 @@ def test_current_user_tags(spark):
     )
     got = {r.user_id: r.tag for r in current_user_tags(df).collect()}
     assert got == {"u1": "iot", "u3": "business", "u4": "home"}
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    from accesslens.functions.values import hour_of, instant_wall_clock, parse_event_time, wall_clock_instant
+
+    df = spark.createDataFrame([("2026-03-08 02:30:00",), ("2026-11-01 01:30:15",)], "t string")
+    ts = parse_event_time(F.col("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = df.select(
+            hour_of(ts).cast("string").alias("h"),
+            instant_wall_clock(wall_clock_instant(ts)).cast("string").alias("back"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [(r.h, r.back) for r in got] == [
+        ("2026-03-08 02:00:00", "2026-03-08 02:30:00"),
+        ("2026-11-01 01:00:00", "2026-11-01 01:30:15"),
+    ]
+
+
+def test_wall_clock_micros_orders_like_the_timestamps(spark):
+    from accesslens.functions.values import wall_clock_micros
+
+    values = ["2026-03-08 02:30:00.000001", "2026-03-08 02:30:00", "1969-12-31 23:59:59.5", "2026-11-01 01:30:00.25"]
+    df = spark.createDataFrame([(v,) for v in values], "t string").select(F.col("t").cast("timestamp_ntz").alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {str(r.ts): r.m for r in df.select("ts", wall_clock_micros(F.col("ts")).alias("m")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got["2026-03-08 02:30:00.000001"] - got["2026-03-08 02:30:00"] == 1
+    assert got["1969-12-31 23:59:59.500000"] == -500000
