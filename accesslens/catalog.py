@@ -246,6 +246,15 @@ def user_tag_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.predictions
 
 
+def user_tag_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: tagged users held out, correct predictions and accuracy."""
+    result = segments.train_tag_classifier(tab_log(spark, tables_dir), current_user_tags(spark, tables_dir))
+    return spark.createDataFrame(
+        [(result.held_out, result.correct, result.accuracy)],
+        "held_out bigint, correct bigint, accuracy double",
+    )
+
+
 # Words
 
 

@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.approx import hash_fraction
+
 log_ = logging.getLogger(__name__)
 
 MIX_WIDTH = 128
@@ -89,6 +91,7 @@ class TagClassification:
     model: PipelineModel
     accuracy: float | None
     held_out: int
+    correct: int
     predictions: DataFrame
 
 
@@ -111,10 +114,13 @@ def train_tag_classifier(
 
     The model is fit on a random ``train_fraction`` of the tagged users that
     have records and scored on the rest; that same model tags the untagged.
+    The split hashes each user id with ``seed``, so it is the same under any
+    partitioning and the two parts never overlap.
     """
     feats = user_features(log)
     labelled = feats.join(current_tags.select("user_id", "tag"), "user_id")
-    train, test = labelled.randomSplit([train_fraction, 1 - train_fraction], seed)
+    in_train = hash_fraction("user_id", seed=seed) < F.lit(train_fraction)
+    train, test = labelled.filter(in_train), labelled.filter(~in_train)
     model = _tag_pipeline().fit(train)
     indexer = model.stages[0]
     to_tag = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
@@ -128,4 +134,4 @@ def train_tag_classifier(
     predictions = to_tag.transform(model.transform(untagged)).select(
         "user_id", F.col("predicted").alias("tag")
     )
-    return TagClassification(model, accuracy, held_out, predictions)
+    return TagClassification(model, accuracy, held_out, correct or 0, predictions)

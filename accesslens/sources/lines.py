@@ -27,10 +27,15 @@ def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet", spread
     far more splits than cores and are read as they are.
     """
     df = spark.read.schema(LINE_SCHEMA).format(fmt).load(path).select(*LINE_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    if not spread:
+        return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the input as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -> DataFrame:
