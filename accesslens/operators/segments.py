@@ -27,6 +27,7 @@ log_ = logging.getLogger(__name__)
 
 MIX_WIDTH = 128
 VOLUME_COLUMNS = ["log_records", "log_upload", "log_download", "log_providers"]
+# The customer segments a tag can name.
 TAGS = ["home", "business", "iot", "roaming"]
 
 
@@ -118,7 +119,8 @@ def train_tag_classifier(
     partitioning and the two parts never overlap.
     """
     feats = user_features(log)
-    labelled = feats.join(current_tags.select("user_id", "tag"), "user_id")
+    known = current_tags.filter(F.col("tag").isin(TAGS)).select("user_id", "tag")
+    labelled = feats.join(known, "user_id")
     in_train = hash_fraction("user_id", seed=seed) < F.lit(train_fraction)
     train, test = labelled.filter(in_train), labelled.filter(~in_train)
     model = _tag_pipeline().fit(train)
