@@ -74,3 +74,27 @@ def test_streams_survive_restarts_without_double_counting(spark, tmp_path):
     ws = parse_access_lines(all_lines, "whitespace")
     expected = ws.select(provider_bucket(F.col("sp_name")).alias("bucket"), "line", "file_name", "byte_offset")
     assert rows_of(jobs.read_bins(spark, f"{root}/bins")) == rows_of(expected)
+
+
+def test_watermarked_streams_match_batch_once_closed(spark, tmp_path):
+    from accesslens.operators.timeline import hourly_provider_traffic, user_sessions
+    from test_parsing import LOG
+
+    more = [
+        "2024-01-01 10:20:00\tu1\t10.0.0.2\th2\ta.com\t1\t1",  # within 30 minutes: same session
+        "2024-01-01 11:05:00\tu1\t10.0.0.2\th2\tb.net:80\t2\t2",  # a new session and hour
+    ]
+    flush = ["2024-01-03 00:00:00\tzz\t10.0.0.9\th9\tflush.test\t0\t0"]
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    once = {"availableNow": True}
+    for name, lines in [("a.log", LOG), ("b.log", more), ("c.log", flush)]:
+        lines_df(spark, lines, name).coalesce(1).write.mode("append").parquet(landing)
+        jobs.hourly_traffic_watermarked(spark, landing, f"{root}/hourly", f"{root}/ck-h", trigger=once).awaitTermination()
+        jobs.user_sessions_stream(spark, landing, f"{root}/sessions", f"{root}/ck-s", trigger=once).awaitTermination()
+
+    batch_log = parse_access_lines(lines_df(spark, LOG + more, "all.log"), "tab")
+    hourly = spark.read.parquet(f"{root}/hourly").select("sp_name", "hour", "access_count", "upload", "download")
+    expected_hourly = hourly_provider_traffic(batch_log).select("sp_name", "hour", "access_count", "upload", "download")
+    assert rows_of(hourly) == rows_of(expected_hourly)
+    sessions = spark.read.parquet(f"{root}/sessions")
+    assert rows_of(sessions) == rows_of(user_sessions(batch_log))
