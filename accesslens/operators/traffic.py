@@ -93,8 +93,9 @@ def user_stripes(log: DataFrame) -> DataFrame:
         "user_id",
         F.struct(F.col("sp_name"), F.struct(*STRIPE_VALUE)).alias("entry"),
     )
+    # Entries are sorted by provider so that a user's map has a fixed order.
     return entries.groupBy("user_id").agg(
-        F.map_from_entries(F.collect_list("entry")).alias("stripe")
+        F.map_from_entries(F.sort_array(F.collect_list("entry"))).alias("stripe")
     )
 
 
