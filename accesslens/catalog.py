@@ -214,6 +214,11 @@ def approx_distinct_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_users(tab_log(spark, tables_dir))
 
 
+def provider_users_from_daily_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sketches = approx.daily_user_sketches(tab_log(spark, tables_dir))
+    return approx.distinct_users_from_sketches(sketches)
+
+
 def approx_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_traffic_quantiles(tab_log(spark, tables_dir))
 

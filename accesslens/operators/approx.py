@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import whitespace_tokens
+from accesslens.functions.values import parse_event_time
 
 HASH_RESOLUTION = 1 << 53
 
@@ -123,3 +124,28 @@ def approx_distinct_words(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def sample_records(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of records keyed by (file, offset)."""
     return bernoulli_sample(log, fraction, ["file_name", "byte_offset"], seed)
+
+
+def daily_user_sketches(log: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per (provider, day of event time): an HLL sketch of its users.
+
+    Sketches of different days merge into the sketch of their union, so a
+    table of daily sketches, appended to day by day, answers distinct-user
+    questions over any range of days without reading the log again.
+    """
+    timed = log.withColumn("_t", parse_event_time(F.col("time"))).filter(F.col("_t").isNotNull())
+    return timed.groupBy("sp_name", F.to_date("_t").alias("day")).agg(
+        F.hll_sketch_agg("user_id", lg_config_k).alias("users_sketch")
+    )
+
+
+def distinct_users_from_sketches(sketches: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Estimated distinct users per provider over [first_day, last_day]
+    (all days when unset), by merging the daily sketches."""
+    if first_day is not None:
+        sketches = sketches.filter(F.col("day") >= F.lit(first_day).cast("date"))
+    if last_day is not None:
+        sketches = sketches.filter(F.col("day") <= F.lit(last_day).cast("date"))
+    return sketches.groupBy("sp_name").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("double").alias("approx_user_count")
+    )

@@ -150,3 +150,24 @@ def test_lossy_counts_bound(spark):
         truth[f"k{i % 700}"] += 1
     n = len(rows)
     assert all(0 <= truth[k] - got.get(k, 0) <= 0.01 * n for k in truth)
+
+
+def test_daily_sketches_merge_to_distinct_users(spark, medium):
+    from accesslens.operators.approx import daily_user_sketches, distinct_users_from_sketches
+
+    exact = {r.sp_name: r.user_count for r in catalog.provider_traffic_summary(spark, medium).collect()}
+    got = {r.sp_name: r.approx_user_count for r in catalog.provider_users_from_daily_sketches(spark, medium).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[k] - u) <= (2 if u < 20 else 0.1 * u) for k, u in exact.items())
+    log = catalog.tab_log(spark, medium)
+    one_day = distinct_users_from_sketches(daily_user_sketches(log), "2026-03-03", "2026-03-03")
+    day_exact = {
+        r.sp_name: r.n
+        for r in log.filter(F.substring("time", 1, 10) == "2026-03-03")
+        .groupBy("sp_name")
+        .agg(F.count_distinct("user_id").alias("n"))
+        .collect()
+    }
+    est = {r.sp_name: r.approx_user_count for r in one_day.collect()}
+    assert set(est) == set(day_exact)
+    assert all(abs(est[k] - u) <= (2 if u < 20 else 0.1 * u) for k, u in day_exact.items())
