@@ -14,6 +14,7 @@ from accesslens.sources.access_log import (
 from accesslens.sources.pairs import current_user_tags, parse_pair_lines
 from conftest import lines_df
 
+# Made-up access-log lines for the tests (private addresses, invented names).
 T = "\t"
 HEADER = T.join(["time", "userId", "serverIP", "hostName", "spName", "up", "down"])
 LOG = [
