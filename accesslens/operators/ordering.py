@@ -5,22 +5,22 @@ gateway account holding a large share of the log that task would hold a
 large share of the data. ``ordered_positions`` instead range-partitions the
 rows on the full sort key, so a hot group is spread over many partitions,
 numbers rows inside each sorted partition, and adds the count of the
-group's rows in earlier partitions, taken from a small per-partition,
-per-group count table.
+group's rows in earlier partitions from a table of at most one row per
+partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from accesslens.session import work_dir
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-
 def _materialize(df: DataFrame) -> DataFrame:
     """Write rows tagged with partition ids to the checkpoint folder.
 
@@ -36,6 +36,43 @@ def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _number_within_partition(group: list[str]):
+    """Per partition: 1-based rank of each row within its run of equal group
+    values. Rows arrive sorted by (group, order), so each group is one
+    contiguous run; ranks continue across Arrow batches."""
+
+    def number(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        last_key, last_rank = None, 0
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            if group:
+                keys = pd.MultiIndex.from_frame(pdf[group].astype(object).where(pdf[group].notna(), None))
+                codes = pd.Series(pd.factorize(keys)[0])
+                starts = codes.ne(codes.shift())
+                first_key = keys[0]
+                starts.iloc[0] = not (last_key is not None and first_key == last_key)
+                run = starts.cumsum()
+                rank = run.groupby(run).cumcount() + 1
+                # Rows before the first start continue the previous batch's group.
+                carried = run == 0
+                rank = rank.where(~carried, rank + last_rank)
+                last_key, last_rank = keys[n - 1], int(rank.iloc[-1])
+            else:
+                rank = pd.Series(range(last_rank + 1, last_rank + n + 1))
+                last_rank += n
+            out = pdf.copy()
+            out["_part"] = part
+            out["_rank"] = rank.to_numpy().astype("int64")
+            yield out
+
+    return number
+
+
 def ordered_positions(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -47,30 +84,27 @@ def ordered_positions(
 
     ``order`` must make rows unique within a group, so positions are exact
     and gap-free. Without ``group`` the position is global.
+
+    Rows are range-partitioned on (group, order) and sorted, so a large
+    group is spread over many partitions. Each partition numbers its rows
+    within their group in one pass (no shuffle). A group continues from an
+    earlier partition only as a partition's first group, so the counts to
+    carry form a table of at most one row per partition, which is broadcast.
     """
     group = list(group)
     keys = _as_columns([*group, *order])
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    numbered = _materialize(
-        ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-            "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-        )
-    )
-    # One row per (partition, group) present: bounded by partitions + groups.
-    counts = numbered.groupBy("_part", *group).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
-    )
+    schema = StructType([*ranged.schema.fields, StructField("_part", IntegerType()), StructField("_rank", LongType())])
+    numbered = _materialize(ranged.mapInPandas(_number_within_partition(group), schema))
+    counts = numbered.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_part",
-        *group,
-        "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    carry = counts.select("_part", *group, F.sum("_n").over(earlier).alias("_before")).filter(
+        F.col("_before") > 0
     )
-    joined = numbered.join(offsets, ["_part", *group])
-    pos = F.col("_local") - F.col("_first") + F.col("_before") + F.lit(1)
-    return joined.withColumn(name, pos.cast("bigint")).drop("_part", "_local", "_first", "_before")
+    joined = numbered.join(F.broadcast(carry), ["_part", *group], "left")
+    pos = F.col("_rank") + F.coalesce(F.col("_before"), F.lit(0))
+    return joined.withColumn(name, pos.cast("bigint")).drop("_part", "_rank", "_before")
 
 
 _COMBINE = {"max": F.greatest, "min": F.least}

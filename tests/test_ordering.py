@@ -64,3 +64,14 @@ def test_running_max_with_blocks(spark):
     w = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     expected = df.withColumn("r", F.max("total").over(w))
     assert rows_of(got) == rows_of(expected)
+
+
+def test_positions_carry_across_arrow_batches(spark):
+    df = _skewed(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = rows_of(ordered_positions(df, ["total", "line"], group=["user_id"], name="pos", num_partitions=3))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    w = Window.partitionBy("user_id").orderBy("total", "line")
+    assert got == rows_of(df.withColumn("pos", F.row_number().over(w).cast("bigint")))
