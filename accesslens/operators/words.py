@@ -98,10 +98,16 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-@pandas_udf(StringType())
-def nfc_lower(tokens: pd.Series) -> pd.Series:
-    """Unicode NFC form, then the default full lower-case mapping."""
-    return tokens.map(lambda t: unicodedata.normalize("NFC", t).lower())
+def _nfc_lower_function():
+    # A closure, so that it ships to Python workers by value.
+    def nfc_lower(tokens: pd.Series) -> pd.Series:
+        """Unicode NFC form, then the default full lower-case mapping."""
+        return tokens.map(lambda t: unicodedata.normalize("NFC", t).lower())
+
+    return nfc_lower
+
+
+nfc_lower = pandas_udf(_nfc_lower_function(), StringType())
 
 
 def normalized_words(lines: DataFrame, col: str = "line") -> DataFrame:

@@ -11,6 +11,7 @@ Two layouts of the same data are supported:
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,11 +44,12 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
 
     ``file_name`` is the file's full path as Spark reports it. With
     ``with_offsets`` the byte offset of each line is derived without moving
-    whole files into one task: each input split sums the UTF-8 sizes of its
-    lines, a per-file running sum over the (few) split totals gives each
-    split's first offset, and a running sum inside the split places every
-    line. Without it ``byte_offset`` is null, which saves a shuffle when only
-    line content matters.
+    whole files into one task: a running sum of UTF-8 line sizes inside each
+    input split is computed where the split is read (no shuffle), a per-file
+    running sum over the split totals (one row per split) gives each split's
+    first offset, and the two are joined on the split. Without it
+    ``byte_offset`` is null, which saves that work when only line content
+    matters.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -62,13 +64,8 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
     if not with_offsets:
         return raw.select("file_name", F.lit(None).cast("bigint").alias("byte_offset"), "line")
 
-    # Lines of one split keep their scan order within a partition.
-    sized = raw.withColumn("seq", F.monotonically_increasing_id()).withColumn(
-        "line_bytes", F.octet_length("line") + F.lit(1)
-    )
-    split_totals = sized.groupBy("file_name", "split_start").agg(
-        F.sum("line_bytes").alias("split_bytes")
-    )
+    sized = raw.withColumn("line_bytes", (F.octet_length("line") + F.lit(1)).cast("bigint"))
+    split_totals = sized.groupBy("file_name", "split_start").agg(F.sum("line_bytes").alias("split_bytes"))
     earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -77,15 +74,8 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
         "split_start",
         F.coalesce(F.sum("split_bytes").over(earlier_splits), F.lit(0)).alias("split_offset"),
     )
-    earlier_lines = Window.partitionBy("file_name", "split_start").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = sized.select(
-        "file_name",
-        "split_start",
-        "line",
-        F.coalesce(F.sum("line_bytes").over(earlier_lines), F.lit(0)).alias("within_offset"),
-    )
+    schema = "file_name string, split_start bigint, line string, within_offset bigint"
+    within = sized.mapInPandas(_offsets_within_splits(), schema)
     return within.join(split_offsets, ["file_name", "split_start"]).select(
         "file_name",
         (F.col("split_offset") + F.col("within_offset")).cast("bigint").alias("byte_offset"),
@@ -93,6 +83,40 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
     )
 
 
+def _offsets_within_splits():
+    """Byte offset of each line from the start of its split's first line.
+
+    A scan partition reads its splits one after another and each split's
+    lines in file order, so one split's rows form one contiguous run; the
+    running sum continues across Arrow batches. (Built as a closure so that
+    it ships to Python workers by value.)
+    """
+
+    def offsets(batches):
+        last_key, last_total = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            key = pdf["file_name"] + "\x00" + pdf["split_start"].astype(str)
+            starts = key.ne(key.shift())
+            starts.iloc[0] = key.iloc[0] != last_key
+            run = starts.cumsum()
+            through = pdf["line_bytes"].groupby(run).cumsum()
+            # Rows before the first start continue the previous batch's split.
+            through = through.where(run != 0, through + last_total)
+            last_key, last_total = key.iloc[-1], int(through.iloc[-1])
+            yield pd.DataFrame(
+                {
+                    "file_name": pdf["file_name"],
+                    "split_start": pdf["split_start"],
+                    "line": pdf["line"],
+                    "within_offset": (through - pdf["line_bytes"]).astype("int64"),
+                }
+            )
+
+    return offsets
+
+
 def read_lines(spark: SparkSession, path: str, input_format: str = "text", with_offsets: bool = True) -> DataFrame:
     """Lines from raw text files (``input_format="text"``) or a landed line table."""
     if input_format == "text":
