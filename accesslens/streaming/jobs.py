@@ -166,7 +166,15 @@ def provider_binning_stream(
         "line", "file_name", "byte_offset", provider_bucket(F.col("sp_name")).alias("bucket")
     )
     root = checkpoint.rstrip("/")
-    sink = routed.writeStream.format("parquet").option("path", output_path).partitionBy("bucket")
+    # One writer per bucket per micro-batch keeps the file count per batch at
+    # the number of buckets; a micro-batch is bounded by its file limit, so
+    # a hot bucket's share of one batch is bounded too.
+    sink = (
+        routed.repartition("bucket")
+        .writeStream.format("parquet")
+        .option("path", output_path)
+        .partitionBy("bucket")
+    )
     return [
         _start(sink, f"{root}/bins", trigger),
         _quarantine(lines, quarantine_path, f"{root}/quarantine", trigger, "whitespace"),
