@@ -177,3 +177,13 @@ def test_wall_clock_micros_orders_like_the_timestamps(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got["2026-03-08 02:30:00.000001"] - got["2026-03-08 02:30:00"] == 1
     assert got["1969-12-31 23:59:59.500000"] == -500000
+
+
+def test_fail_mode_raises_on_a_malformed_line(spark):
+    import pytest
+
+    good = lines_df(spark, LOG)
+    assert parse_access_lines(good, "tab", on_malformed="fail").count() == 6
+    bad = lines_df(spark, LOG + ["2024-01-01 10:00:00\tu1\tip\th\tsp\tNaN\t1"])
+    with pytest.raises(Exception, match="malformed access-log line"):
+        parse_access_lines(bad, "tab", on_malformed="fail").collect()
