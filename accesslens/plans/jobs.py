@@ -198,7 +198,11 @@ def user_traffic_sort_job(
     log, malformed = _read_log(spark, input_path, "whitespace", input_format)
     guard_output(log, output_path, mode)
     ordered = sort_by_user_traffic(log)
-    text = ordered.orderBy("user_id", "pos").select(
+    # The positions come out range-partitioned and sorted on (user, total,
+    # line), and the broadcast join that adds them keeps that layout; a
+    # partition-local sort makes it explicit without another shuffle, and
+    # part files in name order then hold the lines in order.
+    text = ordered.sortWithinPartitions("user_id", "pos").select(
         F.concat(F.col("line"), F.lit(" "), F.col("total").cast("string")).alias("value")
     )
     text.write.mode(mode).option("lineSep", "\n").text(output_path)

@@ -123,5 +123,31 @@ def test_sort_job_orders_each_user(spark, tmp_path):
     out = str(tmp_path / "sorted")
     result = jobs.user_traffic_sort_job(spark, str(folder), out)
     assert [(r.total, r.pos) for r in result.orderBy("pos").collect()] == [(1, 1), (2, 2), (3000000000, 3)]
-    written = [r.value for r in spark.read.text(out).collect()]
+    written = []
+    for name in sorted(f for f in os.listdir(out) if f.startswith("part-")):
+        with open(os.path.join(out, name), encoding="utf-8") as handle:
+            written += handle.read().splitlines()
     assert [w.rsplit(" ", 1)[1] for w in written] == ["1", "2", "3000000000"]
+
+
+def test_sort_job_files_in_name_order_are_globally_ordered(spark, tmp_path):
+    # Made-up lines: a busy user and several small ones, totals with ties.
+    rows = [f"2024-01-01 10:00:{i % 60:02d}\tbusy\tip\th\tsp{i % 5}\t{i % 17}\t{i % 3}" for i in range(600)]
+    rows += [f"2024-01-01 11:00:{i % 60:02d}\tu{i % 9}\tip\th\tsp\t{i % 11}\t1" for i in range(300)]
+    folder = tmp_path / "log"
+    folder.mkdir()
+    (folder / "x.log").write_text("\n".join(rows) + "\n", encoding="utf-8")
+    out = str(tmp_path / "sorted")
+    jobs.user_traffic_sort_job(spark, str(folder), out)
+    parts = sorted(f for f in os.listdir(out) if f.startswith("part-"))
+    assert len(parts) > 1
+    written = []
+    for name in parts:
+        with open(os.path.join(out, name), encoding="utf-8") as handle:
+            written += handle.read().splitlines()
+    keys = []
+    for text in written:
+        line, total = text.rsplit(" ", 1)
+        keys.append((line.split("\t")[1], int(total), line))
+    assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1], k[2].encode()))
+    assert len(keys) == len(set(rows))
