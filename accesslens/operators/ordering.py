@@ -32,6 +32,16 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _range_partitions(df: DataFrame, requested: int | None) -> int:
+    """Partitions for a range sort: as many as the session's shuffles use,
+    and at least one per core."""
+    if requested:
+        return requested
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
@@ -93,7 +103,7 @@ def ordered_positions(
     """
     group = list(group)
     keys = _as_columns([*group, *order])
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = _range_partitions(df, num_partitions)
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     schema = StructType([*ranged.schema.fields, StructField("_part", IntegerType()), StructField("_rank", LongType())])
     numbered = _materialize(ranged.mapInPandas(_number_within_partition(group), schema))
@@ -140,7 +150,7 @@ def running_aggregate(
     group = list(group)
     keys = _as_columns([*group, *order])
     agg = getattr(F, fn)
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parts = _range_partitions(df, num_partitions)
     value = F.col(column) if isinstance(column, str) else column
     if block is not None:
         tagged = df.withColumn("_value", value).withColumn("_part", block)
