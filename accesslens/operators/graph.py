@@ -59,13 +59,16 @@ def shared_server_components(log: DataFrame, max_iterations: int = 100) -> DataF
 def provider_covisit_rank(
     log: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-9,
-    max_iterations: int = 200,
+    tolerance: float | None = None,
+    max_iterations: int = 500,
 ) -> DataFrame:
     """PageRank over providers, edges weighted by shared users.
 
     Dangling providers (no co-visitor) spread their score evenly. Iterates
-    until the summed absolute change falls below ``tolerance``.
+    until the summed absolute change falls below ``tolerance``. By default
+    that is 1e-5 / N: the remaining error is at most the last change times
+    damping / (1 - damping), which keeps every score, never below
+    (1 - damping) / N, within about 0.04% of the exact solution.
     """
     covisit = provider_cooccurrence(log)
     edges = (
@@ -85,6 +88,8 @@ def provider_covisit_rank(
         )
     )
     n = node_info.count()
+    if tolerance is None:
+        tolerance = 1e-5 / n
     ranks = node_info.select("sp_name", "dangling", F.lit(1.0 / n).alias("score"))
     dangling_mass = node_info.filter("dangling").count() / n
     previous = None
