@@ -14,44 +14,74 @@ from pyspark.sql import functions as F
 from accesslens.operators.similarity import provider_cooccurrence
 from accesslens.session import work_dir
 
-CHECKPOINT_EVERY = 4
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def shared_server_components(log: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of providers linked by a shared server address.
+def _oriented_min(edges: DataFrame) -> DataFrame:
+    """(node, low): the least neighbour of each node on the left of an edge."""
+    return edges.groupBy("a").agg(F.min("b").alias("low"))
+
 
-    The graph is kept bipartite (provider - address), so an address used by
-    many providers adds one edge per provider instead of one per provider
-    pair. Labels (the least provider name reachable so far) flow provider ->
-    address -> provider until no label changes.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every node's larger neighbours to its least neighbour."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    low = _oriented_min(both).select("a", F.least("low", "a").alias("low"))
+    return both.join(low, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every node and its smaller neighbours to the least of them.
+    Expects a > b in every edge."""
+    moved = edges.join(_oriented_min(edges), "a").select(
+        F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
+    )
+    return moved.select("e.a", "e.b").filter("a > b").distinct()
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node with an edge to another node.
+
+    ``component`` is the least node reachable. Edges are undirected; self
+    loops and edges with a null end are ignored. Alternating large-star and
+    small-star steps turn each component into a star around its least node.
+    They run until an edge set repeats, so chains of any length are followed;
+    the number of steps grows with the logarithm of the longest chain. Only
+    an edge count and checksum reach the driver.
     """
-    edges = log.select("sp_name", "server_ip").distinct().cache()
-    labels = edges.select("sp_name").distinct().withColumn("component", F.col("sp_name"))
-    previous = None
-    for i in range(max_iterations):
-        ip_label = edges.join(labels, "sp_name").groupBy("server_ip").agg(F.min("component").alias("ip_c"))
-        offered = edges.join(ip_label, "server_ip").groupBy("sp_name").agg(F.min("ip_c").alias("offer"))
-        updated = labels.join(offered, "sp_name", "left").select(
-            "sp_name", F.least("component", F.coalesce("offer", "component")).alias("component")
-        )
-        if i % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1:
-            updated = _checkpoint(updated)
-        else:
-            updated = updated.cache()
-        changed = updated.join(labels.withColumnRenamed("component", "old"), "sp_name").filter(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = labels = updated
-        if changed == 0:
+    current = _checkpoint(
+        edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+        .filter("a > b")
+        .distinct()
+    )
+    seen = None
+    while True:
+        signature = tuple(current.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first())
+        if signature == seen or signature[0] == 0:
             break
-    edges.unpersist()
+        seen = signature
+        current = _checkpoint(_small_star(_large_star(current)))
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def shared_server_components(log: DataFrame) -> DataFrame:
+    """Connected components of providers linked by a shared server address.
+
+    Each provider is linked to the least provider of each of its addresses,
+    so an address used by many providers adds one edge per provider instead
+    of one per provider pair.
+    """
+    served = log.select("sp_name", "server_ip").distinct()
+    first = served.groupBy("server_ip").agg(F.min("sp_name").alias("first_name"))
+    found = connected_components(served.join(first, "server_ip"), "sp_name", "first_name")
+    labels = (
+        served.select("sp_name").distinct()
+        .join(found.withColumnRenamed("node", "sp_name"), "sp_name", "left")
+        .select("sp_name", F.coalesce("component", "sp_name").alias("component"))
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("sp_name", "component", "component_size")
 
@@ -68,7 +98,8 @@ def provider_covisit_rank(
     until the summed absolute change falls below ``tolerance``. By default
     that is 1e-5 / N: the remaining error is at most the last change times
     damping / (1 - damping), which keeps every score, never below
-    (1 - damping) / N, within about 0.04% of the exact solution.
+    (1 - damping) / N, within about 0.04% of the exact solution. Raises if
+    ``max_iterations`` pass without reaching it.
     """
     covisit = provider_cooccurrence(log)
     edges = (
@@ -109,7 +140,7 @@ def provider_covisit_rank(
             "old",
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
         )
-        updated = _checkpoint(updated) if i % CHECKPOINT_EVERY == 0 else updated.cache()
+        updated = _checkpoint(updated) if i % 4 == 0 else updated.cache()
         # One small job per iteration: the change and the next dangling mass.
         delta, dangling_mass = updated.agg(
             F.sum(F.abs(F.col("score") - F.col("old"))),
@@ -121,4 +152,6 @@ def provider_covisit_rank(
         ranks = updated.drop("old")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"no convergence within {max_iterations} iterations: last change {delta}, tolerance {tolerance}")
     return ranks.join(node_info, ["sp_name", "dangling"]).select("sp_name", "score", "degree")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens import catalog
-from accesslens.operators.graph import provider_covisit_rank, shared_server_components
+from accesslens.operators.graph import connected_components, provider_covisit_rank, shared_server_components
 from conftest import tables
 
 
@@ -171,3 +171,23 @@ def test_daily_sketches_merge_to_distinct_users(spark, medium):
     est = {r.sp_name: r.approx_user_count for r in one_day.collect()}
     assert set(est) == set(day_exact)
     assert all(abs(est[k] - u) <= (2 if u < 20 else 0.1 * u) for k, u in day_exact.items())
+
+
+def test_long_provider_chain_is_one_component(spark):
+    """250 providers, each sharing one address with the next."""
+    rows = [(f"p{i:03d}", f"10.0.0.{j}") for i in range(250) for j in (i, i + 1)]
+    log = spark.createDataFrame([*rows, ("apart", "10.1.0.0")], "sp_name string, server_ip string")
+    got = {r.sp_name: (r.component, r.component_size) for r in shared_server_components(log).collect()}
+    assert got.pop("apart") == ("apart", 1)
+    assert set(got.values()) == {("p000", 250)}
+
+
+def test_components_ignore_self_loops_and_null_ends(spark):
+    edges = spark.createDataFrame([(3, 2), (2, 1), (5, 5), (None, 4), (7, 8), (8, 7)], "x long, y long")
+    got = {(r.node, r.component) for r in connected_components(edges, "x", "y").collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)}
+
+
+def test_rank_that_does_not_converge_is_an_error(spark, small):
+    with pytest.raises(RuntimeError, match="no convergence"):
+        provider_covisit_rank(catalog.tab_log(spark, small), max_iterations=1)
