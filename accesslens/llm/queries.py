@@ -7,16 +7,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import embedding_codes, language, line_windows, packing, sharding, simhash, top_scores
+from accesslens.llm import (
+    domain_mix,
+    embedding_codes,
+    html_text,
+    language,
+    line_windows,
+    packing,
+    personal_data,
+    sharding,
+    simhash,
+    top_scores,
+)
 
 #: In the tokenizer that the packing report uses, the id that ends a document.
 END_OF_DOCUMENT = 2
+#: Wanted shares of tokens in the training mix; toxic text gets none.
+DOMAIN_WEIGHTS = {"good": 0.8, "plain": 0.2}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def document_mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain probabilities, sampling rate and copies of every document."""
+    labels = domain_mix.domains_of(_table(spark, tables_dir, "labels"))
+    rated = domain_mix.mixing_rates(_table(spark, tables_dir, "documents"), labels, DOMAIN_WEIGHTS)
+    return rated.select("doc_id", "tokens", "shares", "rate", "copies")
+
+
 def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and keep mark of every embedding, at a cosine of 0.95."""
     return embedding_codes.linked_vectors(_table(spark, tables_dir, "embeddings"))
@@ -61,3 +81,24 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_languages(docs, ~held_out)
     found = docs.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = _table(spark, tables_dir, "pages")
+    text = html_text.main_text(F.col("html"), html_text.fit_pages(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: base counts by kind, a digest of the base spans, and all spans."""
+    docs = _table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", personal_data.personal_data(F.col("text"), personal_data.fit_personal_data(docs)).alias("found"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(joined("found.base"), 256).alias("base_sha256"),
+        joined("found.spans").alias("spans"),
+    )
