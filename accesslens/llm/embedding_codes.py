@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from accesslens.llm.grouping import named_groups
 from accesslens.llm.staging import stored
@@ -56,7 +57,7 @@ def _coder(directions: np.ndarray) -> Callable[[Column], Column]:
     return code
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
     x, y = _matrix(a), _matrix(b)
     width = min(x.shape[1], y.shape[1])
