@@ -10,8 +10,11 @@ among the pieces of their length.
 from __future__ import annotations
 
 import heapq
+import json
 from collections.abc import Iterable, Iterator
 from pathlib import Path
+from string import punctuation
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,6 @@ from accesslens.operators.ordering import ordered_positions
 SEQUENCE_TOKENS = 4096
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
-MARKS = ".,!?;:"
 
 
 class WordCoder:
@@ -39,6 +41,7 @@ class WordCoder:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.lower_case = '"Lowercase"' in str(json.loads(tokenizer_json)["normalizer"]).replace("'", '"')
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[ends] = True
@@ -48,32 +51,46 @@ class WordCoder:
 
     def _learn(self, words: set[str]) -> None:
         plain = [w for w in words if w.isalpha()]
-        for k in range(0, len(plain), 500):
-            group = plain[k : k + 500]
+        for k in range(0, len(plain), 1000):
+            group = plain[k : k + 1000]
             # Together is faster than one by one; as many word ends as words show that each word has one.
             ids = self._encode([" ".join(group)])[0]
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            parts = np.split(ids, ends[:-1]) if len(ends) == len(group) else self._encode(group)
-            self.known.update((w, p.tobytes()) for w, p in zip(group, parts))
+            ends = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
+            if len(ends) == len(group) + 1:
+                raw = ids.tobytes()
+                self.known.update(zip(group, (raw[a:b] for a, b in zip(ends, ends[1:]))))
+            else:
+                self.known.update((w, i.tobytes()) for w, i in zip(group, self._encode(group)))
         other = [w for w in words if not w.isalpha()]
         self.known.update((w, i.tobytes()) for w, i in zip(other, self._encode(other)))
 
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        # str.split() also splits at these four controls, which tokenizers keep.
-        split = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in texts]
+    def _words(self, text: str) -> list[str]:
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return [text]  # str.split() also splits at these controls, which tokenizers keep
+        if self.lower_case:
+            try:
+                text.encode("latin-1")
+                text = text.lower()  # the same as the tokenizer's own lower case in this range
+            except UnicodeEncodeError:
+                pass
+        return text.split()
+
+    def ids(self, texts: list[str]) -> list[bytes]:
         known = self.known
-        for words in split:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = {w for w in set(words) if w not in known}
-            # A word and a mark after it are separate tokens, so only the word is new.
-            marked = {w for w in new if w[-1] in MARKS and w[:-1].isalpha()}
-            needed = (new - marked) | {w[:-1] for w in marked} | set(MARKS)
-            if needed := {w for w in needed if w not in known}:
-                self._learn(needed)
-            for w in marked:
-                known[w] = known[w[:-1]] + known[w[-1]]
-            yield b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        split = [self._words(t) for t in texts]
+        new = set().union(*split) - known.keys()
+        # Letters and the marks after them are separate tokens, so only the parts can be new.
+        marked = {}
+        for w in new:
+            if not w.isalpha() and normalize("NFC", stem := w.rstrip(punctuation)).lower().isalpha():
+                marked[w] = stem, w[len(stem) :]
+        needed = (new - marked.keys()).union(*marked.values())
+        self._learn(needed - known.keys())
+        for w, (stem, marks) in marked.items():
+            known[w] = known[stem] + known[marks]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
