@@ -112,11 +112,18 @@ def ordered_positions(
     carry = counts.select("_part", *group, F.sum("_n").over(earlier).alias("_before")).filter(
         F.col("_before") > 0
     )
-    joined = numbered.join(F.broadcast(carry), ["_part", *group], "left")
+    joined = _join_groups(numbered, F.broadcast(carry), ["_part", *group], "left")
     pos = F.col("_rank") + F.coalesce(F.col("_before"), F.lit(0))
     return joined.withColumn(name, pos.cast("bigint")).drop("_part", "_rank", "_before")
 
 
+def _join_groups(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a per-group summary to its rows; rows whose group is null form a group too."""
+    renamed = summary.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return rows.join(renamed, same, how).drop(*[f"_of_{k}" for k in keys])
+
+
 _COMBINE = {"max": F.greatest, "min": F.least}
 
 
@@ -168,7 +175,7 @@ def running_aggregate(
     summary = tagged.groupBy("_part", *group).agg(agg("_value").alias("_part_value"))
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select("_part", *group, agg("_part_value").over(earlier).alias("_carry"))
-    joined = within.join(carry, ["_part", *group])
+    joined = _join_groups(within, carry, ["_part", *group], "inner")
     if fn == "sum":
         both = F.when(
             F.col("_within").isNull() & F.col("_carry").isNull(), F.lit(None)
@@ -203,11 +210,29 @@ def top_k_per_group(
     return ranked.filter(F.col(rank_name) <= k)
 
 
-def order_by_key(df: DataFrame, keys: Sequence[str | Column], single_file: bool = False) -> DataFrame:
-    """Order rows by key bytes; with ``single_file`` as one sorted partition.
+def _blocks_of_lines():
+    """One row per batch of sorted lines: the lines joined, and where they belong."""
+
+    def join(batches):
+        from pyspark import TaskContext
+
+        part = TaskContext.get().partitionId()
+        for n, pdf in enumerate(b for b in batches if len(b)):
+            yield pd.DataFrame({"part": [part], "batch": [n], "value": ["\n".join(pdf["value"])]})
+
+    return join
+
+
+def order_by_key(lines: DataFrame, keys: Sequence[str | Column], single_file: bool = False) -> DataFrame:
+    """Text lines (column ``value``) ordered by the bytes of ``keys``.
 
-    The sort itself is a distributed range sort; one partition is made by
-    concatenating its sorted ranges in order, without a second sort.
+    The sort is spread over range partitions. With ``single_file`` the result
+    has one partition that can be written as one file: sorted lines travel
+    there in blocks, each a row of many lines, and only the blocks are put in
+    order, by partition and batch.
     """
-    ordered = df.orderBy(*_as_columns(keys))
-    return ordered.coalesce(1) if single_file else ordered
+    ordered = lines.orderBy(*_as_columns(keys))
+    if not single_file:
+        return ordered
+    blocks = ordered.select("value").mapInPandas(_blocks_of_lines(), "part int, batch long, value string")
+    return blocks.repartition(1).sortWithinPartitions("part", "batch").select("value")

@@ -23,7 +23,7 @@ from accesslens.operators.traffic import (
     with_provider_bucket,
 )
 from accesslens.operators.words import word_count
-from accesslens.sources.access_log import classify_access_lines, ACCESS_COLUMNS, QUARANTINE_COLUMNS
+from accesslens.sources.access_log import QUARANTINE_COLUMNS, classify_access_lines, parse_access_lines
 from accesslens.sources.lines import read_lines
 from accesslens.sources.pairs import parse_pair_lines
 from accesslens.sources.writers import (
@@ -38,12 +38,16 @@ REJECTS = "_malformed"
 PROFILE_COLUMNS = ["access_count", "user_id", "server_ip", "host_name", "sp_name", "upload", "download"]
 
 
-def _read_log(spark: SparkSession, path: str, layout: str, input_format: str) -> tuple[DataFrame, DataFrame]:
-    lines = read_lines(spark, path, input_format)
-    judged = classify_access_lines(lines, layout, statuses=["valid", "malformed"])
-    log = judged.filter(F.col("status") == "valid").select(*ACCESS_COLUMNS)
-    malformed = judged.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS)
-    return log, malformed
+def _read_log(
+    spark: SparkSession, path: str, layout: str, input_format: str, with_offsets: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Valid records and malformed lines. Only the malformed lines carry their
+    byte offsets, unless the job returns those of the records too."""
+    log = parse_access_lines(read_lines(spark, path, input_format, with_offsets), layout)
+    malformed = read_lines(
+        spark, path, input_format, keep=lambda lines: classify_access_lines(lines, layout, statuses=["malformed"])
+    )
+    return log, malformed.select(*QUARANTINE_COLUMNS)
 
 
 def _set_aside(malformed: DataFrame, output_path: str) -> None:
@@ -76,7 +80,6 @@ def pair_count_job(
     """Visits per (user, provider) as ``user provider<TAB>count`` lines,
     replacing earlier output. Returns the written rows."""
     log, malformed = _read_log(spark, input_path, "whitespace", input_format)
-    guard_output(log, output_path, mode)
     write_key_value(pair_count(log), output_path, ["user_id", "sp_name"], ["access_count"], mode)
     _set_aside(malformed, output_path)
     back = _split_tab(_read_text(spark, output_path))
@@ -122,7 +125,6 @@ def stripe_profile_job(
     """Per-(user, provider) profiles as seven tab-separated fields:
     count, user, first server IP, first host, provider, upload, download."""
     log, malformed = _read_log(spark, input_path, "tab", input_format)
-    guard_output(log, output_path, mode)
     write_records(user_provider_profile(log), output_path, PROFILE_COLUMNS, "\t", mode)
     _set_aside(malformed, output_path)
     back = _split_tab(_read_text(spark, output_path))
@@ -173,13 +175,11 @@ def pair_file_count_job(
     """Stored lines per provider in pair files, repeats kept, as
     ``provider<TAB>count`` lines; lines with fewer than two tokens go to
     ``<output>/_malformed``."""
-    lines = read_lines(spark, input_path, input_format)
-    tokens = lines.withColumn("_n", F.size(whitespace_tokens(F.col("line"))))
-    counts = count_by_provider(parse_pair_lines(lines))
+    counts = count_by_provider(parse_pair_lines(read_lines(spark, input_path, input_format, with_offsets=False)))
     write_key_value(counts, output_path, ["sp_name"], ["row_count"], mode)
-    short = tokens.filter(F.col("_n") < 2).select(
-        "file_name", "byte_offset", "line", F.lit("too_few_tokens").alias("reason")
-    )
+    short = read_lines(
+        spark, input_path, input_format, keep=lambda lines: lines.filter(F.size(whitespace_tokens(F.col("line"))) < 2)
+    ).select("file_name", "byte_offset", "line", F.lit("too_few_tokens").alias("reason"))
     _set_aside(short, output_path)
     back = _split_tab(_read_text(spark, output_path))
     return back.select(F.get("_f", 0).alias("sp_name"), F.get("_f", 1).cast("bigint").alias("row_count"))
@@ -195,7 +195,7 @@ def user_traffic_sort_job(
     the part files read in name order give the lines in order, and a busy
     user's lines span several files instead of one task.
     """
-    log, malformed = _read_log(spark, input_path, "whitespace", input_format)
+    log, malformed = _read_log(spark, input_path, "whitespace", input_format, with_offsets=True)
     guard_output(log, output_path, mode)
     ordered = sort_by_user_traffic(log)
     # The positions come out range-partitioned and sorted on (user, total,
@@ -217,7 +217,7 @@ def provider_binning_job(
 
     Returns the routed lines with their source location.
     """
-    log, malformed = _read_log(spark, input_path, "whitespace", input_format)
+    log, malformed = _read_log(spark, input_path, "whitespace", input_format, with_offsets=True)
     write_by_provider(log, output_path, mode)
     _set_aside(malformed, output_path)
     return with_provider_bucket(log).select("bucket", "line", "file_name", "byte_offset")

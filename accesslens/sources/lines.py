@@ -11,6 +11,8 @@ Two layouts of the same data are supported:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,27 +21,19 @@ LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
 LINE_COLUMNS = ["file_name", "byte_offset", "line"]
 
 
-def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet", spread: bool = True) -> DataFrame:
+def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
     """A landed line table, read with an explicit schema.
 
-    With ``spread``, an input that yields fewer splits than the session has
-    cores (a small file written as one row group) is dealt round-robin over
-    the cores, so parsing is not left to one task. Large inputs already have
-    far more splits than cores and are read as they are.
+    With ``partitions`` the lines are dealt round-robin over that many, which
+    helps when a file was written as one row group and cannot be split.
     """
     df = spark.read.schema(LINE_SCHEMA).format(fmt).load(path).select(*LINE_COLUMNS)
-    if not spread:
-        return df
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) read the input as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -> DataFrame:
+    return df.repartition(partitions) if partitions else df
+
+
+def read_text_lines(
+    spark: SparkSession, path: str, with_offsets: bool = True, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Every file under ``path`` as one row per LF-terminated line.
 
     ``file_name`` is the file's full path as Spark reports it. With
@@ -49,7 +43,8 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
     running sum over the split totals (one row per split) gives each split's
     first offset, and the two are joined on the split. Without it
     ``byte_offset`` is null, which saves that work when only line content
-    matters.
+    matters. ``keep`` may filter the lines and add columns; it is applied
+    before the join, so that only the lines it keeps are moved.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -62,7 +57,8 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
         )
     )
     if not with_offsets:
-        return raw.select("file_name", F.lit(None).cast("bigint").alias("byte_offset"), "line")
+        lines = raw.select("file_name", F.lit(None).cast("bigint").alias("byte_offset"), "line")
+        return keep(lines) if keep else lines
 
     sized = raw.withColumn("line_bytes", (F.octet_length("line") + F.lit(1)).cast("bigint"))
     split_totals = sized.groupBy("file_name", "split_start").agg(F.sum("line_bytes").alias("split_bytes"))
@@ -76,10 +72,13 @@ def read_text_lines(spark: SparkSession, path: str, with_offsets: bool = True) -
     )
     schema = "file_name string, split_start bigint, line string, within_offset bigint"
     within = sized.mapInPandas(_offsets_within_splits(), schema)
-    return within.join(split_offsets, ["file_name", "split_start"]).select(
+    kept = keep(within) if keep else within
+    added = [c for c in kept.columns if c not in within.columns]
+    return kept.join(split_offsets, ["file_name", "split_start"]).select(
         "file_name",
         (F.col("split_offset") + F.col("within_offset")).cast("bigint").alias("byte_offset"),
         "line",
+        *added,
     )
 
 
@@ -117,8 +116,16 @@ def _offsets_within_splits():
     return offsets
 
 
-def read_lines(spark: SparkSession, path: str, input_format: str = "text", with_offsets: bool = True) -> DataFrame:
-    """Lines from raw text files (``input_format="text"``) or a landed line table."""
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    input_format: str = "text",
+    with_offsets: bool = True,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Lines from raw text files (``input_format="text"``) or a landed line table,
+    those that ``keep`` leaves if it is given."""
     if input_format == "text":
-        return read_text_lines(spark, path, with_offsets=with_offsets)
-    return read_line_table(spark, path, fmt=input_format)
+        return read_text_lines(spark, path, with_offsets, keep)
+    lines = read_line_table(spark, path, fmt=input_format)
+    return keep(lines) if keep else lines

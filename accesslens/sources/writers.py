@@ -13,30 +13,34 @@ already exists (``mode="overwrite"`` replaces it).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.operators.ordering import order_by_key
 from accesslens.operators.traffic import provider_bucket
 
 MODES = ("errorifexists", "overwrite")
 
 
-def _path_part(uri: str) -> str:
-    parsed = urlparse(uri)
-    path = parsed.path if parsed.scheme else uri
-    return "/" + path.strip("/")
-
-
 def guard_output(df: DataFrame, path: str, mode: str) -> None:
-    """Raise unless ``mode`` is known and ``path`` holds none of df's input."""
+    """Raise unless ``mode`` is known and ``path`` holds none of df's input.
+
+    Both sides are resolved by the file system they are on, so relative and
+    encoded spellings of a path are recognised.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    target = _path_part(path)
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+
+    def resolved(name) -> str:
+        place = jvm.org.apache.hadoop.fs.Path(name)
+        uri = place.getFileSystem(conf).makeQualified(place).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
+
+    target = resolved(path)
     for f in df.inputFiles():
-        source = _path_part(f)
-        if source == target or source.startswith(target + "/"):
+        if resolved(jvm.java.net.URI(f)).startswith(target):
             raise ValueError(f"refusing to write to {path}: it holds the input file {f}")
 
 
@@ -62,11 +66,7 @@ def record_line(cols: Sequence[str], sep: str = "\t") -> Column:
 
 def _write_lines(lines: DataFrame, path: str, mode: str, single_file: bool, order: Sequence[str] | None) -> None:
     if order:
-        # A distributed range sort; a single file is the sorted partitions
-        # concatenated in order by one writer.
-        lines = lines.orderBy(*order)
-        if single_file:
-            lines = lines.coalesce(1)
+        lines = order_by_key(lines, order, single_file)
     elif single_file:
         lines = lines.coalesce(1)
     lines.select("value").write.mode(mode).option("lineSep", "\n").text(path)

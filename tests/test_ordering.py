@@ -75,3 +75,11 @@ def test_positions_carry_across_arrow_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     w = Window.partitionBy("user_id").orderBy("total", "line")
     assert got == rows_of(df.withColumn("pos", F.row_number().over(w).cast("bigint")))
+
+
+def test_rows_without_a_group_are_a_group(spark):
+    df = spark.createDataFrame([(None, i) for i in range(6)] + [("a", i) for i in range(3)], "g string, v long")
+    placed = ordered_positions(df, ["v"], ["g"], "pos", num_partitions=3).collect()
+    assert sorted(r.pos for r in placed if r.g is None) == [1, 2, 3, 4, 5, 6]
+    summed = running_aggregate(df, "v", "max", ["v"], ["g"], num_partitions=3).collect()
+    assert len(summed) == 9 and all(r.running == (r.v - 1 if r.v else None) for r in summed)

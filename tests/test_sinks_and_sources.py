@@ -151,3 +151,34 @@ def test_sort_job_files_in_name_order_are_globally_ordered(spark, tmp_path):
         keys.append((line.split("\t")[1], int(total), line))
     assert keys == sorted(keys, key=lambda k: (k[0].encode(), k[1], k[2].encode()))
     assert len(keys) == len(set(rows))
+
+
+@pytest.mark.parametrize("spelling", ["{here}/in/../logs", "logs", "./logs/", "my logs", "journée", "."])
+def test_overwriting_never_removes_the_input(spark, tmp_path, spelling):
+    """Relative, encoded and indirect spellings of the input folder are all refused."""
+    here = os.path.relpath(tmp_path, os.getcwd())
+    name = spelling if "{" not in spelling else "logs"
+    source = tmp_path / name.strip("./") if name.strip("./") else tmp_path / "logs"
+    source.mkdir()
+    (source / "a.log").write_text("2026-03-02 00:00:00\tu\t10.0.0.1\th\tp\t1\t2\n")
+    output = spelling.format(here=here) if "{" in spelling else f"{here}/{spelling}"
+    (tmp_path / "in").mkdir()
+    with pytest.raises(ValueError, match="refusing"):
+        jobs.pair_count_job(spark, str(source), output)
+    assert (source / "a.log").exists()
+
+
+def test_single_ordered_file_from_many_partitions(spark, tmp_path):
+    rows = [(f"k{i * 7919 % 5000:04d}", i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(23)
+    write_key_value(df, str(tmp_path / "out"), ["k"], ["v"], order_by_key=True, single_file=True)
+    files = list((tmp_path / "out").glob("part-*"))
+    assert len(files) == 1 and files[0].read_text() == "".join(f"{k}\t{v}\n" for k, v in sorted(rows))
+
+
+def test_counting_raw_text_needs_no_offsets(spark, tmp_path):
+    (tmp_path / "a.log").write_text("2026-03-02 00:00:00\tu\t10.0.0.1\th\tp\t1\t2\nshort\n")
+    log, malformed = jobs._read_log(spark, str(tmp_path), "tab", "text")
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan and "Join" not in plan and log.count() == 1
+    assert [(r.byte_offset, r.line) for r in malformed.collect()] == [(39, "short")]
