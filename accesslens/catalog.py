@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import approx, graph, quality, ranking, segments, similarity, timeline, traffic, words
+from accesslens.operators import approx, graph, quality, ranking, segments, sessions, similarity, timeline, traffic, words
 from accesslens.plans import jobs
 from accesslens.plans.ingest import access_log_ingest as _ingest
 from accesslens.session import fresh_path
@@ -204,7 +204,17 @@ def user_provider_first_last_seen(spark: SparkSession, tables_dir: str) -> DataF
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User sessions split at gaps of more than thirty minutes, summarised."""
-    return timeline.user_sessions(tab_log(spark, tables_dir))
+    return sessions.user_sessions(tab_log(spark, tables_dir))
+
+
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hour, the most user sessions open at once, for capacity planning."""
+    return sessions.peak_concurrent_sessions(tab_log(spark, tables_dir))
+
+
+def provider_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which provider users turn to next within a session: moves, users and shares per pair."""
+    return sessions.provider_transitions(tab_log(spark, tables_dir))
 
 
 def user_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,6 +350,11 @@ def word_count_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count_normalized(text_lines(spark, tables_dir))
 
 
+def text_file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return words.text_file_keywords(text_lines(spark, tables_dir))
+
+
 def repeated_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-blank line texts found verbatim in two or more files."""
     return words.repeated_text_lines(text_lines(spark, tables_dir))
@@ -410,6 +425,35 @@ def provider_binning_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def provider_billing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billable traffic per provider and day, free of short bursts and resent lines; returns the stored bill."""
+    return jobs.provider_billing_job(
+        spark, table_path(tables_dir, "access_lines"), fresh_path(spark, "provider-bill"), input_format="parquet"
+    )
+
+
+def log_tag_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with the segment tag their user had at the time, stored by day; returns the stored rows."""
+    return jobs.log_tag_enrichment_job(
+        spark,
+        table_path(tables_dir, "access_lines"),
+        user_tags(spark, tables_dir),
+        fresh_path(spark, "tagged-log"),
+        input_format="parquet",
+    )
+
+
+def pair_store_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs to add to and remove from the stored pair files so that they match the log."""
+    return jobs.pair_store_repair_job(
+        spark,
+        table_path(tables_dir, "pair_lines"),
+        table_path(tables_dir, "access_lines"),
+        fresh_path(spark, "pair-repair"),
+        input_format="parquet",
+    )
+
+
 def access_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed log table after validating and quarantining; returns the committed typed rows."""
     root = fresh_path(spark, "ingest")

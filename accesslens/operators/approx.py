@@ -3,17 +3,15 @@
 * Distinct counts use mergeable HLL sketches (``hll_sketch_agg``): a few
   kilobytes per group, whatever the number of users or words.
 * Quantiles use ``percentile_approx``, whose rank error is 1/accuracy.
-* Heavy hitters and frequent words use lossy counting: every partition
-  counts its keys and keeps only those with at least ``epsilon`` of its
-  rows, so it ships at most 1/epsilon keys to the shuffle, and a key's
-  summed count falls short of its true count by at most epsilon * N.
+* Heavy hitters and frequent words come from a frequent-items sketch
+  (``approx_top_k``) of fixed size per task.
 * Samples are chosen by hashing a record's identity with a seed, so the
   same seed and input give the same sample under any partitioning.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,57 +56,30 @@ def approx_traffic_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def _lossy_partition_counts(key: str, epsilon: float):
-    def count(batches):
-        counts = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            here = batch[key].value_counts(dropna=False)
-            counts = here if counts is None else counts.add(here, fill_value=0)
-        if counts is None:
-            return
-        kept = counts[counts >= epsilon * rows]
-        yield pd.DataFrame({key: kept.index.astype(object), "_c": kept.to_numpy().astype("int64")})
-
-    return count
-
-
-def lossy_counts(items: DataFrame, key: str, epsilon: float) -> DataFrame:
-    """Per key, a count at most ``epsilon`` * N below its true count.
-
-    Each partition counts its rows by key (vectorised, inside the task) and
-    drops keys below ``epsilon`` of that partition's rows, so at most
-    1/epsilon keys per partition are shuffled; the kept counts are summed.
-    """
-    schema = f"{key} string, _c bigint"
-    partial = items.select(key).mapInPandas(_lossy_partition_counts(key, epsilon), schema)
-    return partial.groupBy(key).agg(F.sum("_c").alias("approx_count"))
-
-
-def _frequent(items: DataFrame, key: str, share: float, slack: float) -> DataFrame:
+def frequent_items(items: DataFrame, key: str, share: float, slack: float) -> DataFrame:
     """Keys with at least ``share`` of the rows, estimated within ``slack``.
 
-    With epsilon = slack / 2 and the cut at (share - epsilon) * N, every key
-    at or above ``share`` is reported, none below ``share - slack`` is, and
-    each estimate is within epsilon * N of the truth. One scalar, the row
-    count N, reaches the driver.
+    One pass builds a frequent-items sketch and counts the rows. An estimate
+    is never below the true count and at most 2.7/size of all rows above it,
+    so no frequent key is missed, and none below ``share - slack`` is named.
     """
-    epsilon = slack / 2
-    n = items.count()
-    counts = lossy_counts(items, key, epsilon)
-    return counts.filter(F.col("approx_count") >= F.lit((share - epsilon) * n))
+    size, most = math.ceil(5.4 / slack), math.ceil(1 / (share - slack)) + 1
+    found = items.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k({key}, {most}, {size})").alias("top"))
+    keys = found.select("n", F.explode("top").alias("t"))
+    return keys.filter(F.col("t.count") >= share * F.col("n")).select(
+        F.col("t.item").alias(key), F.col("t.count").cast("bigint").alias("approx_count")
+    )
 
 
 def approx_heavy_hitter_users(log: DataFrame, share: float = 0.01, slack: float = 0.005) -> DataFrame:
     """Users with at least about ``share`` of all records."""
-    return _frequent(log.select("user_id"), "user_id", share, slack).select("user_id", "approx_count")
+    return frequent_items(log.select("user_id"), "user_id", share, slack).select("user_id", "approx_count")
 
 
 def approx_top_words(lines: DataFrame, share: float = 0.001, slack: float = 0.0005) -> DataFrame:
     """Tokens making up at least about ``share`` of all tokens."""
     tokens = lines.select(F.explode(whitespace_tokens(F.col("line"))).alias("word"))
-    return _frequent(tokens, "word", share, slack).select("word", "approx_count")
+    return frequent_items(tokens, "word", share, slack).select("word", "approx_count")
 
 
 def approx_distinct_words(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.operators.approx import hash_fraction
+from accesslens.session import work_dir
 
 log_ = logging.getLogger(__name__)
 
@@ -66,9 +67,15 @@ def user_features(log: DataFrame, mix_width: int = MIX_WIDTH) -> DataFrame:
     return assembler.transform(base)
 
 
+def _stored_features(log: DataFrame) -> DataFrame:
+    """``user_features``, written once: training reads them many times, and the log is far larger."""
+    work_dir(log.sparkSession)
+    return user_features(log).checkpoint()
+
+
 def user_segments_kmeans(log: DataFrame, k: int = 6, seed: int = 11) -> DataFrame:
     """Cluster users into ``k`` behaviour segments (standardised features)."""
-    feats = user_features(log)
+    feats = _stored_features(log)
     pipeline = Pipeline(
         stages=[
             StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
@@ -118,7 +125,7 @@ def train_tag_classifier(
     The split hashes each user id with ``seed``, so it is the same under any
     partitioning and the two parts never overlap.
     """
-    feats = user_features(log)
+    feats = _stored_features(log)
     known = current_tags.filter(F.col("tag").isin(TAGS)).select("user_id", "tag")
     labelled = feats.join(known, "user_id")
     in_train = hash_fraction("user_id", seed=seed) < F.lit(train_fraction)

@@ -105,23 +105,27 @@ def approx_provider_similarity(
 ) -> DataFrame:
     """Provider pairs with strongly overlapping user sets.
 
-    Candidate pairs are those agreeing on at least ``candidate_similarity``
-    of their MinHash values (a pair of similarity 0.5 agrees on 128 of 256
-    values on average, with a standard deviation of 8, so the cut-off of 64
-    is eight deviations away). Candidates are then verified exactly by
-    joining their user sets, and pairs at or above ``report_similarity`` are
-    reported with that exact value.
+    MinHash values are compared two at a time: a pair of similarity s agrees
+    on a band of two with probability s * s, so weakly similar providers
+    rarely meet. Candidates agree on as many bands as a pair of
+    ``candidate_similarity`` does on average: 8 of 128, where a pair of
+    similarity 0.5 agrees on 32 with a standard deviation of 5. Candidates are
+    then verified exactly by joining their user sets, and pairs at or above
+    ``report_similarity`` are reported with that exact value.
     """
     pairs = distinct_pairs(log)
-    sig = minhash_signatures(pairs, num_hashes, seed)
-    left = sig.select(F.col("sp_name").alias("sp_a"), "h", "value")
-    right = sig.select(F.col("sp_name").alias("sp_b"), "h", "value")
+    both = F.sort_array(F.collect_list(F.struct("h", "value")))
+    sig = minhash_signatures(pairs, num_hashes, seed).groupBy("sp_name", F.floor(F.col("h") / 2).alias("band")).agg(
+        F.xxhash64(both).alias("value")
+    )
+    left = sig.select(F.col("sp_name").alias("sp_a"), "band", "value")
+    right = sig.select(F.col("sp_name").alias("sp_b"), "band", "value")
     agree = (
-        left.join(right, ["h", "value"])
+        left.join(right, ["band", "value"])
         .filter(F.col("sp_a") < F.col("sp_b"))
         .groupBy("sp_a", "sp_b")
         .agg(F.count(F.lit(1)).alias("agree"))
-        .filter(F.col("agree") >= F.lit(candidate_similarity * num_hashes))
+        .filter(F.col("agree") >= F.lit(candidate_similarity**2 * (num_hashes // 2)))
     )
     users_a = pairs.select(F.col("sp_name").alias("sp_a"), "user_id")
     users_b = pairs.select(F.col("sp_name").alias("sp_b"), "user_id")

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.values import hour_of, parse_event_time, wall_clock_seconds
 from accesslens.operators.ordering import running_aggregate
-from accesslens.sources.access_log import TAB_JUDGED_CTE
+from accesslens.sources.access_log import TIMED_CTE
 
-SESSION_GAP_SECONDS = 1800
 # Files are scanned in blocks of this many bytes of offsets.
 FILE_BLOCK_BYTES = 1 << 26
 
@@ -82,51 +81,6 @@ def user_daily_traffic(log: DataFrame) -> DataFrame:
     )
 
 
-def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each user's activity cut at gaps longer than ``gap_seconds``.
-
-    Records are first combined per (user, second, provider) and per (user,
-    second). The gap scan then runs over a user's distinct seconds as two
-    running scans, blocked per (user, day) with values carried across days,
-    so no task holds a whole user's history: the previous second gives each
-    second's gap, and the latest session start at or before a second names
-    its session. Session starts are joined back to the per-provider rows for
-    the distinct-provider count.
-    """
-    timed = with_event_time(log)
-    per_provider = timed.groupBy("user_id", "event_time", "sp_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("upload").alias("up"),
-        F.sum("download").alias("down"),
-    )
-    seconds = per_provider.select("user_id", "event_time").distinct()
-    day = F.datediff(F.to_date("event_time"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    with_prev = running_aggregate(
-        seconds, "event_time", "max", ["event_time"], group=["user_id"], name="_prev", block=day
-    )
-    flagged = with_prev.withColumn(
-        "_start",
-        F.when(
-            F.col("_prev").isNull() | (_seconds_between(F.col("event_time"), F.col("_prev")) > gap_seconds),
-            F.col("event_time"),
-        ),
-    ).drop("_prev")
-    starts = running_aggregate(
-        flagged, "_start", "max", ["event_time"], group=["user_id"], name="session_start",
-        inclusive=True, block=day,
-    ).select("user_id", "event_time", "session_start")
-    joined = per_provider.join(starts, ["user_id", "event_time"])
-    return joined.groupBy("user_id", "session_start").agg(
-        F.max("event_time").alias("session_end"),
-        F.sum("n").cast("bigint").alias("access_count"),
-        F.count_distinct("sp_name").alias("provider_count"),
-        F.sum("up").cast("bigint").alias("upload"),
-        F.sum("down").cast("bigint").alias("download"),
-    ).select(
-        "user_id", "session_start", "session_end", "access_count", "provider_count", "upload", "download"
-    )
-
-
 def user_traffic_anomalies(log: DataFrame, min_hours: int = 24, sigmas: float = 3.0) -> DataFrame:
     """User-hours whose traffic exceeds the user's hourly mean by > ``sigmas`` std.
 
@@ -154,6 +108,28 @@ def user_traffic_anomalies(log: DataFrame, min_hours: int = 24, sigmas: float =
     )
 
 
+def provider_bill(log: DataFrame, interval_seconds: int = 300, free_intervals: int = 14) -> DataFrame:
+    """Billable traffic per provider and day: the greatest five-minute sum left
+    once the ``free_intervals`` greatest of the day are set aside (the 95th percentile).
+
+    Resent lines must have been removed. Intervals without records count as 0.
+    """
+    per_day = 86400 // interval_seconds
+    second = wall_clock_seconds(F.col("event_time"))
+    sums = with_event_time(log).groupBy("sp_name", F.floor(second / interval_seconds).alias("interval")).agg(
+        F.sum("upload").alias("up"), F.sum("download").alias("down")
+    )
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("interval") / per_day).cast("int"))
+    days = sums.groupBy("sp_name", day.alias("day")).agg(F.collect_list("up").alias("up"), F.collect_list("down").alias("down"))
+
+    def charged(sums: F.Column) -> F.Column:
+        idle = F.array_repeat(F.lit(0).cast("bigint"), F.lit(per_day) - F.size(sums))
+        return F.get(F.sort_array(F.concat(sums, idle), asc=False), free_intervals)
+
+    bill = days.select("sp_name", "day", charged(F.col("up")).alias("upload_p95"), charged(F.col("down")).alias("download_p95"))
+    return bill.withColumn("billable_bytes", F.greatest("upload_p95", "download_p95"))
+
+
 def late_lines_report(log: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Records stamped more than ``max_lag_seconds`` before a record that
     arrived earlier in the same file (arrival order = byte offset order).
@@ -181,18 +157,12 @@ def late_lines_report(log: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
 
 
 # The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
-_TIMED = f"""WITH {TAB_JUDGED_CTE}, timed AS (
-  SELECT *, TRY_CAST(time AS TIMESTAMP) AS ts FROM tab_log
-  WHERE regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-    AND TRY_CAST(time AS TIMESTAMP) IS NOT NULL
-)"""
-
-HOURLY_PROVIDER_TRAFFIC_SQL = f"""{_TIMED}
+HOURLY_PROVIDER_TRAFFIC_SQL = f"""{TIMED_CTE}
 SELECT sp_name, date_trunc('hour', ts) AS hour, count(*) AS access_count, count(DISTINCT user_id) AS user_count,
        CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download
 FROM timed GROUP BY ALL"""
 
-DAILY_ACTIVE_USERS_SQL = f"""{_TIMED}, firsts AS (
+DAILY_ACTIVE_USERS_SQL = f"""{TIMED_CTE}, firsts AS (
   SELECT user_id, min(CAST(ts AS DATE)) AS day FROM timed GROUP BY user_id
 ), active AS (
   SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS active_users, count(*) AS access_count
@@ -201,31 +171,17 @@ DAILY_ACTIVE_USERS_SQL = f"""{_TIMED}, firsts AS (
 SELECT a.day, a.active_users, CAST(coalesce(n.new_users, 0) AS BIGINT) AS new_users, a.access_count
 FROM active a LEFT JOIN (SELECT day, count(*) AS new_users FROM firsts GROUP BY day) n USING (day)"""
 
-USER_PROVIDER_FIRST_LAST_SEEN_SQL = f"""{_TIMED}
+USER_PROVIDER_FIRST_LAST_SEEN_SQL = f"""{TIMED_CTE}
 SELECT user_id, sp_name, min(ts) AS first_seen, max(ts) AS last_seen,
        count(DISTINCT CAST(ts AS DATE)) AS active_days, count(*) AS access_count
 FROM timed GROUP BY ALL"""
 
-USER_DAILY_TRAFFIC_SQL = f"""{_TIMED}
+USER_DAILY_TRAFFIC_SQL = f"""{TIMED_CTE}
 SELECT user_id, CAST(ts AS DATE) AS day, count(*) AS access_count, count(DISTINCT sp_name) AS provider_count,
        CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download
 FROM timed GROUP BY ALL"""
 
-USER_SESSIONS_SQL = f"""{_TIMED}, ordered AS (
-  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR date_diff('second', lag(ts) OVER w, ts) > 1800
-                 THEN 1 ELSE 0 END AS starts
-  FROM timed WINDOW w AS (PARTITION BY user_id ORDER BY ts)
-), numbered AS (
-  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, starts DESC
-                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
-  FROM ordered
-)
-SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS access_count,
-       count(DISTINCT sp_name) AS provider_count,
-       CAST(sum(upload) AS BIGINT) AS upload, CAST(sum(download) AS BIGINT) AS download
-FROM numbered GROUP BY user_id, sid"""
-
-USER_TRAFFIC_ANOMALIES_SQL = f"""{_TIMED}, hourly AS (
+USER_TRAFFIC_ANOMALIES_SQL = f"""{TIMED_CTE}, hourly AS (
   SELECT user_id, date_trunc('hour', ts) AS hour, CAST(sum(upload + download) AS BIGINT) AS total
   FROM timed GROUP BY ALL
 ), stats AS (
@@ -235,7 +191,7 @@ SELECT h.user_id, h.hour, h.total, s.mean, s.stddev
 FROM hourly h JOIN stats s USING (user_id)
 WHERE s.hours >= 24 AND s.stddev > 0 AND h.total > s.mean + 3 * s.stddev"""
 
-LATE_LINES_REPORT_SQL = f"""{_TIMED}, scanned AS (
+LATE_LINES_REPORT_SQL = f"""{TIMED_CTE}, scanned AS (
   SELECT *, max(ts) OVER (PARTITION BY file_name ORDER BY byte_offset
                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
   FROM timed
@@ -243,3 +199,21 @@ LATE_LINES_REPORT_SQL = f"""{_TIMED}, scanned AS (
 SELECT file_name, byte_offset, user_id, sp_name, ts AS time,
        CAST(date_diff('second', ts, latest) AS BIGINT) AS lag_seconds
 FROM scanned WHERE latest IS NOT NULL AND date_diff('second', ts, latest) > 3600"""
+
+PROVIDER_BILL_SQL = f"""{TIMED_CTE}, days AS (
+  SELECT DISTINCT sp_name, CAST(ts AS DATE) AS day FROM timed
+), slots AS (
+  SELECT sp_name, day, unnest(range(288)) AS slot FROM days
+), sums AS (
+  SELECT sp_name, CAST(ts AS DATE) AS day, (hour(ts) * 60 + minute(ts)) // 5 AS slot, sum(upload) AS up, sum(download) AS down
+  FROM (SELECT DISTINCT line, sp_name, ts, upload, download FROM timed) GROUP BY ALL
+), ranked AS (
+  SELECT sp_name, day, coalesce(up, 0) AS up, coalesce(down, 0) AS down,
+         row_number() OVER (PARTITION BY sp_name, day ORDER BY coalesce(up, 0) DESC) AS by_up,
+         row_number() OVER (PARTITION BY sp_name, day ORDER BY coalesce(down, 0) DESC) AS by_down
+  FROM slots LEFT JOIN sums USING (sp_name, day, slot)
+)
+SELECT sp_name, day, CAST(max(up) FILTER (by_up = 15) AS BIGINT) AS upload_p95,
+       CAST(max(down) FILTER (by_down = 15) AS BIGINT) AS download_p95,
+       greatest(upload_p95, download_p95) AS billable_bytes
+FROM ranked GROUP BY sp_name, day"""

@@ -10,6 +10,7 @@ tokens. Tokens are exact strings unless a function says otherwise.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from accesslens.functions.text import whitespace_tokens
-from accesslens.operators.ordering import top_k
+from accesslens.operators.ordering import top_k, top_k_per_group
 
 # A blank line: empty or only space, tab, VT, FF or CR.
 BLANK_LINE = "\\A[ \\t\\x0B\\f\\r]*\\z"
@@ -26,7 +27,6 @@ BLANK_LINE = "\\A[ \\t\\x0B\\f\\r]*\\z"
 UNICODE_SPACE = "\\p{IsWhite_Space}+"
 # Leading or trailing Unicode punctuation (general category P).
 EDGE_PUNCTUATION = "\\A\\p{P}+|\\p{P}+\\z"
-ASCII_ONLY = "\\A[\\x00-\\x7F]*\\z"
 
 
 def explode_words(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -110,27 +110,38 @@ def _nfc_lower_function():
 nfc_lower = pandas_udf(_nfc_lower_function(), StringType())
 
 
-def normalized_words(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Tokens split at Unicode white space, in NFC, lower-cased, stripped of
-    leading and trailing punctuation; empty results dropped.
+def normalized_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``word_count`` per normalised word and the columns in ``by``.
 
-    ASCII tokens are already in NFC and lower-case in the JVM; only the
-    other tokens pass through the vectorised Python normaliser.
+    Words are tokens split at Unicode white space, in NFC, lower-cased and
+    stripped of leading and trailing punctuation; empty ones are dropped.
+    Tokens are counted as they stand first, so that each is normalised once.
     """
-    raw = lines.select(F.explode(F.split(F.col(col), UNICODE_SPACE, -1)).alias("t")).filter(
-        F.col("t") != ""
-    )
-    ascii_words = raw.filter(F.col("t").rlike(ASCII_ONLY)).select(F.lower("t").alias("t"))
-    other_words = raw.filter(~F.col("t").rlike(ASCII_ONLY)).select(nfc_lower("t").alias("t"))
-    stripped = ascii_words.unionByName(other_words).select(
-        F.regexp_replace("t", EDGE_PUNCTUATION, "").alias("word")
-    )
-    return stripped.filter(F.col("word") != "")
+    raw = lines.select(*by, F.explode(F.split(F.col("line"), UNICODE_SPACE, -1)).alias("t")).filter(F.col("t") != "")
+    counted = raw.groupBy(*by, "t").agg(F.count(F.lit(1)).alias("n"))
+    named = counted.select(*by, F.regexp_replace(nfc_lower("t"), EDGE_PUNCTUATION, "").alias("word"), "n")
+    return named.filter(F.col("word") != "").groupBy(*by, "word").agg(F.sum("n").cast("bigint").alias("word_count"))
 
 
 def word_count_normalized(lines: DataFrame) -> DataFrame:
     """Occurrences per normalised word."""
-    return normalized_words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
+    return normalized_counts(lines)
+
+
+def text_file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` normalised words of each file that are frequent in it and rare elsewhere.
+
+    A word weighs its occurrences in the file times the logarithm of how many
+    times more files there are than files with the word, to six decimals.
+    """
+    files = lines.agg(F.count_distinct("file_name")).first()[0]
+    terms = normalized_counts(lines, ["file_name"]).withColumnRenamed("word_count", "term_count")
+    # Words of every file weigh nothing; without them no word's rows reach every file.
+    spread = terms.groupBy("word").agg(F.count(F.lit(1)).alias("file_count")).filter(F.col("file_count") < files)
+    weight = F.round(F.col("term_count") * F.log(F.lit(files) / F.col("file_count")), 6)
+    weighed = terms.join(spread, "word").withColumn("weight", weight).filter(F.col("weight") > 0)
+    ranked = top_k_per_group(weighed, k, ["file_name"], [F.col("weight").desc(), F.col("word").asc()])
+    return ranked.select("file_name", "rank", "word", "term_count", "file_count", "weight")
 
 
 def repeated_text_lines(lines: DataFrame, min_files: int = 2) -> DataFrame:

@@ -5,13 +5,13 @@ quarantine of malformed lines, committing each run through a ledger of
 loaded files; a file already loaded is skipped, so a rerun over the same
 files adds nothing.
 
-``SummaryTable`` keeps the per-(user, provider) traffic summary as
-versioned Parquet folders. Merging a batch writes the next version as the
-full outer join of the current version with the batch's summary (existing
-keys updated, new keys inserted) and then records the batch's files in a
-ledger; the ledger row is the commit. A batch interrupted before its commit
-leaves an unreferenced version that the next merge replaces, and files in
-the ledger are never applied again.
+``SummaryTable`` keeps the per-(user, provider) traffic summary. Merging a
+batch writes that batch's own summary as the next version, so its cost does
+not grow with the table, and then records the batch's files in a ledger; the
+ledger row is the commit. Readers add up the committed versions, and
+``compact`` folds them into one. A batch interrupted before its commit leaves
+an unreferenced version that the next merge replaces, and files in the ledger
+are never applied again.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from accesslens.operators.traffic import access_summary
+from accesslens.session import work_dir
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_access_lines
 from accesslens.sources.lines import read_lines
 
@@ -34,15 +35,34 @@ TYPED_SCHEMA = (
 QUARANTINE_SCHEMA = "file_name string, byte_offset bigint, line string, reason string"
 SUMMARY_SCHEMA = "user_id string, sp_name string, access_count bigint, upload bigint, download bigint"
 LEDGER_SCHEMA = "file_name string, version bigint"
+#: At about 200 bytes a name, this many file names take some 20 MB.
+BROADCAST_FILES = 100_000
+VERSIONS_BEFORE_COMPACTION = 20
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _new_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The names of files that the ledger does not hold, fixed for this run."""
+    work_dir(lines.sparkSession)
+    names = lines.select("file_name").distinct()
+    return names.join(ledger.select("file_name").distinct(), "file_name", "left_anti").checkpoint()
+
+
+def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of the named files. Up to ``BROADCAST_FILES`` names go to the lines;
+    with more, both are shuffled by name."""
+    few = files.count() <= BROADCAST_FILES
+    return lines.join(F.broadcast(files) if few else files, "file_name", "left_semi").select(*lines.columns)
+
+
 @dataclass
 class IngestResult:
     """The typed table, the quarantine and this run's line counts by status."""
@@ -90,26 +110,22 @@ def access_log_ingest(
     skipped, so rerunning over the same files adds nothing.
     """
     ledger_path = f"{table_path.rstrip('/')}/_ledger"
-    lines = read_lines(spark, input_path, input_format)
-    loaded = _read_or_empty(spark, ledger_path, INGEST_LEDGER_SCHEMA).select("file_name").distinct()
-    fresh = lines.join(loaded, "file_name", "left_anti")
-    # The run's file list is its commit record (a listing, like Spark's own).
-    files = [r["file_name"] for r in fresh.select("file_name").distinct().collect()]
+    landed = read_lines(spark, input_path, input_format, with_offsets=False)
+    files = _new_files(landed, _read_or_empty(spark, ledger_path, INGEST_LEDGER_SCHEMA))
     counts = {"header": 0, "valid": 0, "malformed": 0}
-    if files:
+    if not files.isEmpty():
         run = uuid.uuid4().hex
-        judged = classify_access_lines(fresh, layout)
-        for row in judged.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect():
-            counts[row["status"]] = row["n"]
+        seen = Observation()
+        judged = classify_access_lines(_lines_of(read_lines(spark, input_path, input_format), files), layout)
         judged.filter(F.col("status") == "valid").select(*RECORD_COLUMNS).write.mode("errorifexists").parquet(
             f"{table_path.rstrip('/')}/run={run}"
         )
-        judged.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode(
+        counted = judged.observe(seen, *[F.count_if(F.col("status") == s).alias(s) for s in counts])
+        counted.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode(
             "errorifexists"
         ).parquet(f"{quarantine_path.rstrip('/')}/run={run}")
-        spark.createDataFrame([(f, run) for f in files], INGEST_LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(ledger_path)
+        counts = {s: seen.get[s] for s in counts}
+        files.withColumn("run", F.lit(run)).repartition(1).write.mode("append").parquet(ledger_path)
     table, quarantine = read_ingested(spark, table_path, quarantine_path)
     return IngestResult(table=table, quarantine=quarantine, counts=counts)
 
@@ -125,16 +141,31 @@ class SummaryTable:
     def _ledger(self) -> DataFrame:
         return _read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
-    def version(self) -> int | None:
-        """The last committed version, or None before the first batch."""
-        return self._ledger().agg(F.max("version")).first()[0]
+    def _bases(self) -> DataFrame:
+        return _read_or_empty(self.spark, f"{self.path}/_bases", "version bigint")
+
+    def versions(self) -> list[int]:
+        """The committed versions that make up the table: the last compacted one and those after it."""
+        base = self._bases().agg(F.max("version")).first()[0]
+        later = self._ledger().filter(F.col("version") > (-1 if base is None else base)).select("version").distinct()
+        return ([] if base is None else [base]) + sorted(r["version"] for r in later.collect())
 
     def read(self) -> DataFrame:
-        """The current summary."""
-        v = self.version()
-        if v is None:
+        """The current summary: one row per user and provider."""
+        versions = self.versions()
+        if not versions:
             return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{self.path}/v={v}")
+        parts = self.spark.read.schema(SUMMARY_SCHEMA).parquet(*[f"{self.path}/v={v}" for v in versions])
+        totals = [F.sum(c).cast("bigint").alias(c) for c in ("access_count", "upload", "download")]
+        return parts.groupBy("user_id", "sp_name").agg(*totals)
+
+    def compact(self) -> None:
+        """Fold all versions into one, which later reads start from."""
+        versions = self.versions()
+        if len(versions) > 1:
+            target = versions[-1] + 1
+            self.read().write.mode("overwrite").parquet(f"{self.path}/v={target}")
+            self.spark.range(target, target + 1).toDF("version").coalesce(1).write.mode("append").parquet(f"{self.path}/_bases")
 
     def merge(self, lines: DataFrame, layout: str = "tab") -> dict[str, int]:
         """Merge a batch of raw lines (file_name, byte_offset, line).
@@ -142,31 +173,23 @@ class SummaryTable:
         Files already in the ledger are skipped; malformed lines are set
         aside under ``_malformed``. Returns counts of applied files and lines.
         """
-        fresh = lines.join(self._ledger().select("file_name").distinct(), "file_name", "left_anti")
-        # The batch's file names (its listing) are the ledger entries to commit.
-        files = [r["file_name"] for r in fresh.select("file_name").distinct().collect()]
-        if not files:
+        files = _new_files(lines, self._ledger())
+        applied = files.count()
+        if not applied:
             return {"files": 0, "records": 0}
-        current = self.version()
-        target = 0 if current is None else current + 1
-        judged = classify_access_lines(fresh, layout, statuses=["valid", "malformed"])
-        log = judged.filter(F.col("status") == "valid")
+        versions = self.versions()
+        target = versions[-1] + 1 if versions else 0
+        judged = classify_access_lines(_lines_of(lines, files), layout, statuses=["valid", "malformed"])
         judged.filter(F.col("status") == "malformed").select(*QUARANTINE_COLUMNS).write.mode(
             "overwrite"
         ).parquet(f"{self.path}/_malformed/v={target}")
-        batch = access_summary(log).select(
-            "user_id", "sp_name",
-            F.col("access_count").alias("b_count"), F.col("upload").alias("b_up"), F.col("download").alias("b_down"),
-        )
-        merged = self.read().join(batch, ["user_id", "sp_name"], "full_outer").select(
-            "user_id",
-            "sp_name",
-            (F.coalesce("access_count", F.lit(0)) + F.coalesce("b_count", F.lit(0))).cast("bigint").alias("access_count"),
-            (F.coalesce("upload", F.lit(0)) + F.coalesce("b_up", F.lit(0))).cast("bigint").alias("upload"),
-            (F.coalesce("download", F.lit(0)) + F.coalesce("b_down", F.lit(0))).cast("bigint").alias("download"),
-        )
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={target}")
+        seen = Observation()
+        log = judged.filter(F.col("status") == "valid").observe(seen, F.count(F.lit(1)).alias("records"))
+        access_summary(log).select("user_id", "sp_name", "access_count", "upload", "download").write.mode(
+            "overwrite"
+        ).parquet(f"{self.path}/v={target}")
         # The commit: record the applied files with the new version.
-        ledger_rows = self.spark.createDataFrame([(f, target) for f in files], LEDGER_SCHEMA)
-        ledger_rows.coalesce(1).write.mode("append").parquet(self.ledger_path)
-        return {"files": len(files), "records": log.count()}
+        files.withColumn("version", F.lit(target).cast("bigint")).repartition(1).write.mode("append").parquet(self.ledger_path)
+        if len(versions) >= VERSIONS_BEFORE_COMPACTION:
+            self.compact()
+        return {"files": applied, "records": seen.get["records"]}

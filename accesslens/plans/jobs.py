@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import whitespace_tokens
+from accesslens.functions.values import parse_event_time
 from accesslens.operators.ranking import sort_by_user_traffic
+from accesslens.operators.timeline import provider_bill, with_event_time
 from accesslens.operators.traffic import (
     access_summary,
     count_by_provider,
@@ -23,9 +25,10 @@ from accesslens.operators.traffic import (
     with_provider_bucket,
 )
 from accesslens.operators.words import word_count
+from accesslens.session import work_dir
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, classify_access_lines, parse_access_lines
 from accesslens.sources.lines import read_lines
-from accesslens.sources.pairs import parse_pair_lines
+from accesslens.sources.pairs import parse_pair_lines, with_tag_at_time
 from accesslens.sources.writers import (
     guard_output,
     read_by_provider,
@@ -36,6 +39,7 @@ from accesslens.sources.writers import (
 
 REJECTS = "_malformed"
 PROFILE_COLUMNS = ["access_count", "user_id", "server_ip", "host_name", "sp_name", "upload", "download"]
+TAGGED_COLUMNS = ["file_name", "byte_offset", "day", "time", "user_id", "sp_name", "upload", "download", "tag"]
 
 
 def _read_log(
@@ -169,6 +173,13 @@ def distinct_counting_job(
     return back.select(F.get("_f", 0).alias("sp_name"), F.get("_f", 1).cast("bigint").alias("user_count"))
 
 
+def _short_pair_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+    short = read_lines(
+        spark, path, input_format, keep=lambda lines: lines.filter(F.size(whitespace_tokens(F.col("line"))) < 2)
+    )
+    return short.select("file_name", "byte_offset", "line", F.lit("too_few_tokens").alias("reason"))
+
+
 def pair_file_count_job(
     spark: SparkSession, input_path: str, output_path: str, mode: str = "errorifexists", input_format: str = "text"
 ) -> DataFrame:
@@ -177,10 +188,7 @@ def pair_file_count_job(
     ``<output>/_malformed``."""
     counts = count_by_provider(parse_pair_lines(read_lines(spark, input_path, input_format, with_offsets=False)))
     write_key_value(counts, output_path, ["sp_name"], ["row_count"], mode)
-    short = read_lines(
-        spark, input_path, input_format, keep=lambda lines: lines.filter(F.size(whitespace_tokens(F.col("line"))) < 2)
-    ).select("file_name", "byte_offset", "line", F.lit("too_few_tokens").alias("reason"))
-    _set_aside(short, output_path)
+    _set_aside(_short_pair_lines(spark, input_path, input_format), output_path)
     back = _split_tab(_read_text(spark, output_path))
     return back.select(F.get("_f", 0).alias("sp_name"), F.get("_f", 1).cast("bigint").alias("row_count"))
 
@@ -223,6 +231,90 @@ def provider_binning_job(
     return with_provider_bucket(log).select("bucket", "line", "file_name", "byte_offset")
 
 
+def _untimed(lines: DataFrame) -> DataFrame:
+    """Malformed lines, and records whose time is not one."""
+    judged = classify_access_lines(lines, "tab", statuses=["valid", "malformed"])
+    bad = judged.filter((F.col("status") == "malformed") | parse_event_time(F.col("time")).isNull())
+    return bad.withColumn("reason", F.coalesce("reason", F.lit("bad_time")))
+
+
+def _set_untimed_aside(spark: SparkSession, input_path: str, output_path: str, input_format: str) -> None:
+    _set_aside(read_lines(spark, input_path, input_format, keep=_untimed).select(*QUARANTINE_COLUMNS), output_path)
+
+
+def provider_billing_job(
+    spark: SparkSession, input_path: str, output_path: str, mode: str = "overwrite", input_format: str = "text"
+) -> DataFrame:
+    """Each provider's billable traffic per day as a Parquet table.
+
+    Identical lines are resends and count once, so only distinct lines are parsed.
+    """
+    lines = read_lines(spark, input_path, input_format, with_offsets=False)
+    nowhere = [F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("byte_offset")]
+    log = parse_access_lines(lines.select("line").distinct().select(*nowhere, "line"), "tab")
+    guard_output(lines, output_path, mode)
+    provider_bill(log).write.mode(mode).parquet(output_path)
+    _set_untimed_aside(spark, input_path, output_path, input_format)
+    return spark.read.parquet(output_path)
+
+
+def log_tag_enrichment_job(
+    spark: SparkSession,
+    input_path: str,
+    tags: DataFrame,
+    output_path: str,
+    mode: str = "overwrite",
+    input_format: str = "text",
+) -> DataFrame:
+    """Every record with the tag its user had at that moment, stored by day."""
+    log = parse_access_lines(read_lines(spark, input_path, input_format), "tab")
+    guard_output(log, output_path, mode)
+    guard_output(tags, output_path, mode)
+    timed = with_event_time(log.drop("line")).withColumn("time", F.col("event_time"))
+    tagged = with_tag_at_time(timed.withColumn("day", F.to_date("time")), tags, "time").select(*TAGGED_COLUMNS)
+    # A day with much traffic is split over several writers.
+    tagged.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(output_path)
+    _set_untimed_aside(spark, input_path, output_path, input_format)
+    return spark.read.schema(tagged.schema).parquet(output_path).select(*TAGGED_COLUMNS)
+
+
+def pair_store_repair_job(
+    spark: SparkSession,
+    pairs_path: str,
+    log_path: str,
+    output_path: str,
+    mode: str = "errorifexists",
+    input_format: str = "text",
+) -> DataFrame:
+    """Pairs that the stored pair files lack or should not hold, going by the log.
+
+    They are written as ``user provider`` lines to ``<output>/missing`` and
+    ``<output>/stale``; the stored files stay as they are. Pairs with an empty
+    provider are left out, since they cannot be read back as pairs.
+    """
+    log, malformed = _read_log(spark, log_path, "whitespace", input_format)
+    stored = parse_pair_lines(read_lines(spark, pairs_path, input_format, with_offsets=False))
+    guard_output(log, output_path, mode)
+    guard_output(stored, output_path, mode)
+    sides = log.select("user_id", "sp_name", F.lit(True).alias("logged")).unionByName(
+        stored.select("user_id", "sp_name", F.lit(False).alias("logged"))
+    )
+    either = sides.filter("sp_name <> ''").groupBy("user_id", "sp_name").agg(
+        F.max("logged").alias("logged"), F.min("logged").alias("only_logged")
+    )
+    one_sided = either.filter(F.col("logged") == F.col("only_logged")).select(
+        "user_id", "sp_name", F.when(F.col("logged"), "missing").otherwise("stale").alias("status")
+    )
+    work_dir(spark)
+    changes = one_sided.checkpoint()
+    root = output_path.rstrip("/")
+    for status in ("missing", "stale"):
+        write_records(changes.filter(F.col("status") == status), f"{root}/{status}", ["user_id", "sp_name"], " ", mode)
+    _set_aside(malformed, f"{root}/missing")
+    _set_aside(_short_pair_lines(spark, pairs_path, input_format), f"{root}/stale")
+    return changes
+
+
 __all__ = [
     "word_count_job",
     "pair_count_job",
@@ -232,5 +324,8 @@ __all__ = [
     "pair_file_count_job",
     "user_traffic_sort_job",
     "provider_binning_job",
+    "provider_billing_job",
+    "log_tag_enrichment_job",
+    "pair_store_repair_job",
     "read_by_provider",
 ]

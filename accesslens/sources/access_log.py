@@ -201,6 +201,13 @@ tab_log AS (
   FROM tab_judged WHERE status = 'valid'
 )"""
 
+# Records whose time parses, with it as ``ts``.
+TIMED_CTE = f"""WITH {TAB_JUDGED_CTE}, timed AS (
+  SELECT *, TRY_CAST(time AS TIMESTAMP) AS ts FROM tab_log
+  WHERE regexp_full_match(time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND TRY_CAST(time AS TIMESTAMP) IS NOT NULL
+)"""
+
 WS_JUDGED_CTE = r"""
 ws_pieces AS (
   SELECT file_name, byte_offset, line,

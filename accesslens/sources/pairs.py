@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.text import whitespace_tokens
 from accesslens.functions.values import piece, wall_clock_micros
+from accesslens.sources.access_log import TIMED_CTE, WS_JUDGED_CTE
 
 PAIR_COLUMNS = ["file_name", "byte_offset", "user_id", "sp_name"]
 
@@ -44,6 +45,23 @@ def current_user_tags(tags: DataFrame) -> DataFrame:
     )
 
 
+def with_tag_at_time(records: DataFrame, tags: DataFrame, time: str) -> DataFrame:
+    """``records`` with ``tag``: the one their user had at ``time``, or null.
+
+    Rows sharing a ``tagged_at`` count as one, picked as in ``current_user_tags``.
+    Each tag then holds until the user's next one, so a record meets one at most.
+    """
+    changes = tags.filter(F.col("tagged_at").isNotNull()).groupBy("user_id", "tagged_at").agg(F.min(F.struct("tag")).alias("_t"))
+    held = changes.select(
+        F.col("user_id").alias("_user"),
+        F.col("tagged_at").alias("_from"),
+        F.lead("tagged_at").over(Window.partitionBy("user_id").orderBy("tagged_at")).alias("_until"),
+        F.col("_t.tag").alias("tag"),
+    )
+    at_time = (F.col(time) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(time) < F.col("_until")))
+    return records.join(held, (F.col("user_id") == F.col("_user")) & at_time, "left").drop("_user", "_from", "_until")
+
+
 # The same results as DuckDB SQL over the raw tables (views of the same names), for the tests.
 PAIR_PIECES_CTE = r"""
 pair_pieces AS (
@@ -67,3 +85,16 @@ WITH ranked AS (
   FROM ranked
 )
 SELECT user_id, tag, tagged_at FROM pick WHERE r = 1 AND tag IS NOT NULL"""
+
+LOG_WITH_TAGS_SQL = f"""{TIMED_CTE}, records AS (
+  SELECT *, row_number() OVER () AS id FROM timed
+), picked AS (
+  SELECT t.*, g.tag, row_number() OVER (PARTITION BY id ORDER BY g.tagged_at DESC NULLS LAST, g.tag ASC NULLS FIRST) AS i
+  FROM records t LEFT JOIN user_tags g ON g.user_id = t.user_id AND g.tagged_at <= t.ts
+)
+SELECT file_name, byte_offset, CAST(ts AS DATE) AS day, ts AS time, user_id, sp_name, upload, download, tag
+FROM picked WHERE i = 1"""
+PAIR_STORE_REPAIR_SQL = f"""WITH {WS_JUDGED_CTE}, {PAIR_PIECES_CTE},
+l AS (SELECT DISTINCT user_id, sp_name FROM ws_log WHERE sp_name <> ''),
+s AS (SELECT DISTINCT user_id, sp_name FROM pairs WHERE sp_name <> '')
+SELECT *, 'missing' AS status FROM (FROM l EXCEPT FROM s) UNION ALL SELECT *, 'stale' FROM (FROM s EXCEPT FROM l)"""

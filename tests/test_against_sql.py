@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from accesslens import catalog
-from accesslens.operators import quality, ranking, similarity, timeline, traffic, words
+from accesslens.operators import quality, ranking, sessions, similarity, timeline, traffic, words
 from accesslens.sources import access_log, pairs
 from conftest import duck, rows_of, sort_rows, tables
 
@@ -43,7 +43,12 @@ CASES = {
         timeline.USER_PROVIDER_FIRST_LAST_SEEN_SQL,
     ),
     "user_daily_traffic": (catalog.user_daily_traffic, timeline.USER_DAILY_TRAFFIC_SQL),
-    "user_sessions": (catalog.user_sessions, timeline.USER_SESSIONS_SQL),
+    "user_sessions": (catalog.user_sessions, sessions.USER_SESSIONS_SQL),
+    "peak_concurrent_sessions": (catalog.peak_concurrent_sessions, sessions.PEAK_CONCURRENT_SESSIONS_SQL),
+    "provider_transitions": (catalog.provider_transitions, sessions.PROVIDER_TRANSITIONS_SQL),
+    "provider_billing_job": (catalog.provider_billing_job, timeline.PROVIDER_BILL_SQL),
+    "log_tag_enrichment_job": (catalog.log_tag_enrichment_job, pairs.LOG_WITH_TAGS_SQL),
+    "pair_store_repair_job": (catalog.pair_store_repair_job, pairs.PAIR_STORE_REPAIR_SQL),
     "user_traffic_anomalies": (catalog.user_traffic_anomalies, timeline.USER_TRAFFIC_ANOMALIES_SQL),
     "late_lines_report": (catalog.late_lines_report, timeline.LATE_LINES_REPORT_SQL),
     "duplicate_lines_report": (catalog.duplicate_lines_report, quality.DUPLICATE_LINES_REPORT_SQL),

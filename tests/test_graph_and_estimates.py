@@ -138,18 +138,18 @@ def test_approx_similarity_bounds(spark, medium):
     assert all(exact.get(k, 0) >= 0.3 and abs(v - exact[k]) <= 0.2 * exact[k] for k, v in got.items())
 
 
-def test_lossy_counts_bound(spark):
-    from accesslens.operators.approx import lossy_counts
+def test_frequent_items_bound(spark):
+    from accesslens.operators.approx import frequent_items
 
     # A skewed key column over many partitions: one key holds a third.
     rows = [("hot",)] * 3000 + [(f"k{i % 700}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "k string").repartition(12)
-    got = {r.k: r.approx_count for r in lossy_counts(df, "k", 0.01).collect()}
-    truth = {"hot": 3000, **{f"k{i}": 0 for i in range(700)}}
-    for i in range(6000):
-        truth[f"k{i % 700}"] += 1
-    n = len(rows)
-    assert all(0 <= truth[k] - got.get(k, 0) <= 0.01 * n for k in truth)
+    truth = {r.k: r["count"] for r in df.groupBy("k").count().collect()}
+    got = {r.k: r.approx_count for r in frequent_items(df, "k", 0.0008, 0.0004).collect()}
+    assert set(got) == set(truth)
+    assert all(0 <= got[k] - truth[k] <= 0.0004 * len(rows) for k in truth)
+    assert [r.k for r in frequent_items(df, "k", 0.05, 0.02).collect()] == ["hot"]
+    assert frequent_items(df.limit(0), "k", 0.05, 0.02).count() == 0
 
 
 def test_daily_sketches_merge_to_distinct_users(spark, medium):

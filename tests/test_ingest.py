@@ -37,3 +37,10 @@ def test_summary_merges_equal_one_pass(spark, tmp_path):
     both = a.unionByName(b)
     assert rows_of(table.read()) == rows_of(access_summary(parse_access_lines(both, "tab")))
     assert table.read().agg(F.sum("access_count")).first()[0] == 6
+    table.compact()
+    assert len(table.versions()) == 1
+    assert table.merge(b)["files"] == 0
+    assert rows_of(table.read()) == rows_of(access_summary(parse_access_lines(both, "tab")))
+    assert table.merge(lines_df(spark, LOG[:4], "c.log"))["records"] == parse_access_lines(a, "tab").count()
+    again = both.unionByName(lines_df(spark, LOG[:4], "c.log"))
+    assert rows_of(table.read()) == rows_of(access_summary(parse_access_lines(again, "tab")))

@@ -77,7 +77,8 @@ def test_streams_survive_restarts_without_double_counting(spark, tmp_path):
 
 
 def test_watermarked_streams_match_batch_once_closed(spark, tmp_path):
-    from accesslens.operators.timeline import hourly_provider_traffic, user_sessions
+    from accesslens.operators.sessions import user_sessions
+    from accesslens.operators.timeline import hourly_provider_traffic
     from test_parsing import LOG
 
     more = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections import Counter
 
@@ -42,3 +43,18 @@ def test_normalization_laws(spark):
     df = spark.createDataFrame([(t,) for t in texts], "line string")
     got = {r.word: r.word_count for r in word_count_normalized(df).collect()}
     assert got == {"café": 3, "time": 2, "don't": 1, "stop": 1}
+
+
+def test_keywords_match_python(spark, data_root):
+    tables_dir = tables(data_root, "sf0.001")
+    files = {}
+    for name, line in duckdb.sql(f"SELECT file_name, line FROM '{tables_dir}/text_lines.parquet'").fetchall():
+        files.setdefault(name, []).append(line)
+    counts = {name: _python_counts(lines) for name, lines in files.items()}
+    spread = Counter(word for words in counts.values() for word in words)
+    expected = set()
+    for name, words in counts.items():
+        weights = [(-round(n * math.log(len(files) / spread[w]), 6), w.encode(), w, n) for w, n in words.items()]
+        for rank, (weight, _, w, n) in enumerate(sorted(x for x in weights if x[0] < 0)[:10], 1):
+            expected.add((name, rank, w, n, spread[w], -weight))
+    assert {tuple(r) for r in catalog.text_file_keywords(spark, tables_dir).collect()} == expected

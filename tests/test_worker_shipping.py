@@ -21,8 +21,7 @@ SCRIPT = textwrap.dedent(
     spark.sparkContext.setCheckpointDir({ck!r})
     from accesslens.sources.lines import read_text_lines
     from accesslens.operators.ordering import ordered_positions
-    from accesslens.operators.approx import lossy_counts
-    from accesslens.operators.words import normalized_words
+    from accesslens.operators.words import word_count_normalized
     import os
     os.makedirs({txt!r}, exist_ok=True)
     with open(os.path.join({txt!r}, "a.txt"), "w") as f:
@@ -31,8 +30,7 @@ SCRIPT = textwrap.dedent(
     assert sorted(r.byte_offset for r in lines.collect()) == [0, 4]
     df = spark.createDataFrame([("u", i) for i in range(5)], "g string, v long")
     assert sorted(r.pos for r in ordered_positions(df, ["v"], ["g"]).collect()) == [1, 2, 3, 4, 5]
-    assert lossy_counts(df, "g", 0.1).first().approx_count == 5
-    assert normalized_words(lines).count() == 4
+    assert word_count_normalized(lines).count() == 4
     print("ok")
     """
 )
