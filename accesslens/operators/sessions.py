@@ -7,7 +7,7 @@ day of a user at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.functions.values import instant_wall_clock, wall_clock_seconds
@@ -19,15 +19,56 @@ DAY_SECONDS = 86400
 HOUR_SECONDS = 3600
 
 
-def _starts(window, start: str, end: str, gap_seconds: int) -> Column:
-    """1 where ``start`` lies more than the gap after the ``end`` of the row before, or is the first."""
-    gap = wall_clock_seconds(F.col(start)) - wall_clock_seconds(F.lag(end).over(window))
-    return F.when(gap <= gap_seconds, 0).otherwise(1)
+def _numbered(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
+    """``_run`` counts the rows so far that start over a gap after everything before them."""
+    order = Window.partitionBy(*keys).orderBy(start)
+    reached = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = wall_clock_seconds(F.col(start)) - wall_clock_seconds(reached)
+    flagged = df.withColumn("_new", F.when(gap <= gap_seconds, 0).otherwise(1))
+    return flagged.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
-def _numbered(df: DataFrame, window, start: str, end: str, gap_seconds: int) -> DataFrame:
-    flagged = df.withColumn("_new", _starts(window, start, end, gap_seconds))
-    return flagged.withColumn("_run", F.sum("_new").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+def session_runs(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits with an ``event_time``, cut into runs without a gap within each user and day."""
+    visits = timed.groupBy("user_id", "event_time", "sp_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("upload").alias("up"), F.sum("download").alias("down")
+    )
+    days = visits.withColumn("day", F.to_date("event_time"))
+    runs = _numbered(days, ["user_id", "day"], "event_time", "event_time", gap_seconds).groupBy("user_id", "day", "_run")
+    return runs.agg(
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.sum("n").alias("n"),
+        F.sum("up").alias("up"),
+        F.sum("down").alias("down"),
+        F.collect_set("sp_name").alias("providers"),
+    ).drop("day", "_run")
+
+
+def merge_runs(runs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Runs of a user joined where no gap lies between them."""
+    merged = _numbered(runs, ["user_id"], "first", "last", gap_seconds).groupBy("user_id", "_run").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("n").alias("n"),
+        F.sum("up").alias("up"),
+        F.sum("down").alias("down"),
+        F.array_distinct(F.flatten(F.collect_list("providers"))).alias("providers"),
+    )
+    return merged.drop("_run")
+
+
+def summarised(runs: DataFrame) -> DataFrame:
+    """One row per session from its run."""
+    return runs.select(
+        "user_id",
+        F.col("first").alias("session_start"),
+        F.col("last").alias("session_end"),
+        F.col("n").alias("access_count"),
+        F.size("providers").cast("bigint").alias("provider_count"),
+        F.col("up").cast("bigint").alias("upload"),
+        F.col("down").cast("bigint").alias("download"),
+    )
 
 
 def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -36,33 +77,7 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     Days are cut into runs first. Runs that touch across midnight are then
     merged from their first and last times, over one row per run.
     """
-    visits = with_event_time(log).groupBy("user_id", "event_time", "sp_name").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("upload").alias("up"), F.sum("download").alias("down")
-    )
-    in_day = Window.partitionBy("user_id", "day").orderBy("event_time")
-    runs = (
-        _numbered(visits.withColumn("day", F.to_date("event_time")), in_day, "event_time", "event_time", gap_seconds)
-        .groupBy("user_id", "day", "_run")
-        .agg(
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.sum("n").alias("n"),
-            F.sum("up").alias("up"),
-            F.sum("down").alias("down"),
-            F.collect_set("sp_name").alias("providers"),
-        )
-        .drop("_run")
-    )
-    by_user = Window.partitionBy("user_id").orderBy("first")
-    merged = _numbered(runs, by_user, "first", "last", gap_seconds).groupBy("user_id", "_run").agg(
-        F.min("first").alias("session_start"),
-        F.max("last").alias("session_end"),
-        F.sum("n").cast("bigint").alias("access_count"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("providers")))).cast("bigint").alias("provider_count"),
-        F.sum("up").cast("bigint").alias("upload"),
-        F.sum("down").cast("bigint").alias("download"),
-    )
-    return merged.drop("_run")
+    return summarised(merge_runs(session_runs(with_event_time(log), gap_seconds), gap_seconds))
 
 
 def provider_transitions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -131,10 +146,12 @@ def peak_concurrent_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECO
 
 
 # The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
-_SESSIONS = f"""{TIMED_CTE}, ordered AS (
+def sessions_cte(records: str) -> str:
+    """The CTEs ``numbered`` (records with their session) and ``sessions`` over the CTE ``records``."""
+    return f"""ordered AS (
   SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR date_diff('second', lag(ts) OVER w, ts) > 1800
                  THEN 1 ELSE 0 END AS starts
-  FROM timed WINDOW w AS (PARTITION BY user_id ORDER BY ts)
+  FROM {records} WINDOW w AS (PARTITION BY user_id ORDER BY ts)
 ), numbered AS (
   SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts, starts DESC
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
@@ -146,6 +163,9 @@ _SESSIONS = f"""{TIMED_CTE}, ordered AS (
   FROM numbered GROUP BY user_id, sid
 )"""
 
+
+_SESSIONS = f"{TIMED_CTE}, {sessions_cte('timed')}"
+
 USER_SESSIONS_SQL = f"{_SESSIONS}\nSELECT * FROM sessions"
 
 PROVIDER_TRANSITIONS_SQL = f"""{_SESSIONS}, steps AS (

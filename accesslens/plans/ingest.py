@@ -21,12 +21,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from accesslens.operators.traffic import access_summary
 from accesslens.session import work_dir
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_access_lines
-from accesslens.sources.lines import read_lines
+from accesslens.sources.lines import read_lines, read_or_empty
 
 TYPED_SCHEMA = (
     "file_name string, byte_offset bigint, time string, user_id string, server_ip string, "
@@ -40,15 +39,6 @@ BROADCAST_FILES = 100_000
 VERSIONS_BEFORE_COMPACTION = 20
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _new_files(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """The names of files that the ledger does not hold, fixed for this run."""
     work_dir(lines.sparkSession)
@@ -78,13 +68,13 @@ INGEST_LEDGER_SCHEMA = "file_name string, run string"
 def _committed(spark: SparkSession, path: str, schema: str, ledger: DataFrame) -> DataFrame:
     """Rows of a run-partitioned table whose run is in the ledger."""
     runs = ledger.select("run").distinct()
-    rows = _read_or_empty(spark, path, f"{schema}, run string")
+    rows = read_or_empty(spark, path, f"{schema}, run string")
     return rows.join(runs, "run", "left_semi").drop("run")
 
 
 def read_ingested(spark: SparkSession, table_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """The committed typed rows and quarantined lines of ``access_log_ingest``."""
-    ledger = _read_or_empty(spark, f"{table_path.rstrip('/')}/_ledger", INGEST_LEDGER_SCHEMA)
+    ledger = read_or_empty(spark, f"{table_path.rstrip('/')}/_ledger", INGEST_LEDGER_SCHEMA)
     return (
         _committed(spark, table_path, TYPED_SCHEMA, ledger),
         _committed(spark, quarantine_path, QUARANTINE_SCHEMA, ledger),
@@ -111,7 +101,7 @@ def access_log_ingest(
     """
     ledger_path = f"{table_path.rstrip('/')}/_ledger"
     landed = read_lines(spark, input_path, input_format, with_offsets=False)
-    files = _new_files(landed, _read_or_empty(spark, ledger_path, INGEST_LEDGER_SCHEMA))
+    files = _new_files(landed, read_or_empty(spark, ledger_path, INGEST_LEDGER_SCHEMA))
     counts = {"header": 0, "valid": 0, "malformed": 0}
     if not files.isEmpty():
         run = uuid.uuid4().hex
@@ -139,10 +129,10 @@ class SummaryTable:
         self.ledger_path = f"{self.path}/_ledger"
 
     def _ledger(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
+        return read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
     def _bases(self) -> DataFrame:
-        return _read_or_empty(self.spark, f"{self.path}/_bases", "version bigint")
+        return read_or_empty(self.spark, f"{self.path}/_bases", "version bigint")
 
     def versions(self) -> list[int]:
         """The committed versions that make up the table: the last compacted one and those after it."""

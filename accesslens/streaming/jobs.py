@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving log and text files.
 
 Sources are folders where collectors land files: line tables
-(file_name, byte_offset, line) in Parquet, or raw text files for jobs that
-only need line content. Every job keeps its progress (and aggregation
+(file_name, byte_offset, line) in Parquet, or raw text files in any subfolder
+(``input_format="text"``). Every job keeps its progress (and aggregation
 state) in a checkpoint folder and can be stopped and restarted at any
 point:
 
@@ -28,7 +28,7 @@ from accesslens.functions.text import whitespace_tokens
 from accesslens.functions.values import instant_wall_clock, parse_event_time, wall_clock_instant
 from accesslens.operators.traffic import provider_bucket
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_access_lines
-from accesslens.sources.lines import LINE_SCHEMA
+from accesslens.sources.lines import LINE_SCHEMA, read_or_empty
 
 SUMMARY_KEYS = ["user_id", "sp_name"]
 
@@ -45,7 +45,7 @@ def read_line_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if input_format == "text":
-        raw = reader.option("lineSep", "\n").text(path)
+        raw = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
         return raw.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.lit(None).cast("bigint").alias("byte_offset"),
@@ -54,7 +54,8 @@ def read_line_stream(
     return reader.schema(LINE_SCHEMA).format(input_format).load(path)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream writer that keeps its progress in ``checkpoint``."""
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -68,25 +69,51 @@ def _write_changed_keys(table_path: str):
     return write
 
 
+def _current(spark: SparkSession, root: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    """Per key, the row of its greatest batch (below ``before``, if given), with that batch."""
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
+    upto = read_or_empty(spark, f"{root}/_compacted/done", "upto bigint").agg(F.max("upto")).first()[0]
+    if upto is not None:
+        stored = spark.read.schema(rows.schema).parquet(f"{root}/_compacted/upto={upto}")
+        rows = rows.filter(F.col("batch_id") > upto).unionByName(stored)
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def read_latest(spark: SparkSession, table_path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of a table kept by ``update``-mode streams: per key, the
     row written by the greatest batch."""
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_path)
-    values = [c for c in rows.columns if c not in (*keys, "batch_id")]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _current(spark, table_path.rstrip("/"), schema, keys).drop("batch_id")
+
+
+def compact_latest(spark: SparkSession, table_path: str, schema: str, keys: Sequence[str]) -> None:
+    """Store the current rows, so that ``read_latest`` only adds the batches after them.
+
+    The last batch may still be repeated and is left out. Folders of the
+    batches before it are not read again and may be removed.
+    """
+    root = table_path.rstrip("/")
+    last = spark.read.schema(f"{schema}, batch_id bigint").parquet(root).agg(F.max("batch_id")).first()[0]
+    if last:
+        _current(spark, root, schema, keys, before=last).write.mode("overwrite").parquet(f"{root}/_compacted/upto={last - 1}")
+        done = spark.range(last - 1, last).toDF("upto")
+        done.coalesce(1).write.mode("append").parquet(f"{root}/_compacted/done")
 
 
 def _updating_totals(
     totals: DataFrame, table_path: str, checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
     writer = totals.writeStream.outputMode("update").foreachBatch(_write_changed_keys(table_path))
-    return _start(writer, checkpoint, trigger)
+    return start_stream(writer, checkpoint, trigger)
 
 
-def _quarantine(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None, layout: str) -> StreamingQuery:
+def quarantine_stream(lines: DataFrame, path: str, checkpoint: str, trigger: dict | None, layout: str) -> StreamingQuery:
+    """Append malformed lines, with reasons, to ``path``."""
     bad = classify_access_lines(lines, layout, statuses=["malformed"]).select(*QUARANTINE_COLUMNS)
-    return _start(bad.writeStream.format("parquet").option("path", path), checkpoint, trigger)
+    return start_stream(bad.writeStream.format("parquet").option("path", path), checkpoint, trigger)
 
 
 def access_summary_stream(
@@ -97,10 +124,11 @@ def access_summary_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    input_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Per-(user, provider) visits and traffic, updated every micro-batch;
     malformed lines are appended to ``quarantine_path``."""
-    lines = read_line_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source, input_format, max_files_per_trigger)
     log = classify_access_lines(lines, "tab", statuses=["valid"])
     totals = log.groupBy(*SUMMARY_KEYS).agg(
         F.count(F.lit(1)).alias("access_count"),
@@ -110,7 +138,7 @@ def access_summary_stream(
     root = checkpoint.rstrip("/")
     return [
         _updating_totals(totals, table_path, f"{root}/summary", trigger),
-        _quarantine(lines, quarantine_path, f"{root}/quarantine", trigger, "tab"),
+        quarantine_stream(lines, quarantine_path, f"{root}/quarantine", trigger, "tab"),
     ]
 
 
@@ -121,10 +149,11 @@ def distinct_users_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    input_format: str = "parquet",
 ) -> StreamingQuery:
     """Exact distinct users per provider: pairs are deduplicated in the state
     store, so a user seen again never counts twice."""
-    lines = read_line_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source, input_format, max_files_per_trigger)
     log = classify_access_lines(lines, "tab", statuses=["valid"])
     counts = log.select(*SUMMARY_KEYS).dropDuplicates(SUMMARY_KEYS).groupBy("sp_name").agg(
         F.count(F.lit(1)).alias("user_count")
@@ -157,27 +186,26 @@ def provider_binning_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    input_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Route arriving valid lines (whitespace layout) into one folder per
     provider bucket, each line with its source location."""
-    lines = read_line_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source, input_format, max_files_per_trigger)
     log = classify_access_lines(lines, "whitespace", statuses=["valid"])
     routed = log.select(
         "line", "file_name", "byte_offset", provider_bucket(F.col("sp_name")).alias("bucket")
     )
     root = checkpoint.rstrip("/")
-    # One writer per bucket per micro-batch keeps the file count per batch at
-    # the number of buckets; a micro-batch is bounded by its file limit, so
-    # a hot bucket's share of one batch is bounded too.
-    sink = (
-        routed.repartition("bucket")
-        .writeStream.format("parquet")
-        .option("path", output_path)
-        .partitionBy("bucket")
-    )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Small buckets get one file each; a hot one is split over several writers.
+        batch.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{output_path.rstrip('/')}/batch_id={batch_id}"
+        )
+
+    sink = routed.writeStream.foreachBatch(write)
     return [
-        _start(sink, f"{root}/bins", trigger),
-        _quarantine(lines, quarantine_path, f"{root}/quarantine", trigger, "whitespace"),
+        start_stream(sink, f"{root}/bins", trigger),
+        quarantine_stream(lines, quarantine_path, f"{root}/quarantine", trigger, "whitespace"),
     ]
 
 
@@ -198,14 +226,15 @@ def access_ingest_stream(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    input_format: str = "parquet",
 ) -> list[StreamingQuery]:
     """Append typed records and quarantined lines as files arrive."""
-    lines = read_line_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source, input_format, max_files_per_trigger)
     typed = classify_access_lines(lines, "tab", statuses=["valid"]).select(*RECORD_COLUMNS)
     root = checkpoint.rstrip("/")
     return [
-        _start(typed.writeStream.format("parquet").option("path", table_path), f"{root}/typed", trigger),
-        _quarantine(lines, quarantine_path, f"{root}/quarantine", trigger, "tab"),
+        start_stream(typed.writeStream.format("parquet").option("path", table_path), f"{root}/typed", trigger),
+        quarantine_stream(lines, quarantine_path, f"{root}/quarantine", trigger, "tab"),
     ]
 
 
@@ -223,11 +252,12 @@ def hourly_traffic_watermarked(
     lateness: str = "2 hours",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    input_format: str = "parquet",
 ) -> StreamingQuery:
     """Each provider's hourly visits and traffic, emitted once the watermark
     (latest event time minus ``lateness``) passes the hour's end; lines
     older than the watermark are dropped."""
-    lines = read_line_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source, input_format, max_files_per_trigger)
     hourly = _timed_log(lines, lateness).groupBy(F.window("event_time", "1 hour"), "sp_name").agg(
         F.count(F.lit(1)).alias("access_count"),
         F.approx_count_distinct("user_id").alias("approx_users"),
@@ -242,7 +272,7 @@ def hourly_traffic_watermarked(
         "upload",
         "download",
     )
-    return _start(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint, trigger)
+    return start_stream(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint, trigger)
 
 
 def _session_gap(gap_seconds: int) -> Column:
@@ -260,10 +290,11 @@ def user_sessions_stream(
     lateness: str = "2 hours",
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    input_format: str = "parquet",
 ) -> StreamingQuery:
     """Finished user sessions (inactivity gap ``gap_seconds``), emitted once
     the watermark passes a session's end."""
-    lines = read_line_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
+    lines = read_line_stream(spark, source, input_format, max_files_per_trigger)
     sessions = _timed_log(lines, lateness).groupBy("user_id", _session_gap(gap_seconds)).agg(
         F.min("event_time").alias("session_start"),
         F.max("event_time").alias("session_end"),
@@ -281,4 +312,4 @@ def user_sessions_stream(
         "upload",
         "download",
     )
-    return _start(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint, trigger)
+    return start_stream(out.writeStream.outputMode("append").format("parquet").option("path", output_path), checkpoint, trigger)

@@ -70,6 +70,8 @@ def test_streams_survive_restarts_without_double_counting(spark, tmp_path):
     schema = "user_id string, sp_name string, access_count bigint, upload bigint, download bigint"
     got = jobs.read_latest(spark, f"{root}/summary", schema, ["user_id", "sp_name"])
     assert rows_of(got) == rows_of(access_summary(parse_access_lines(all_lines, "tab")))
+    jobs.compact_latest(spark, f"{root}/summary", schema, ["user_id", "sp_name"])
+    assert rows_of(jobs.read_latest(spark, f"{root}/summary", schema, ["user_id", "sp_name"])) == rows_of(got)
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
     ws = parse_access_lines(all_lines, "whitespace")
     expected = ws.select(provider_bucket(F.col("sp_name")).alias("bucket"), "line", "file_name", "byte_offset")
@@ -99,3 +101,42 @@ def test_watermarked_streams_match_batch_once_closed(spark, tmp_path):
     assert rows_of(hourly) == rows_of(expected_hourly)
     sessions = spark.read.parquet(f"{root}/sessions")
     assert rows_of(sessions) == rows_of(user_sessions(batch_log))
+
+
+def test_reports_in_time_do_not_depend_on_batches(spark, tmp_path):
+    """Raw text files in subfolders, one record too late, one just in time; all made up."""
+    from datetime import datetime
+
+    from accesslens.streaming import exact
+
+    def line(time, user, sp, day="2024-01-01"):
+        return f"{day} {time}\t{user}\t10.0.0.1\th\t{sp}\t1\t2\n"
+
+    files = {
+        "x/1.log": line("23:50:00", "w", "c", "2023-12-31") + line("00:10:00", "w", "c") + line("10:00:00", "u", "a") + line("10:50:00", "u", "a"),
+        "y/2.log": line("12:00:00", "u", "b") + line("09:50:00", "u", "a") + "broken\n",
+        "x/3.log": line("10:59:59", "v", "late") + line("11:00:00", "v", "b") + line("11:30:00", "u", "b"),
+    }
+    at = lambda h, m=0: datetime(2024, 1, 1, h, m)
+    eve = datetime(2023, 12, 31, 23)
+    hours = {("c", eve, 1, 1, 1, 2), ("c", at(0), 1, 1, 1, 2), ("a", at(9), 1, 1, 1, 2), ("a", at(10), 2, 1, 2, 4), ("b", at(11), 2, 2, 2, 4), ("b", at(12), 1, 1, 1, 2)}
+    sessions = {
+        ("w", eve.replace(minute=50), at(0, 10), 2, 1, 2, 4),
+        ("u", at(9, 50), at(10), 2, 1, 2, 4),
+        ("u", at(10, 50), at(10, 50), 1, 1, 1, 2),
+        ("u", at(11, 30), at(12), 2, 1, 2, 4),
+        ("v", at(11), at(11), 1, 1, 1, 2),
+    }
+    for report, expected in ((exact.HOURLY, hours), (exact.SESSIONS, sessions)):
+        for restarts in (True, False):
+            landing, root = tmp_path / f"in-{len(expected)}-{id(report)}-{restarts}", str(tmp_path / f"out-{id(report)}-{restarts}")
+            for name, text in files.items():
+                (landing / name).parent.mkdir(parents=True, exist_ok=True)
+                (landing / name).write_text(text)
+                if restarts or name == "x/3.log":
+                    for query in exact.start_report(spark, report, str(landing), root, trigger={"availableNow": True}):
+                        query.awaitTermination()
+            assert {tuple(r) for r in exact.read_all(spark, report, root).collect()} == expected
+            assert spark.read.parquet(f"{root}/malformed").count() == 1
+            closed = {tuple(r) for r in exact.read_closed(spark, root).collect()}
+            assert closed < expected and len(closed) > 0
