@@ -16,7 +16,6 @@ from collections.abc import Callable
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 LINE_SCHEMA = "file_name string, byte_offset bigint, line string"
 LINE_COLUMNS = ["file_name", "byte_offset", "line"]
@@ -34,12 +33,10 @@ def read_line_table(spark: SparkSession, path: str, fmt: str = "parquet", partit
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table of this job's own making, empty if it has not been written yet."""
-    try:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def read_text_lines(
