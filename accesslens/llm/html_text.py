@@ -34,7 +34,7 @@ BLOCK_TAGS = frozenset(
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
-HIDDEN_TAGS = "script|style|noscript|template|svg|textarea|title|iframe|object|canvas|math"
+HIDDEN_TAGS = "script|style|noscript|template|svg|textarea|title|iframe|object|canvas"
 #: Elements that an open element of the same group ends: a new p ends an open p.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -66,11 +66,11 @@ OTHER_TAGS = {
 }
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>|<({HIDDEN_TAGS})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
 
 
 @dataclass
@@ -126,8 +126,9 @@ def blocks(html: str) -> list[Block]:
             closed = []
             if stack and stack[-1][0] in SELF_CLOSING.get(tag, ()):
                 closed = [stack.pop()]
-            names = " ".join(a or b or c for _, a, b, c in _NAMED.findall(m[4])).lower().split() if m[4] else []
-            concealed = "hidden" if m[4] and _HIDDEN_ATTRIBUTE.search(m[4]) else ""
+            given = {name.lower(): (a or b or c).lower() for name, a, b, c in _ATTRIBUTE.findall(m[4])} if m[4] else {}
+            names = " ".join(given.get(k, "") for k in ("class", "id", "role")).split() if given else []
+            concealed = "hidden" if "hidden" in given or _NOT_DISPLAYED.search(given.get("style", "")) else ""
             stack.append((tag, (tag, *names, *([concealed + "!"] if concealed else []))))
             links += tag == "a"
             hidden += bool(concealed)

@@ -107,6 +107,16 @@ def test_blocks_of_odd_markup():
     assert html_text.main_texts(None, ["<p>x"]) == [""] and html_text.train([""]) is None
 
 
+def test_only_hidden_elements_lose_their_text():
+    text = lambda html: [b.text for b in html_text.blocks(html)]
+    for shown in ('data-title="The hidden life of trees"', 'class="md:flex hidden lg:block"', 'aria-hidden="true"', "title='display: none'"):
+        assert text(f"<article {shown}><p>a</article><p>b") == ["a", "b"], shown
+    for unseen in ("hidden", 'class="x" HIDDEN=""', 'style="color: red; display: none"'):
+        assert text(f"<article {unseen}><p>a</article><p>b") == ["b"], unseen
+    assert text("<p>if <math><mi>x</mi></math> is <math/> one") == ["if x is one"]
+    assert text("<p>a<svg class='i' viewBox=\"0 0 1 1\"/>b<p>c<svg><text>d</text></svg>e<title-card>f</title-card>") == ["ab", "cef"]
+
+
 def test_mixing_reaches_its_targets(spark):
     """Two kinds of text with words of their own, and a third that gets no weight."""
     kinds = {"news": "report minister said", "talk": "hello lol okay", "bad": "awful rotten nasty"}
