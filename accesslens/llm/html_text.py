@@ -75,17 +75,36 @@ _NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none\b")
 
 @dataclass
 class Block:
-    """A run of text, the words of its tag path, and the share of it inside links."""
+    """A run of text, the hash buckets of the words of its whole tag path, and the share of it inside links."""
 
     text: str
-    path: tuple[str, ...]
+    path: frozenset[int]
     linked: float
 
 
+def _bucket(word: str, buckets: int) -> int:
+    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % buckets
+
+
+@lru_cache(1 << 14)
+def _path_buckets(words: tuple[str, ...]) -> frozenset[int]:
+    """The buckets of path words and of their parts."""
+    return frozenset(_bucket(part, PATH_BUCKETS) for w in words for part in {w, *re.split(r"[-_\d]+", w)} - {""})
+
+
+@lru_cache(1 << 12)
+def _path_vector(path: frozenset[int]) -> np.ndarray:
+    out = np.zeros(PATH_BUCKETS, np.float32)
+    out[list(path)] = 1
+    return out
+
+
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in order, character references decoded and white space collapsed."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []  # (tag, its path words)
+    stack: list[tuple[str, frozenset[int], bool]] = []  # (tag, buckets of its path words, whether it is hidden)
+    places: dict[str, list[int]] = {}  # where the open elements of each name are in the stack
+    around: dict[int, int] = {}  # how many open elements have each bucket
     parts: list[str] = []
     links = linked = hidden = at = 0
 
@@ -94,8 +113,7 @@ def blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                path = tuple(w for _, words in stack[-24:] for w in words)
-                found.append(Block(text, path, min(1.0, linked / len(text))))
+                found.append(Block(text, frozenset(around), min(1.0, linked / len(text))))
             parts.clear()
         linked = 0
 
@@ -119,40 +137,34 @@ def blocks(html: str) -> list[Block]:
             continue
         if m[2]:
             # An end tag ends the nearest open element of that name, and what is open inside it.
-            k = next((i for i in range(len(stack) - 1, max(-1, len(stack) - 64), -1) if stack[i][0] == tag), None)
-            closed = stack[k:] if k is not None else []
-            del stack[len(stack) - len(closed) :]
+            end = places[tag][-1] if places.get(tag) else len(stack)
         else:
-            closed = []
-            if stack and stack[-1][0] in SELF_CLOSING.get(tag, ()):
-                closed = [stack.pop()]
+            end = len(stack) - bool(stack and stack[-1][0] in SELF_CLOSING.get(tag, ()))
+        while len(stack) > end:
+            name, buckets, concealed = stack.pop()
+            places[name].pop()
+            links -= name == "a"
+            hidden -= concealed
+            for k in buckets:
+                around[k] -= 1
+                if not around[k]:
+                    del around[k]
+        if not m[2]:
             given = {name.lower(): (a or b or c).lower() for name, a, b, c in _ATTRIBUTE.findall(m[4])} if m[4] else {}
             names = " ".join(given.get(k, "") for k in ("class", "id", "role")).split() if given else []
-            concealed = "hidden" if "hidden" in given or _NOT_DISPLAYED.search(given.get("style", "")) else ""
-            stack.append((tag, (tag, *names, *([concealed + "!"] if concealed else []))))
+            concealed = "hidden" in given or bool(_NOT_DISPLAYED.search(given.get("style", "")))
+            buckets = _path_buckets((tag, *names))
+            places.setdefault(tag, []).append(len(stack))
+            stack.append((tag, buckets, concealed))
             links += tag == "a"
-            hidden += bool(concealed)
-        for name, words in closed:
-            links -= name == "a"
-            hidden -= words[-1] == "hidden!"
+            hidden += concealed
+            for k in buckets:
+                around[k] = around.get(k, 0) + 1
     take(html[at:])
     flush()
     return found
 
 
-def _bucket(word: str, buckets: int) -> int:
-    return zlib.crc32(word.encode("utf-8", "surrogatepass")) % buckets
-
-
-@lru_cache(1 << 12)
-def _path_vector(path: tuple[str, ...]) -> np.ndarray:
-    out = np.zeros(PATH_BUCKETS, np.float32)
-    for word in path:
-        for part in {word, *re.split(r"[-_\d]+", word)} - {""}:
-            out[_bucket(part, PATH_BUCKETS)] = 1
-    return out
-
-
 def _vectors(page: list[Block], known: dict[str, int]) -> np.ndarray:
     """One row per block; ``known`` remembers the buckets of words."""
     out = np.zeros((len(page), FEATURES), np.float32)
@@ -182,7 +194,7 @@ def _scores(p: recurrent.Params, x: np.ndarray, mask: np.ndarray, keep: bool = F
 
 def _compose(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], list[int]]:
     """A page of known purpose: an article between other parts, in varying markup."""
-    page: list[Block] = []
+    page: list[tuple[str, tuple[str, ...], float]] = []  # text, path words and share inside links
     labels: list[int] = []
     outer = ("html", "body", *(("div", str(rng.choice(["wrapper", "container", "page", "site"]))) if rng.random() < 0.5 else ()))
     pick = lambda options: str(options[rng.integers(len(options))])
@@ -196,7 +208,7 @@ def _compose(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], l
         for _ in range(int(rng.integers(2, 8)) if many else int(rng.integers(1, 3))):
             long = kind in ("comments", "notice", "advert") and rng.random() < 0.7
             inner = pick(["ul li a", "li a", "a"] if kind == "menu" else ["p", "div", "", "li", "h3", "label"]).split()
-            page.append(Block(words(60 if long else int(rng.integers(1, 9))), (*path, *inner), float(kind == "menu" or kind == "sidebar" and rng.random() < 0.7)))
+            page.append((words(60 if long else int(rng.integers(1, 9))), (*path, *inner), float(kind == "menu" or kind == "sidebar" and rng.random() < 0.7)))
             labels.append(0)
 
     before = [k for k in ("notice", "header", "menu", "advert", "form") if rng.random() < 0.5]
@@ -206,22 +218,23 @@ def _compose(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], l
     tag = pick(["article", "main", "div", "section", "div"])
     named = tag in ("div", "section") or rng.random() < 0.3
     inside = (*outer, *(("main",) if rng.random() < 0.3 else ()), tag, *((pick(ARTICLE_NAMES),) if named else ()))
-    page.append(Block(words(12), (*inside, *(("header",) if rng.random() < 0.15 else ()), pick(["h1", "h2"])), 0.0))
+    page.append((words(12), (*inside, *(("header",) if rng.random() < 0.15 else ()), pick(["h1", "h2"])), 0.0))
     labels.append(1)
     for _ in range(int(rng.integers(1, 14))):
         if rng.random() < 0.12:
             other(pick(["advert", "sidebar", "notice"]), inside)
         leaf = pick(["p", "p", "p", "p", "p", "h2", "h3", "li", "blockquote", "pre", "td", "div"])
-        page.append(Block(words(int(rng.integers(1, 9)) if leaf[0] == "h" or rng.random() < 0.2 else 400), (*inside, leaf), 0.0))
+        page.append((words(int(rng.integers(1, 9)) if leaf[0] == "h" or rng.random() < 0.2 else 400), (*inside, leaf), 0.0))
         labels.append(1)
     for kind in after:
         other(kind, outer)
     # Inline elements and names of no meaning occur anywhere.
-    for b in page:
+    found = []
+    for text, path, linked in page:
         if rng.random() < 0.4:
-            extra = pick(["b", "i", "span", "strong", "em", "p", "div", "font", words(1).lower()])
-            b.path = (*b.path[:-1], extra, b.path[-1]) if rng.random() < 0.5 else (*b.path, extra)
-    return page, labels
+            path = (*path, pick(["b", "i", "span", "strong", "em", "p", "div", "font", words(1).lower()]))
+        found.append(Block(text, _path_buckets(path), linked))
+    return found, labels
 
 
 def train(pages: list[str]) -> recurrent.Params | None:

@@ -117,6 +117,13 @@ def test_only_hidden_elements_lose_their_text():
     assert text("<p>a<svg class='i' viewBox=\"0 0 1 1\"/>b<p>c<svg><text>d</text></svg>e<title-card>f</title-card>") == ["ab", "cef"]
 
 
+def test_blocks_keep_all_their_ancestors():
+    text = lambda html: [b.text for b in html_text.blocks(html)]
+    assert text("<div hidden>" + "<b>" * 200 + "a</div><p>b") == ["b"]
+    shallow, deep = (html_text.blocks("<section class='comment-list'>" + "<div>" * n + "a") for n in (1, 100))
+    assert shallow == deep != html_text.blocks("<div>" * 100 + "a")
+
+
 def test_mixing_reaches_its_targets(spark):
     """Two kinds of text with words of their own, and a third that gets no weight."""
     kinds = {"news": "report minister said", "talk": "hello lol okay", "bad": "awful rotten nasty"}
