@@ -17,8 +17,11 @@ from accesslens.llm.staging import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
+    """Drop documents in which no language can be recognised; if none could be
+    learned, only null texts and those without a letter."""
     model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language.language(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 

@@ -17,3 +17,9 @@ def test_stages_keep_columns_and_pack_what_is_left(spark, data_root):
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     assert 0.5 * docs.count() < len(ids) <= docs.select("doc_id").distinct().count()
+
+
+def test_documents_without_any_language_label_stay(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, "\n\nслово", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
