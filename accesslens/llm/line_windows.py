@@ -1,6 +1,7 @@
 """Removal of passages that repeat across documents, by three-line windows.
 
-Every run of three consecutive lines is hashed. A run that occurs more than
+Every run of three consecutive lines is hashed, and a text of fewer lines as
+one run. A run that occurs more than
 once stays where it comes first, and its later occurrences are removed.
 Overlapping occurrences are merged, so a longer passage goes as a whole.
 Everything runs as DataFrame expressions.
@@ -17,17 +18,21 @@ WINDOW = 3
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """(h1, h2, at) for every run of lines; ``at`` is (doc_id, text_key, pos)."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines")).filter(
-        F.size("lines") >= WINDOW
+    """(h1, h2, at) for every run of lines; ``at`` is (doc_id, text_key, pos).
+
+    The hash includes the number of lines, so a short text equals only whole texts.
+    """
+    lines = docs.filter("text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines")
     )
+    length = F.least(F.size("lines"), F.lit(WINDOW))
     run = lambda i: [F.get("lines", i + k) for k in range(WINDOW)]
     hashed = F.transform(
-        F.sequence(F.lit(0), F.size("lines") - WINDOW),
+        F.sequence(F.lit(0), F.size("lines") - length),
         lambda i: F.struct(
             F.xxhash64(*run(i)).alias("h1"),
-            F.xxhash64(F.lit(WINDOW), *run(i)).alias("h2"),
-            (F.length(F.trim(F.concat(*run(i)))) > 0).alias("has_text"),
+            F.xxhash64(length, *run(i)).alias("h2"),
+            (F.length(F.trim(F.concat_ws("", *run(i)))) > 0).alias("has_text"),
         ),
     )
     return lines.select("doc_id", "text_key", F.posexplode(hashed).alias("pos", "run")).filter("run.has_text").select(
@@ -42,8 +47,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     The first occurrence is the one in the smallest doc_id (null first), then
     at the smallest line. An occurrence that overlaps the first one in the
     same document is part of it and stays. Runs of blank lines do not count.
-    Null texts and texts of fewer than three lines stay as they are; a text
-    of which every line repeats becomes empty. Rows equal in doc_id and text
+    A text of one or two lines is cut if an earlier text equals it. Null texts
+    stay as they are; a text of which every line repeats becomes empty. Rows equal in doc_id and text
     are the same document and get the same result. Other columns pass through.
     """
     windows = stored(_windows(docs), "line-windows")

@@ -98,7 +98,7 @@ def _cut(docs):
     runs = {}
     for i, text in order:
         lines = text.split("\n")
-        for p in range(len(lines) - 2):
+        for p in range(max(1, len(lines) - 2)):
             runs.setdefault(tuple(lines[p : p + 3]), []).append((i, p))
     gone = Counter()
     for run, at in runs.items():
@@ -119,6 +119,13 @@ def test_passages_are_cut_as_by_the_rule(spark, seed):
     assert all(r.lines_removed == before[r.doc_id].count("\n") + 1 - (len(r.text.split("\n")) if r.text or r.lines_removed == 0 else 0) for r in got if r.text)
 
 
+def test_copies_of_short_texts_are_cut(spark):
+    one, two = "a long line " * 30, "first line\nsecond line"
+    docs = [(1, one), (2, one), (3, two), (4, two), (5, f"{two}\nthird"), (6, "first line"), (7, " "), (8, " ")]
+    got = line_windows.drop_repeated_passages(spark.createDataFrame([(i, t, "x", 1) for i, t in docs], DOCS)).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {i: (t, 0) for i, t in docs} | {2: ("", 1), 4: ("", 2)}
+
+
 def test_passage_removal_of_odd_rows(spark):
     long = "\n".join(f"line {i}" for i in range(30_000))
     rows = [(1, None, "x", 1), (2, "", "x", 1), (3, long, "x", 1), (3, long, "x", 1), (4, long, "x", 1), (None, "p\nq\nr", "x", 1), (5, "p\nq\nr\ns", None, None)]
