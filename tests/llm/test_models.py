@@ -35,6 +35,15 @@ def test_language_of_odd_texts(spark):
     assert language.predict(language.train([], []), ["text"])[0] == ["und"]
 
 
+def test_languages_of_many_scripts():
+    """Made-up words of rare scripts, beside a language of more than a hundred common letters."""
+    rng = np.random.default_rng(1)
+    write = lambda first, n, words: " ".join("".join(chr(first + k) for k in rng.integers(0, n, 5)) for _ in range(words))
+    scripts = {"many": (0x4E00, 150, 400), "ka": (0x10D0, 30, 20), "hy": (0x561, 30, 20), "ff": (0x1E922, 30, 20)}
+    model = language.train([write(*s) for s in scripts.values() for _ in range(20)], [k for k in scripts for _ in range(20)])
+    assert language.predict(model, [write(*s) for s in scripts.values() for _ in range(9)])[0] == [k for k in scripts for _ in range(9)]
+
+
 def _patterns(text):
     digits = lambda m: re.sub(r"[^0-9]", "", m[0])
     found = [(*m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
