@@ -1,9 +1,9 @@
 """Mixing of documents to target weights of soft domains.
 
 A classifier trained on labelled documents gives every document a probability
-for each domain. Projected-gradient least squares then finds a non-negative
-rate per document such that the expected tokens of each domain, summed over
-all documents, match their targets.
+for each domain. Non-negative least squares then finds a rate per document
+such that the expected tokens of each domain, summed over all documents, match
+their targets. Newton steps on a matrix of domains by domains solve it.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ TEXTS_PER_DOMAIN = 1500
 KNOWN_WORDS = 3000
 TRAINING_STEPS = 300
 #: Rates are refined until no domain misses its target by more than this share of all tokens,
-#: or a step brings the targets nearer by less than this share of the remaining distance.
+#: or the gradient of the least squares problem is below this share of them.
 TOLERANCE = 1e-3
-LEAST_GAIN = 0.02
+LEAST_GRADIENT = 1e-5
+#: Weight of keeping rates near 1, against that of the targets.
+RIDGE = 1e-4
 MARKS = "|!#%&*$"
 
 
@@ -107,42 +109,58 @@ def membership(text: Column, model: DomainModel) -> Column:
     return classify(text)
 
 
-def _rate(shares: Column, steps: list[list[float]]) -> Column:
-    """The rate after the given gradient steps, from 1, never below 0."""
-    if not steps:
-        return F.lit(1.0)
-    history = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-    move = lambda s: sum((F.get(shares, F.lit(k)) * F.get(s, F.lit(k)) for k in range(len(steps[0]))), F.lit(0.0))
-    return F.aggregate(history, F.lit(1.0), lambda rate, s: F.greatest(F.lit(0.0), rate + move(s)))
+def _rate(shares: Column, slope: list[float]) -> Column:
+    """The rate of a document: 1 plus the slope along its shares, never below 0."""
+    return F.greatest(F.lit(0.0), sum((F.get(shares, F.lit(k)) * F.lit(x) for k, x in enumerate(slope)), F.lit(1.0)))
 
 
-def _totals(members: DataFrame, rate: Column, n: int) -> np.ndarray:
-    sums = [F.sum(F.col("tokens") * F.get("shares", F.lit(k)) * rate) for k in range(n)]
-    return np.array([x or 0.0 for x in members.agg(*sums).first()])
+def _sums(members: DataFrame, slope: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Domain totals at the rates of ``slope``, their derivatives by it, and half the tokens times squared rates."""
+    n = len(slope)
+    share = lambda k: F.get("shares", F.lit(k))
+    rated = members.withColumn("rate", _rate(F.col("shares"), slope.tolist()))
+    above = F.when(F.col("rate") > 0, F.col("tokens")).otherwise(0)
+    pairs = [(k, m) for k in range(n) for m in range(k + 1)]
+    sums = [F.sum(F.col("tokens") * share(k) * F.col("rate")) for k in range(n)]
+    sums += [F.sum(above * share(k) * share(m)) for k, m in pairs]
+    found = [x or 0.0 for x in rated.agg(*sums, F.sum(F.col("tokens") * F.col("rate") * F.col("rate") / 2)).first()]
+    matrix = np.zeros((n, n))
+    for (k, m), x in zip(pairs, found[n:]):
+        matrix[k, m] = matrix[m, k] = x
+    return np.array(found[:n]), matrix, found[-1]
 
 
-def fit_rates(members: DataFrame, weights: list[float]) -> list[list[float]]:
-    """Gradient steps after which expected domain totals are in proportion to ``weights``.
+def fit_rates(members: DataFrame, weights: list[float]) -> list[float]:
+    """The slope of rates at which expected domain totals are in proportion to ``weights``.
 
     The overall total is the smallest at which no domain of positive weight has to shrink.
     Targets can be out of reach, since a document that surely belongs to one domain
-    still has a little of the others; the steps then end near the least squares solution.
+    still has a little of the others; the result is then the least squares solution.
+    Of all rates that miss the targets equally, those nearest to 1 have this form.
     Each step sums the domains over all documents; only those sums reach the driver.
     """
-    have = _totals(members, F.lit(1.0), len(weights))
-    wanted = np.array(weights, float) / sum(weights)
+    slope = np.zeros(len(weights))
+    now, matrix, spent = _sums(members, slope)
+    have, wanted = now, np.array(weights, float) / (sum(weights) or 1)
     present = (have > 0) & (wanted > 0)
     if not present.any():
-        return []
-    target = wanted * (have[present] / wanted[present]).max()
-    steps: list[list[float]] = []
-    now, last = have, np.inf
-    while (missed := np.abs(now - target)[have > 0].max()) > TOLERANCE * have.sum() and missed < (1 - LEAST_GAIN) * last:
-        last = missed
-        # Scaling by the domain's size keeps a unit step stable and lets small domains move as fast.
-        steps.append([float(x) for x in np.where(have > 0, (target - now) / np.maximum(have, 1e-9), 0)])
-        now = _totals(members, _rate(F.col("shares"), steps), len(weights))
-    return steps
+        return slope.tolist()
+    target = np.where(have > 0, wanted * (have[present] / wanted[present]).max(), 0)
+    ridge = np.where(have > 0, RIDGE * have, 1)
+    # The slope minimises this convex function, whose gradient is what the targets miss.
+    cost = lambda spent, slope: spent - slope @ target + slope @ (ridge * slope) / 2
+    while np.abs(now - target).max() > TOLERANCE * have.sum():
+        gradient = now - target + ridge * slope
+        if np.abs(gradient).max() <= LEAST_GRADIENT * have.sum():
+            break
+        step, before = np.linalg.solve(matrix + np.diag(ridge), -gradient), cost(spent, slope)
+        while True:
+            now, matrix, spent = _sums(members, slope + step)
+            if cost(spent, slope + step) <= before + 1e-4 * (gradient @ step) + 1e-12 * abs(before):
+                break
+            step /= 2
+        slope = slope + step
+    return slope.tolist()
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
@@ -169,8 +187,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     model = train([t for _, t in rows], [d for d, _ in rows])
     found = membership(F.col("text"), model)
     members = stored(docs.select(found.alias("m")).select("m.*"), "domain-shares")
-    steps = fit_rates(members, [weights.get(d, 0.0) for d in model.domains])
-    rated = source.select(F.struct("*").alias("row"), found.alias("m")).withColumn("rate", _rate(F.col("m.shares"), steps))
+    slope = fit_rates(members, [weights.get(d, 0.0) for d in model.domains])
+    rated = source.select(F.struct("*").alias("row"), found.alias("m")).withColumn("rate", _rate(F.col("m.shares"), slope))
     chance = F.pmod(F.xxhash64("row.doc_id", "row.text"), F.lit(1 << 20)) / float(1 << 20)
     return rated.select(
         "row.*", "m.tokens", F.map_from_arrays(F.array(*map(F.lit, model.domains)), "m.shares").alias("shares"),

@@ -133,6 +133,14 @@ def test_blocks_keep_all_their_ancestors():
     assert shallow == deep != html_text.blocks("<div>" * 100 + "a")
 
 
+def test_mixing_of_domains_that_are_hard_to_tell_apart(spark):
+    members = spark.createDataFrame([(100, [0.55, 0.45]), (100, [0.45, 0.55])] * 20, "tokens long, shares array<double>")
+    slope = domain_mix.fit_rates(members, [0.52, 0.48])
+    rated = members.withColumn("rate", domain_mix._rate(F.col("shares"), slope)).collect()
+    totals = [sum(r.tokens * r.rate * r.shares[k] for r in rated) for k in (0, 1)]
+    assert abs(totals[0] / sum(totals) - 0.52) < 1e-3
+
+
 def test_mixing_reaches_its_targets(spark):
     """Two kinds of text with words of their own, and a third that gets no weight."""
     kinds = {"news": "report minister said", "talk": "hello lol okay", "bad": "awful rotten nasty"}
