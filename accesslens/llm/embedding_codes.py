@@ -1,9 +1,9 @@
 """Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-A rotation learned from a sample turns vectors into balanced binary codes
-whose bits differ in proportion to the angle. Codes are cut into segments;
-vectors that agree in a segment up to one bit meet there, and are compared by
-cosine on the original components.
+Rotations learned from a sample turn vectors into balanced binary codes whose
+bits differ in proportion to the angle. Codes are cut into segments; vectors
+that agree in a segment of any code up to one bit meet there, and are compared
+by cosine on the original components.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from accesslens.llm.top_scores import _matrix
 
 CODE_BITS = 64
 SEGMENTS = 4
-#: Codes further apart than this are not compared; 18 degrees flip 6 or 7 of 64 bits on average.
+#: Codes of each vector, by rotations of their own. One code misses about 6% of the pairs at 18 degrees.
+ROTATIONS = 3
+#: Codes further apart than this on average are not compared; 18 degrees flip 6 or 7 of 64 bits on average.
 MOST_BITS = 20
 FIT_VECTORS = 4000
 FIT_STEPS = 30
 
 
-def learn_rotation(sample: np.ndarray) -> np.ndarray:
+def learn_rotation(sample: np.ndarray, seed: int = 5) -> np.ndarray:
     """Directions (components x bits) whose signs are the code of a vector.
 
     Principal directions of the unit vectors are rotated so that the signs lie
@@ -37,7 +39,7 @@ def learn_rotation(sample: np.ndarray) -> np.ndarray:
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     _, _, axes = np.linalg.svd(unit, full_matrices=False)
     axes = axes[:CODE_BITS].T
-    rotation, _ = np.linalg.qr(np.random.default_rng(5).normal(size=(axes.shape[1],) * 2))
+    rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))
     projected = unit @ axes
     for _ in range(FIT_STEPS):
         u, _, v = np.linalg.svd(np.where(projected @ rotation >= 0, 1.0, -1.0).T @ projected)
@@ -66,7 +68,7 @@ def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _candidates(codes: DataFrame, bits: int) -> DataFrame:
-    """Pairs (a, b) of keys whose codes agree in some segment up to one bit.
+    """Pairs (a, b) of keys of which some code agrees in some segment up to one bit.
 
     A pair is made in the first such segment only. Of two values one bit apart
     one has an even number of ones, so only those look at their neighbours.
@@ -74,23 +76,24 @@ def _candidates(codes: DataFrame, bits: int) -> DataFrame:
     width = -(-bits // SEGMENTS)
     masks = [((1 << width) - 1) << (CODE_BITS - width * (s + 1)) if width * (s + 1) <= CODE_BITS else 0 for s in range(SEGMENTS)]
     masks = [F.lit(m - (1 << 64) if m >= 1 << 63 else m).cast("long") for m in masks]
+    places = [(r, m) for r in range(ROTATIONS) for m in masks]
     cells = codes.select(
-        "item", "code",
-        F.posexplode(F.array(*[F.col("code").bitwiseAND(m) for m in masks])).alias("segment", "value"),
+        "item", "codes",
+        F.posexplode(F.array(*[F.get("codes", F.lit(r)).bitwiseAND(m) for r, m in places])).alias("segment", "value"),
     )
     one_bit = [F.lit(b - (1 << 64) if (b := 1 << (CODE_BITS - 1 - i)) >= 1 << 63 else b).cast("long") for i in range(width * SEGMENTS)]
     none = F.array(F.lit(0).cast("long"))
     ball = F.array(*[F.array(F.lit(0).cast("long"), *one_bit[s * width : (s + 1) * width]) for s in range(SEGMENTS)])
-    flips = F.when(F.bit_count("value") % 2 == 0, F.get(ball, F.col("segment"))).otherwise(none)
+    flips = F.when(F.bit_count("value") % 2 == 0, F.get(ball, F.col("segment") % SEGMENTS)).otherwise(none)
     probes = cells.select(
-        F.col("item").alias("a"), F.col("code").alias("code_a"), "segment", "value", F.explode(flips).alias("flip")
-    ).select("a", "code_a", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), (F.col("flip") == 0).alias("same"))
-    met = probes.join(cells.select(F.col("item").alias("b"), F.col("code").alias("code_b"), "segment", "value"), ["segment", "value"])
-    apart = F.col("code_a").bitwiseXOR(F.col("code_b"))
+        F.col("item").alias("a"), F.col("codes").alias("codes_a"), "segment", "value", F.explode(flips).alias("flip")
+    ).select("a", "codes_a", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), (F.col("flip") == 0).alias("same"))
+    met = probes.join(cells.select(F.col("item").alias("b"), F.col("codes").alias("codes_b"), "segment", "value"), ["segment", "value"])
+    apart = [F.get("codes_a", F.lit(r)).bitwiseXOR(F.get("codes_b", F.lit(r))) for r in range(ROTATIONS)]
     seen = F.lit(False)
-    for s in range(SEGMENTS - 1):
-        seen = seen | ((F.col("segment") > s) & (F.bit_count(apart.bitwiseAND(masks[s])) <= 1))
-    return met.filter((F.bit_count(apart) <= MOST_BITS) & ~seen & (~F.col("same") | (F.col("a") < F.col("b")))).select("a", "b")
+    for s, (r, m) in enumerate(places[:-1]):
+        seen = seen | ((F.col("segment") > s) & (F.bit_count(apart[r].bitwiseAND(m)) <= 1))
+    return met.filter((sum(map(F.bit_count, apart), F.lit(0)) <= MOST_BITS * ROTATIONS) & ~seen & (~F.col("same") | (F.col("a") < F.col("b")))).select("a", "b")
 
 
 def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -102,8 +105,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     it. Null, empty and zero vectors, and those with a null or non-finite
     component, link with nothing. Copies of a vector are compared once and
     counted. Shorter vectors count as filled with zeros. Every link reported
-    is exact; of links near the threshold a few percent are not found, since
-    their codes may differ by two bits or more in every segment.
+    is exact; a link near the threshold is missed if its codes differ by two
+    bits or more in every segment of every rotation, by chance about one in 5,000.
 
     At most ``FIT_VECTORS`` distinct vectors are used to learn the codes.
     """
@@ -117,9 +120,9 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     if not len(sample):
         links = held.select(F.col("item").alias("a"), F.col("item").alias("b"), F.lit(0).alias("n_a"), F.lit(0).alias("n_b"))
     else:
-        directions = learn_rotation(_matrix(sample))
-        codes = held.select("item", _coder(directions)("embedding").alias("code"))
-        pairs = _candidates(stored(codes, "vector-codes"), directions.shape[1])
+        rotations = [learn_rotation(_matrix(sample), seed) for seed in range(5, 5 + ROTATIONS)]
+        codes = held.select("item", F.array(*[_coder(r)("embedding") for r in rotations]).alias("codes"))
+        pairs = _candidates(stored(codes, "vector-codes"), rotations[0].shape[1])
         for side in "ab":
             pairs = pairs.join(held.select(F.col("item").alias(side), F.col("embedding").alias(f"v_{side}"), F.col("n").alias(f"n_{side}")), side)
         links = stored(pairs.filter(cosine("v_a", "v_b") >= threshold).select("a", "b", "n_a", "n_b"), "vector-links")

@@ -86,6 +86,17 @@ def test_vector_links_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(len(vectors), len(rows)))
 
 
+def test_links_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(4)
+    a, b = rng.normal(size=(2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b *= np.sqrt(1 - 0.951**2) / np.linalg.norm(b, axis=1, keepdims=True)
+    rows = [(i, v) for i, v in enumerate(np.concatenate([a, 0.951 * a + b]).tolist())]
+    found = embedding_codes.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert found.filter("n_links = 1").count() >= 0.995 * len(rows)
+
+
 def test_vector_links_of_nothing(spark):
     schema = "vec_id long, embedding array<float>"
     assert embedding_codes.linked_vectors(spark.createDataFrame([], schema)).count() == 0
