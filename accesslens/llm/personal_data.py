@@ -26,7 +26,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-_CLUE = re.compile(r"[0-9@]")
+_CLUE = re.compile(r"[\d@]")
 
 #: Texts of the sample in which spans are labelled, and windows and steps of the training.
 SAMPLE_TEXTS = 3000
@@ -91,10 +91,10 @@ def _classes(text: str) -> np.ndarray:
 
 
 def _tiles(text: str) -> list[int]:
-    """Starts of the overlapping windows that can hold personal data.
+    """Starts of the overlapping windows whose middle holds a digit or an @.
 
-    Every kind contains a digit or an @, and a span without either is ruled
-    out, so a window without them has only one admissible labelling: none.
+    Every kind of personal data contains one of them, so each span has a part
+    in such a middle. It may go on into the windows beside it.
     """
     step, starts, at = WINDOW - 2 * CONTEXT, [], 0
     while m := _CLUE.search(text, at):
@@ -184,17 +184,33 @@ def _decode(scores: np.ndarray, links: np.ndarray) -> np.ndarray:
 
 
 def _model_spans(p: recurrent.Params, texts: list[str]) -> Iterator[list[Span]]:
-    """Spans of each text from the windows' middles, which together cover it once."""
-    tiles = [_tiles(t) for t in texts]
-    owners = [i for i, s in enumerate(tiles) for _ in s]
-    x = np.concatenate([_window_classes(_classes(t), s) for t, s in zip(texts, tiles) if s]) if owners else np.zeros((0, WINDOW), np.uint8)
-    labels = [_decode(_scores(p, x[k : k + WINDOWS_AT_ONCE])[0], p["links"]) for k in range(0, len(x), WINDOWS_AT_ONCE)]
-    labels = np.concatenate(labels) if labels else np.zeros((0, WINDOW), np.int64)
-    row = 0
-    for text, starts in zip(texts, tiles):
+    """Spans of each text from the windows' middles, which do not overlap.
+
+    While a span reaches the edge of a middle, the windows beyond it are read
+    as well, twice as many each time.
+    """
+    step, ahead = WINDOW - 2 * CONTEXT, 1
+    codes = [_classes(t) for t in texts]
+    middles: list[dict[int, np.ndarray]] = [{} for _ in texts]
+    wanted = {i: s for i, t in enumerate(texts) if (s := _tiles(t))}
+    while wanted:
+        x = np.concatenate([_window_classes(codes[i], s) for i, s in wanted.items()])
+        labels = np.concatenate([_decode(_scores(p, x[k : k + WINDOWS_AT_ONCE])[0], p["links"]) for k in range(0, len(x), WINDOWS_AT_ONCE)])
+        for (i, s), marks in zip([(i, s) for i, starts in wanted.items() for s in starts], labels):
+            middles[i][s] = marks[CONTEXT : WINDOW - CONTEXT]
+        beyond = {}
+        for i, starts in wanted.items():
+            more = set()
+            for s in starts:
+                for edge, way in ((0, -step), (-1, step)):
+                    if middles[i][s][edge] and s + way not in middles[i]:
+                        more |= {s + way * k for k in range(1, ahead + 1)}
+            if more := sorted(s for s in more - middles[i].keys() if -CONTEXT <= s < len(texts[i]) - CONTEXT):
+                beyond[i] = more
+        wanted, ahead = beyond, 2 * ahead
+    for text, found in zip(texts, middles):
         spans: list[Span] = []
-        for s, marks in zip(starts, labels[row : row + len(starts)]):
-            middle = marks[CONTEXT : WINDOW - CONTEXT]
+        for s, middle in sorted(found.items(), key=lambda x: x[0]):
             edges = np.flatnonzero(np.diff(middle, prepend=0, append=0))
             for a, b in zip(edges, edges[1:]):
                 if not middle[a]:
@@ -203,7 +219,6 @@ def _model_spans(p: recurrent.Params, texts: list[str]) -> Iterator[list[Span]]:
                 if spans and spans[-1][1] == start and spans[-1][2] == kind:
                     start = spans.pop()[0]  # continues across windows
                 spans.append((start, end, kind))
-        row += len(starts)
         yield [s for s in spans if _plausible(text, *s)]
 
 
@@ -223,13 +238,23 @@ def _plausible(text: str, start: int, end: int, kind: str) -> bool:
     return 9 <= digits <= 15
 
 
+def _adds(text: str, span: Span, base: list[Span]) -> bool:
+    """Whether a span has a letter or digit that no base span covers."""
+    at = span[0]
+    for start, end, _ in [*(b for b in base if span[0] < b[1] and b[0] < span[1]), (span[1], span[1], "")]:
+        if any(map(str.isalnum, text[at:start])):
+            return True
+        at = max(at, end)
+    return False
+
+
 def find_spans(p: recurrent.Params | None, texts: list[str]) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text the pattern spans, and those with the model's additions.
-    An addition that touches a pattern span is the same data and is left out."""
+    An addition that overlaps pattern spans stays if it has letters or digits beyond them."""
     added = _model_spans(p, texts) if p else ([] for _ in texts)
     for text, more in zip(texts, added):
         base = pattern_spans(text) if _CLUE.search(text) else []
-        new = [s for s in more if not any(s[0] < b[1] and b[0] < s[1] for b in base)]
+        new = [s for s in more if _adds(text, s, base)]
         yield base, sorted(base + new, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
