@@ -10,87 +10,19 @@ among the pieces of their length.
 from __future__ import annotations
 
 import heapq
-import json
 from collections.abc import Iterable, Iterator
 from pathlib import Path
-from string import punctuation
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from accesslens.llm.staging import stored
+from accesslens.llm.word_coder import WordCoder, binary_pieces, even_slices
 from accesslens.operators.ordering import ordered_positions
 
 SEQUENCE_TOKENS = 4096
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
-
-
-class WordCoder:
-    """Token ids of a text, word by word.
-
-    For tokenizers that never join text across white space: each distinct
-    word is then encoded once and remembered. Ids are little-endian unsigned
-    32-bit integers.
-    """
-
-    def __init__(self, tokenizer_json: str) -> None:
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
-        self.lower_case = '"Lowercase"' in str(json.loads(tokenizer_json)["normalizer"]).replace("'", '"')
-        ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
-        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends_word[ends] = True
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if w.isalpha()]
-        for k in range(0, len(plain), 1000):
-            group = plain[k : k + 1000]
-            # Together is faster than one by one; as many word ends as words show that each word has one.
-            ids = self._encode([" ".join(group)])[0]
-            ends = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
-            if len(ends) == len(group) + 1:
-                raw = ids.tobytes()
-                self.known.update(zip(group, (raw[a:b] for a, b in zip(ends, ends[1:]))))
-            else:
-                self.known.update((w, i.tobytes()) for w, i in zip(group, self._encode(group)))
-        other = [w for w in words if not w.isalpha()]
-        self.known.update((w, i.tobytes()) for w, i in zip(other, self._encode(other)))
-
-    def _words(self, text: str) -> list[str]:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-            return [text]  # str.split() also splits at these controls, which tokenizers keep
-        if self.lower_case:
-            try:
-                text.encode("latin-1")
-                text = text.lower()  # the same as the tokenizer's own lower case in this range
-            except UnicodeEncodeError:
-                pass
-        return text.split()
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = [self._words(t) for t in texts]
-        new = set().union(*split) - known.keys()
-        # Letters and the marks after them are separate tokens, so only the parts can be new.
-        marked = {}
-        for w in new:
-            if not w.isalpha() and normalize("NFC", stem := w.rstrip(punctuation)).lower().isalpha():
-                marked[w] = stem, w[len(stem) :]
-        needed = (new - marked.keys()).union(*marked.values())
-        self._learn(needed - known.keys())
-        for w, (stem, marks) in marked.items():
-            known[w] = known[stem] + known[marks]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -102,25 +34,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int
     read on the driver and sent to the tasks.
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
-    end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder(spec.value)
         for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), coder.ids([t or "" for t in part["text"].to_pylist()])):
-                    ids += end
-                    total = len(ids) // 4
-                    rows += [
-                        (doc_id, at, min(length, total - at), total, ids[4 * at : 4 * (at + length)])
-                        for at in range(0, total, length)
-                    ]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            for part in even_slices(batch):
+                ids, sizes = coder.documents(part["text"], end_id)
+                cuts = -(-sizes // length)
+                doc = np.repeat(np.arange(len(sizes)), cuts)
+                start = (np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * length
+                size = np.minimum(length, sizes[doc] - start)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(pa.array(doc)), *map(pa.array, (start, size, sizes[doc])), binary_pieces(ids, size)], names
+                )
 
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pieces, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )

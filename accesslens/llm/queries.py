@@ -17,11 +17,17 @@ from accesslens.llm import (
     personal_data,
     sharding,
     simhash,
+    token_files,
     top_scores,
 )
+from accesslens.llm.staging import stored
+from accesslens.operators.ordering import running_aggregate
+from accesslens.session import fresh_path
 
 #: In the tokenizer that the packing report uses, the id that ends a document.
 END_OF_DOCUMENT = 2
+#: The id that ends a document in token files.
+END_OF_TEXT = 1
 #: Wanted shares of tokens in the training mix; toxic text gets none.
 DOMAIN_WEIGHTS = {"good": 0.8, "plain": 0.2}
 
@@ -69,6 +75,17 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_pieces(digests)
 
 
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and ids in compressed token files, as read back from them."""
+    path = fresh_path(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), tokenizer, END_OF_TEXT, path)
+    read = token_files.read_tokens(spark, path)
+    found = stored(read.select("part", "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32")), "token-digests")
+    placed = running_aggregate(found, "n_tokens", "sum", ["doc_id"], name="start", block=F.col("part"))
+    return placed.select("doc_id", F.coalesce("start", F.lit(0)).alias("start"), "n_tokens", "ids_crc32")
+
+
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document after later copies of repeated three-line passages are cut."""
     return line_windows.drop_repeated_passages(_table(spark, tables_dir, "documents"))
