@@ -88,7 +88,7 @@ def _recounts(steps: int) -> set[int]:
 
 def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``ids`` (steps, blocks) sorted within each block, and where the run of equal ids around each begins and ends."""
-    ordered = np.sort(ids.T, axis=1)
+    ordered = np.sort(np.ascontiguousarray(ids.T), axis=1, kind="stable")
     blocks, steps = ordered.shape
     place = np.arange(steps, dtype=np.uint16)
     new = np.ones((blocks, steps), bool)
@@ -223,9 +223,13 @@ def encode_ids(ids: np.ndarray, vocabulary: int, block_ids: int = BLOCK_IDS) ->
     return [head.tobytes() + payload for head, payload in zip(heads, writer.finish())]
 
 
-@np.errstate(divide="ignore")  # only damaged blocks divide by zero, and their checksum tells
 def decode_ids(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
     """The ids of ``blocks``, one after another. Raises ValueError if a block is damaged."""
+    with np.errstate(divide="ignore"):  # only damaged blocks divide by zero, and their checksum tells
+        return _decoded(blocks, vocabulary)
+
+
+def _decoded(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
     if not blocks:
         return np.zeros(0, np.uint32)
     heads = [np.frombuffer(b[:8], "<u4") for b in blocks]

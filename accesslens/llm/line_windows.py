@@ -32,7 +32,7 @@ def _windows(docs: DataFrame) -> DataFrame:
         lambda i: F.struct(
             F.xxhash64(*run(i)).alias("h1"),
             F.xxhash64(length, *run(i)).alias("h2"),
-            (F.length(F.trim(F.concat_ws("", *run(i)))) > 0).alias("has_text"),
+            F.concat_ws("", *run(i)).rlike(r"(?U)\S").alias("has_text"),
         ),
     )
     return lines.select("doc_id", "text_key", F.posexplode(hashed).alias("pos", "run")).filter("run.has_text").select(
@@ -46,7 +46,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     The first occurrence is the one in the smallest doc_id (null first), then
     at the smallest line. An occurrence that overlaps the first one in the
-    same document is part of it and stays. Runs of blank lines do not count.
+    same document is part of it and stays. Runs of lines that hold nothing but
+    white space of any kind do not count.
     A text of one or two lines is cut if an earlier text equals it. Null texts
     stay as they are; a text of which every line repeats becomes empty. Rows equal in doc_id and text
     are the same document and get the same result. Other columns pass through.

@@ -145,3 +145,9 @@ def test_passage_removal_of_odd_rows(spark):
     clash = spark.createDataFrame([(1, "a", 7, 8)], "doc_id long, text string, lines_removed int, row int")
     assert line_windows.drop_repeated_passages(clash).first().asDict() == {"doc_id": 1, "text": "a", "lines_removed": 0, "row": 8}
     assert line_windows.drop_repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_blank_lines_stay_whatever_their_white_space(spark):
+    texts = ["a\r\n\r\n\r\n\r\nb", "c\r\n\r\n\r\n\r\nd", "e\n\t\n\u00a0\n \nf", "g\n\t\n\u00a0\n \nh"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in line_windows.drop_repeated_passages(docs).orderBy("doc_id").collect()] == texts
