@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import approx, graph, quality, ranking, segments, sessions, similarity, timeline, traffic, words
+from accesslens.operators import approx, graph, quality, ranking, recommendations, segments, sessions, similarity, timeline, traffic, words
 from accesslens.plans import jobs
 from accesslens.plans.ingest import access_log_ingest as _ingest
 from accesslens.session import fresh_path
@@ -317,6 +317,19 @@ def user_tag_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def provider_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unvisited providers for every user; logs how often hidden visits are found again."""
+    log = tab_log(spark, tables_dir)
+    recommendations.hidden_provider_hits(log)
+    return recommendations.recommended_providers(log)
+
+
+def provider_recommendation_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: users with a hidden provider, and the shares for whom the recommendations and the popular list name it."""
+    found = recommendations.hidden_provider_hits(tab_log(spark, tables_dir))
+    return spark.createDataFrame([(found.users, found.learned, found.popular)], "users bigint, learned double, popular double")
+
+
 # Words
 
 
