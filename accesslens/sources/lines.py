@@ -49,7 +49,8 @@ def read_text_lines(
     whole files into one task: a running sum of UTF-8 line sizes inside each
     input split is computed where the split is read (no shuffle), a per-file
     running sum over the split totals (one row per split) gives each split's
-    first offset, and the two are joined on the split. Without it
+    first offset, and the two are joined on the split. A byte-order mark that
+    opens a file counts in the offsets after the first line. Without it
     ``byte_offset`` is null, which saves that work when only line content
     matters. ``keep`` may filter the lines and add columns; it is applied
     before the join, so that only the lines it keeps are moved.
@@ -61,6 +62,7 @@ def read_text_lines(
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("_metadata.file_size").alias("file_bytes"),
             F.col("value").alias("line"),
         )
     )
@@ -69,7 +71,9 @@ def read_text_lines(
         return keep(lines) if keep else lines
 
     sized = raw.withColumn("line_bytes", (F.octet_length("line") + F.lit(1)).cast("bigint"))
-    split_totals = sized.groupBy("file_name", "split_start").agg(F.sum("line_bytes").alias("split_bytes"))
+    split_totals = sized.groupBy("file_name", "split_start").agg(
+        F.sum("line_bytes").alias("split_bytes"), F.max("file_bytes").alias("file_bytes")
+    )
     earlier_splits = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -77,14 +81,17 @@ def read_text_lines(
         "file_name",
         "split_start",
         F.coalesce(F.sum("split_bytes").over(earlier_splits), F.lit(0)).alias("split_offset"),
+        # The reader leaves out a byte-order mark. Its three bytes are missing from the lines, of which the last may lack its end.
+        F.when(F.col("file_bytes") - F.sum("split_bytes").over(Window.partitionBy("file_name")) > 1, 3).otherwise(0).alias("mark"),
     )
     schema = "file_name string, split_start bigint, line string, within_offset bigint"
     within = sized.mapInPandas(_offsets_within_splits(), schema)
     kept = keep(within) if keep else within
     added = [c for c in kept.columns if c not in within.columns]
+    offset = F.col("split_offset") + F.col("within_offset")
     return kept.join(split_offsets, ["file_name", "split_start"]).select(
         "file_name",
-        (F.col("split_offset") + F.col("within_offset")).cast("bigint").alias("byte_offset"),
+        F.when(offset > 0, offset + F.col("mark")).otherwise(0).cast("bigint").alias("byte_offset"),
         "line",
         *added,
     )

@@ -29,6 +29,7 @@ from accesslens.functions.values import instant_wall_clock, parse_event_time, wa
 from accesslens.operators.traffic import provider_bucket
 from accesslens.sources.access_log import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_access_lines
 from accesslens.sources.lines import LINE_SCHEMA, read_or_empty
+from accesslens.sources.raw_files import arriving_files, file_lines
 
 SUMMARY_KEYS = ["user_id", "sp_name"]
 
@@ -38,19 +39,14 @@ def read_line_stream(
 ) -> DataFrame:
     """Arriving files as a stream of (file_name, byte_offset, line) rows.
 
-    Line tables keep their own locations; for raw text the file name comes
-    from the file and the byte offset is null.
+    Line tables keep their own locations; for raw text they come from the files.
     """
+    if input_format == "text":
+        files = arriving_files(spark, path, max_files_per_trigger)
+        return file_lines(files, F.col("_metadata.file_path"), any_end=False)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if input_format == "text":
-        raw = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-        return raw.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.lit(None).cast("bigint").alias("byte_offset"),
-            F.col("value").alias("line"),
-        )
     return reader.schema(LINE_SCHEMA).format(input_format).load(path)
 
 
