@@ -28,6 +28,12 @@ def _numbered(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds:
     return flagged.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
+def joined_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """(user_id, first, last): time spans of a user joined where no gap lies between them."""
+    runs = _numbered(spans, ["user_id"], "first", "last", gap_seconds).groupBy("user_id", "_run")
+    return runs.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+
+
 def session_runs(timed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Visits with an ``event_time``, cut into runs without a gap within each user and day."""
     visits = timed.groupBy("user_id", "event_time", "sp_name").agg(

@@ -231,7 +231,7 @@ def provider_binning_job(
     return with_provider_bucket(log).select("bucket", "line", "file_name", "byte_offset")
 
 
-def _untimed(lines: DataFrame) -> DataFrame:
+def untimed_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines, and records whose time is not one."""
     judged = classify_access_lines(lines, "tab", statuses=["valid", "malformed"])
     bad = judged.filter((F.col("status") == "malformed") | parse_event_time(F.col("time")).isNull())
@@ -239,7 +239,7 @@ def _untimed(lines: DataFrame) -> DataFrame:
 
 
 def _set_untimed_aside(spark: SparkSession, input_path: str, output_path: str, input_format: str) -> None:
-    _set_aside(read_lines(spark, input_path, input_format, keep=_untimed).select(*QUARANTINE_COLUMNS), output_path)
+    _set_aside(read_lines(spark, input_path, input_format, keep=untimed_lines).select(*QUARANTINE_COLUMNS), output_path)
 
 
 def provider_billing_job(

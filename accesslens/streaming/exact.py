@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accesslens.functions.values import hour_of, wall_clock_seconds
-from accesslens.operators.sessions import SESSION_GAP_SECONDS, merge_runs, session_runs, sessions_cte, summarised
+from accesslens.operators.sessions import SESSION_GAP_SECONDS, joined_spans, merge_runs, session_runs, sessions_cte, summarised
 from accesslens.operators.timeline import with_event_time
 from accesslens.session import work_dir
 from accesslens.sources.access_log import TIMED_CTE, classify_access_lines
 from accesslens.streaming.jobs import quarantine_stream, read_line_stream, start_stream
 
 LATENESS_SECONDS = 3600
+#: A user who shows no record for longer than this has fallen silent.
+SILENCE_SECONDS = 86400
 #: At about 200 bytes a name, this many file names take some 20 MB.
 BROADCAST_FILES = 100_000
 MARKS = "name string, latest bigint"
@@ -43,6 +45,8 @@ class Report:
     merge: Callable[[DataFrame], DataFrame]
     ends: Callable[[], Column]
     result: Callable[[DataFrame], DataFrame]
+    #: Whether an open row counts when the input ends at that second. By default all do.
+    counts: Callable[[int], Column] = lambda end: F.lit(True)
 
 
 def _traffic(rows: DataFrame, count: Column) -> DataFrame:
@@ -72,6 +76,17 @@ SESSIONS = Report(
     result=summarised,
 )
 
+SILENCES = Report(
+    # Visits within an hour cannot be a silence apart.
+    begin=lambda log: log.groupBy("user_id", hour_of(F.col("event_time")).alias("hour")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last")
+    ).drop("hour"),
+    merge=lambda spans: joined_spans(spans, SILENCE_SECONDS),
+    ends=lambda: wall_clock_seconds(F.col("last")) + SILENCE_SECONDS + 1,
+    result=lambda spans: spans.select("user_id", F.col("last").alias("silent_since")),
+    counts=lambda end: wall_clock_seconds(F.col("last")) + SILENCE_SECONDS < end,
+)
+
 
 def _in_time(records: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame, int | None]:
     """Records in time, the marks to carry on, and the second before which nothing can follow."""
@@ -122,7 +137,7 @@ def start_report(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
-    """Keep ``report`` (``HOURLY`` or ``SESSIONS``) under ``root`` as files land in ``source``.
+    """Keep ``report`` (``HOURLY``, ``SESSIONS`` or ``SILENCES``) under ``root`` as files land in ``source``.
 
     Subfolders are read too. Malformed lines go to ``<root>/malformed``.
     """
@@ -143,10 +158,12 @@ def read_closed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_all(spark: SparkSession, report: Report, root: str) -> DataFrame:
-    """All rows once the input has ended: the closed ones and those still open."""
+    """All rows once the input has ended: the closed ones and those still open that count."""
     rows = spark.read.parquet(f"{root.rstrip('/')}/open")
-    last = rows.sparkSession.read.parquet(f"{root.rstrip('/')}/marks").agg(F.max("batch")).first()[0]
-    return read_closed(spark, root).unionByName(report.result(rows.filter(F.col("batch") == last).drop("batch")))
+    marks = spark.read.parquet(f"{root.rstrip('/')}/marks")
+    last, end = marks.groupBy("batch").agg(F.max("latest")).orderBy(F.col("batch").desc()).first() or (0, 0)
+    left = rows.filter((F.col("batch") == last) & report.counts(end))
+    return read_closed(spark, root).unionByName(report.result(left.drop("batch")))
 
 
 # The same results as DuckDB SQL over the raw ``access_lines`` view, for the tests.
@@ -165,3 +182,9 @@ SELECT sp_name, date_trunc('hour', ts) AS hour, count(*) AS access_count, count(
 FROM in_time GROUP BY ALL"""
 
 SESSIONS_IN_TIME_SQL = f"{_IN_TIME}, {sessions_cte('in_time')}\nSELECT * FROM sessions"
+
+SILENCES_SQL = f"""{_IN_TIME}, followed AS (
+  SELECT user_id, ts, coalesce(lead(ts) OVER (PARTITION BY user_id ORDER BY ts), (SELECT max(ts) FROM in_time)) AS next
+  FROM (SELECT DISTINCT user_id, ts FROM in_time)
+)
+SELECT user_id, ts AS silent_since FROM followed WHERE next > ts + INTERVAL 86400 SECOND"""

@@ -18,7 +18,7 @@ point:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +65,18 @@ def _write_changed_keys(table_path: str):
     return write
 
 
-def _current(spark: SparkSession, root: str, schema: str, keys: Sequence[str], before: int | None = None) -> DataFrame:
-    """Per key, the row of its greatest batch (below ``before``, if given), with that batch."""
+def current_rows(
+    spark: SparkSession,
+    root: str,
+    schema: str,
+    keys: Sequence[str],
+    before: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Per key, the row of its greatest batch (below ``before``, if given), with that batch.
+
+    ``keep`` may filter the rows first, by columns that never change for a key.
+    """
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(root)
     upto = read_or_empty(spark, f"{root}/_compacted/done", "upto bigint").agg(F.max("upto")).first()[0]
     if upto is not None:
@@ -74,6 +84,7 @@ def _current(spark: SparkSession, root: str, schema: str, keys: Sequence[str], b
         rows = rows.filter(F.col("batch_id") > upto).unionByName(stored)
     if before is not None:
         rows = rows.filter(F.col("batch_id") < before)
+    rows = keep(rows) if keep else rows
     values = [c for c in rows.columns if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -82,7 +93,7 @@ def _current(spark: SparkSession, root: str, schema: str, keys: Sequence[str], b
 def read_latest(spark: SparkSession, table_path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Current rows of a table kept by ``update``-mode streams: per key, the
     row written by the greatest batch."""
-    return _current(spark, table_path.rstrip("/"), schema, keys).drop("batch_id")
+    return current_rows(spark, table_path.rstrip("/"), schema, keys).drop("batch_id")
 
 
 def compact_latest(spark: SparkSession, table_path: str, schema: str, keys: Sequence[str]) -> None:
@@ -94,7 +105,7 @@ def compact_latest(spark: SparkSession, table_path: str, schema: str, keys: Sequ
     root = table_path.rstrip("/")
     last = spark.read.schema(f"{schema}, batch_id bigint").parquet(root).agg(F.max("batch_id")).first()[0]
     if last:
-        _current(spark, root, schema, keys, before=last).write.mode("overwrite").parquet(f"{root}/_compacted/upto={last - 1}")
+        current_rows(spark, root, schema, keys, before=last).write.mode("overwrite").parquet(f"{root}/_compacted/upto={last - 1}")
         done = spark.range(last - 1, last).toDF("upto")
         done.coalesce(1).write.mode("append").parquet(f"{root}/_compacted/done")
 
