@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import approx, graph, quality, ranking, recommendations, segments, sessions, similarity, timeline, traffic, words
+from accesslens.operators import approx, graph, patterns, quality, ranking, recommendations, segments, sessions, similarity, timeline, traffic, words
 from accesslens.plans import jobs
 from accesslens.plans.ingest import access_log_ingest as _ingest
 from accesslens.session import fresh_path
@@ -330,6 +330,16 @@ def provider_recommendation_hits(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.createDataFrame([(found.users, found.learned, found.popular)], "users bigint, learned double, popular double")
 
 
+def provider_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of providers that at least a tenth of all users have visited."""
+    return patterns.provider_sets(tab_log(spark, tables_dir))
+
+
+def provider_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths through providers that at least two in a thousand sessions take."""
+    return patterns.provider_paths(tab_log(spark, tables_dir))
+
+
 # Words
 
 

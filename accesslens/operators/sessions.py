@@ -86,25 +86,29 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     return summarised(merge_runs(session_runs(with_event_time(log), gap_seconds), gap_seconds))
 
 
-def provider_transitions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Moves from one provider to the next within sessions, per pair of providers.
+def _with_visit_before(visits: DataFrame, gap_seconds: int) -> DataFrame:
+    """Distinct visits (user_id, event_time, sp_name) with ``from_sp``, the provider of the user's visit
+    before within ``gap_seconds``, or null.
 
-    Two neighbouring visits share a session if the gap between them is short
-    enough, so each day only needs the last ``gap_seconds`` of the day before.
+    Each day only needs the last ``gap_seconds`` of the day before, so a task
+    sees one day of a user at a time.
     """
-    visits = with_event_time(log).select("user_id", "event_time", "sp_name").distinct()
     second = wall_clock_seconds(F.col("event_time"))
     day = F.floor(second / DAY_SECONDS)
     days = F.array_distinct(F.array(day, F.floor((second + gap_seconds) / DAY_SECONDS)))
     placed = visits.select("*", second.alias("second"), day.alias("own_day"), F.explode(days).alias("day"))
     order = Window.partitionBy("user_id", "day").orderBy("second", "sp_name")
-    moves = placed.select(
-        "user_id",
-        F.lag("sp_name").over(order).alias("from_sp"),
-        F.col("sp_name").alias("to_sp"),
-        (F.col("second") - F.lag("second").over(order)).alias("gap"),
-        (F.col("day") == F.col("own_day")).alias("own"),
-    ).filter(F.col("own") & (F.col("gap") <= gap_seconds) & (F.col("from_sp") != F.col("to_sp")))
+    near = F.col("second") - F.lag("second").over(order) <= gap_seconds
+    before = placed.withColumn("from_sp", F.when(near, F.lag("sp_name").over(order)))
+    return before.filter(F.col("day") == F.col("own_day")).drop("second", "own_day", "day")
+
+
+def provider_transitions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Moves from one provider to the next within sessions, per pair of providers."""
+    visits = with_event_time(log).select("user_id", "event_time", "sp_name").distinct()
+    moves = _with_visit_before(visits, gap_seconds).select("user_id", "from_sp", F.col("sp_name").alias("to_sp")).filter(
+        "from_sp <> to_sp"
+    )
     per_user = moves.groupBy("from_sp", "to_sp", "user_id").agg(F.count(F.lit(1)).alias("n"))
     pairs = per_user.groupBy("from_sp", "to_sp").agg(
         F.sum("n").cast("bigint").alias("move_count"), F.count(F.lit(1)).alias("user_count")
@@ -113,6 +117,23 @@ def provider_transitions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return pairs.withColumn("share", F.col("move_count") / away)
 
 
+def session_steps(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, DataFrame]:
+    """The sessions of ``user_sessions``, and their steps (user_id, session_start, step, sp_name).
+
+    Visits of a session are in order of time and, at equal times, of provider; directly repeated
+    providers are one step. ``step`` compares like that order.
+    """
+    sessions = user_sessions(log, gap_seconds)
+    visits = with_event_time(log).select("user_id", "event_time", "sp_name").distinct()
+    steps = _with_visit_before(visits, gap_seconds).filter("from_sp is null or from_sp <> sp_name")
+    # A session is looked up among those of the same day.
+    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+    placed = sessions.select(F.col("user_id").alias("_user"), "session_start", "session_end", F.explode(days).alias("_day"))
+    same_day = (F.col("user_id") == F.col("_user")) & (F.to_date("event_time") == F.col("_day"))
+    found = steps.join(placed, same_day & F.col("event_time").between(F.col("session_start"), F.col("session_end")))
+    return sessions, found.select("user_id", "session_start", F.struct("event_time", "sp_name").alias("step"), "sp_name")
+
+
 def peak_concurrent_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """For every hour, the most sessions open in one second, and the first such second.
 
