@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm import recurrent
+from accesslens.llm.staging import first_by_hash
 
 #: Elements that begin and end a block.
 BLOCK_TAGS = frozenset(
@@ -65,8 +66,9 @@ OTHER_TAGS = {
     "notice": ["div", "aside", "section", "dialog"], "advert": ["div", "aside", "section"], "form": ["form"], "comments": ["section", "div", "ol"],
 }
 
+#: Quotes only matter after an equals sign; elsewhere in a tag they are stray. No part is tried twice, so broken tags cost no more than others.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>|<({HIDDEN_TAGS})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>|<({HIDDEN_TAGS})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>|<[a-zA-Z/!?][^>]*\Z",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
@@ -199,11 +201,17 @@ def _compose(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], l
     outer = ("html", "body", *(("div", str(rng.choice(["wrapper", "container", "page", "site"]))) if rng.random() < 0.5 else ()))
     pick = lambda options: str(options[rng.integers(len(options))])
     words = lambda n: " ".join(pick(texts).split()[:n]) or "x"
+    # Some sites have generated names that tell nothing, and some lay everything out in a table.
+    telling, table = rng.random() < 0.65, rng.random() < 0.2
+    letters = list("abcdefghijklmnopqrstuvwxyz0123456789")
+    name = lambda options: pick(options) if telling else pick(["css-", "sc-", "_", "x"]) + "".join(rng.choice(letters, 4))
+    if table:
+        outer = (*outer, "table", "tr", "td")
 
     def other(kind: str, around: tuple[str, ...]) -> None:
-        tag = pick(OTHER_TAGS[kind])
+        tag = pick(OTHER_TAGS[kind]) if telling else OTHER_TAGS[kind][0]
         named = tag in ("div", "section", "ul", "ol", "dialog") or rng.random() < 0.4
-        path = (*around, tag, *((pick(OTHER_NAMES[kind]),) if named else ()))
+        path = (*around, tag, *((name(OTHER_NAMES[kind]),) if named else ()))
         many = kind in ("menu", "comments", "sidebar")
         for _ in range(int(rng.integers(2, 8)) if many else int(rng.integers(1, 3))):
             long = kind in ("comments", "notice", "advert") and rng.random() < 0.7
@@ -211,17 +219,17 @@ def _compose(texts: list[str], rng: np.random.Generator) -> tuple[list[Block], l
             page.append((words(60 if long else int(rng.integers(1, 9))), (*path, *inner), float(kind == "menu" or kind == "sidebar" and rng.random() < 0.7)))
             labels.append(0)
 
-    before = [k for k in ("notice", "header", "menu", "advert", "form") if rng.random() < 0.5]
-    after = [k for k in ("sidebar", "comments", "form", "advert", "notice", "footer") if rng.random() < 0.5]
+    known = lambda *kinds: [k for k in kinds if rng.random() < 0.5 and (telling or k not in ("notice", "advert", "comments"))]
+    before, after = known("notice", "header", "menu", "advert", "form"), known("sidebar", "comments", "form", "advert", "notice", "menu", "footer")
     for kind in before:
         other(kind, outer)
     tag = pick(["article", "main", "div", "section", "div"])
     named = tag in ("div", "section") or rng.random() < 0.3
-    inside = (*outer, *(("main",) if rng.random() < 0.3 else ()), tag, *((pick(ARTICLE_NAMES),) if named else ()))
+    inside = (*outer, *(("main",) if rng.random() < 0.3 else ()), tag, *((name(ARTICLE_NAMES),) if named else ()))
     page.append((words(12), (*inside, *(("header",) if rng.random() < 0.15 else ()), pick(["h1", "h2"])), 0.0))
     labels.append(1)
     for _ in range(int(rng.integers(1, 14))):
-        if rng.random() < 0.12:
+        if telling and rng.random() < 0.12:
             other(pick(["advert", "sidebar", "notice"]), inside)
         leaf = pick(["p", "p", "p", "p", "p", "h2", "h3", "li", "blockquote", "pre", "td", "div"])
         page.append((words(int(rng.integers(1, 9)) if leaf[0] == "h" or rng.random() < 0.2 else 400), (*inside, leaf), 0.0))
@@ -278,11 +286,8 @@ def main_texts(p: recurrent.Params | None, pages: list[str]) -> list[str]:
 
 
 def fit_pages(pages: DataFrame) -> recurrent.Params | None:
-    """Train on the texts of at most ``SAMPLE_PAGES`` rows, taken in the order of a hash of the page."""
-    hashed = pages.filter("html is not null").select("html", F.xxhash64("html").alias("h"))
-    chosen = hashed.filter(F.pmod("h", F.lit(16)) == 0).limit(SAMPLE_PAGES).collect()
-    chosen = chosen or hashed.limit(SAMPLE_PAGES).collect()
-    return train([r["html"] for r in sorted(chosen, key=lambda r: r["h"])])
+    """Train on the texts of ``SAMPLE_PAGES`` different pages, the first ones in the order of a hash of the page."""
+    return train(first_by_hash(pages, "html", SAMPLE_PAGES))
 
 
 def main_text(html: Column, model: recurrent.Params | None) -> Column:

@@ -28,3 +28,14 @@ def bounded_sample(df: DataFrame, key: Column, per_class: int, by: str) -> DataF
     for value, n in counts.items():
         share = F.when(F.col(by) == F.lit(value), F.lit(min(1.0, per_class / n))).otherwise(share)
     return df.filter(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30)).limit(2 * per_class * max(1, len(counts)))
+
+
+def first_by_hash(df: DataFrame, column: str, count: int) -> list[str]:
+    """``count`` different texts of ``column``, the first ones in the order of a hash.
+
+    The hashes are put in order first, so only the texts that are chosen reach the driver.
+    """
+    hashed = df.filter(F.col(column).isNotNull()).select(F.col(column).alias("text"), F.xxhash64(column).alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(count).agg(F.max("h")).first()[0]
+    chosen = hashed.filter(F.col("h") <= last).groupBy("h").agg(F.min("text").alias("text")).collect() if last is not None else []
+    return [r["text"] for r in sorted(chosen, key=lambda r: r["h"])]
