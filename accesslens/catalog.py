@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import approx, graph, patterns, quality, ranking, recommendations, segments, sessions, similarity, timeline, traffic, words
+from accesslens.operators import addresses, approx, graph, level_shifts, patterns, quality, ranking, recommendations, segments, sessions, similarity, timeline, traffic, words
 from accesslens.plans import jobs
 from accesslens.plans.ingest import access_log_ingest as _ingest
 from accesslens.session import fresh_path
@@ -227,6 +227,16 @@ def user_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.user_traffic_anomalies(tab_log(spark, tables_dir))
 
 
+def provider_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours at which a provider's traffic moved to a lasting new level."""
+    return level_shifts.provider_level_shifts(tab_log(spark, tables_dir))
+
+
+def heavy_address_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Server address ranges with at least one percent of all traffic outside the heavy ranges within them."""
+    return addresses.heavy_address_ranges(tab_log(spark, tables_dir))
+
+
 # Provider overlap and graphs
 
 
@@ -255,6 +265,11 @@ def provider_covisit_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.provider_covisit_rank(tab_log(spark, tables_dir))
 
 
+def provider_cores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How densely each provider is tied to others by shared server addresses."""
+    return graph.provider_cores(tab_log(spark, tables_dir))
+
+
 # Approximate answers
 
 
@@ -269,6 +284,13 @@ def provider_users_from_daily_sketches(spark: SparkSession, tables_dir: str) ->
     return approx.distinct_users_from_sketches(sketches)
 
 
+def returning_users_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who returned, stayed away or joined since the day before, from stored daily summaries."""
+    stored = fresh_path(spark, "daily-user-summaries")
+    approx.daily_user_summaries(tab_log(spark, tables_dir)).write.parquet(stored)
+    return approx.returning_users_by_day(spark.read.parquet(stored))
+
+
 def approx_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per provider: record count and approximate median and 95th percentile traffic."""
     return approx.approx_traffic_quantiles(tab_log(spark, tables_dir))

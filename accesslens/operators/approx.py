@@ -120,3 +120,51 @@ def distinct_users_from_sketches(sketches: DataFrame, first_day=None, last_day=N
     return sketches.groupBy("sp_name").agg(
         F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).cast("double").alias("approx_user_count")
     )
+
+
+def daily_user_summaries(log: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """(sp_name, day, users): a theta sketch of each provider's users per day of event time.
+
+    Unlike HLL sketches, these can be intersected and subtracted. One holds up
+    to 2 ** ``lg_entries`` hashes: below that many users it is exact, above it
+    errors are about 1% of the users compared.
+    """
+    timed = log.withColumn("_t", parse_event_time(F.col("time"))).filter(F.col("_t").isNotNull())
+    # Users go in by their hash, since a sketch takes no empty string.
+    return timed.groupBy("sp_name", F.to_date("_t").alias("day")).agg(F.theta_sketch_agg(F.xxhash64("user_id"), lg_entries).alias("users"))
+
+
+def _user_changes(earlier: Column, later: Column) -> list[Column]:
+    """Estimated users in both sketches, only in the earlier and only in the later one; a null sketch has none."""
+    size = lambda sketch: F.theta_sketch_estimate(sketch).cast("double")
+    only = lambda one, other: F.coalesce(size(F.theta_difference(one, other)), size(one), F.lit(0.0))
+    return [
+        F.coalesce(size(F.theta_intersection(earlier, later)), F.lit(0.0)).alias("returning_users"),
+        only(earlier, later).alias("lost_users"),
+        only(later, earlier).alias("gained_users"),
+    ]
+
+
+def compare_user_periods(summaries: DataFrame, earlier: tuple, later: tuple, lg_entries: int = 14) -> DataFrame:
+    """(sp_name, returning_users, lost_users, gained_users) between two periods, each a first and a last day."""
+
+    def users(period: tuple) -> Column:
+        first, last = (F.lit(day).cast("date") for day in period)
+        return F.theta_union_agg(F.when(F.col("day").between(first, last), F.col("users")), lg_entries)
+
+    read = [F.col("day").between(*(F.lit(day).cast("date") for day in period)) for period in (earlier, later)]
+    merged = summaries.filter(read[0] | read[1]).groupBy("sp_name").agg(users(earlier).alias("earlier"), users(later).alias("later"))
+    return merged.select("sp_name", *_user_changes(F.col("earlier"), F.col("later")))
+
+
+def returning_users_by_day(summaries: DataFrame) -> DataFrame:
+    """(sp_name, day, returning_users, lost_users, gained_users): each day against the day before.
+
+    A provider has a row if it had users on either day. The first day of the
+    summaries has no day before it and gets none.
+    """
+    first, last = summaries.agg(F.min("day"), F.max("day")).first()
+    before = summaries.select("sp_name", F.date_add("day", 1).alias("day"), F.col("users").alias("earlier"))
+    both = summaries.withColumnRenamed("users", "later").join(before, ["sp_name", "day"], "full")
+    inside = (F.col("day") > F.lit(first).cast("date")) & (F.col("day") <= F.lit(last).cast("date"))
+    return both.filter(inside).select("sp_name", "day", *_user_changes(F.col("earlier"), F.col("later")))

@@ -1,6 +1,6 @@
-"""Graph analytics over providers: shared-server components and PageRank.
+"""Graph analytics over providers: shared-server components, core numbers and PageRank.
 
-Both run as iterated DataFrame joins and aggregates. The driver only loops
+All run as iterated DataFrame joins and aggregates. The driver only loops
 over iterations and reads one number per iteration (how much changed);
 lineage is cut with ``checkpoint()`` into the session's checkpoint folder,
 so a lost executor recomputes from the last checkpoint, not from the log.
@@ -8,7 +8,7 @@ so a lost executor recomputes from the last checkpoint, not from the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.operators.similarity import provider_cooccurrence
@@ -86,6 +86,48 @@ def shared_server_components(log: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("sp_name", "component", "component_size")
 
 
+def provider_cores(log: DataFrame) -> DataFrame:
+    """(sp_name, degree, core): how densely a provider is tied to others by shared server addresses.
+
+    ``degree`` counts the providers it shares an address with. ``core`` is the
+    greatest k for which it belongs to a group whose members each share
+    addresses with k others of the group.
+
+    Providers with the same shared addresses (by a 128-bit hash of them) act
+    as one node with a weight, so an address that many of them have in common
+    makes few edges. Core numbers start at the degrees. A node then lowers its
+    number to the greatest k that k of its neighbours reach, until no number
+    changes. Dense groups settle in a few steps; a chain takes steps in
+    proportion to its length.
+    """
+    served = log.select("sp_name", "server_ip").distinct()
+    shared = served.groupBy("server_ip").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("server_ip")
+    linked = _checkpoint(served.join(shared, "server_ip"))
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "server_ip")).alias(f"h{seed}") for seed in (1, 2)]
+    alike = ["h1", "h2", "addresses"]
+    marked = _checkpoint(linked.groupBy("sp_name").agg(*hashes, F.count(F.lit(1)).alias("addresses")))
+    nodes = marked.groupBy(*alike).agg(F.min("sp_name").alias("node"), F.count(F.lit(1)).alias("weight"))
+    members = marked.join(nodes, alike).select("sp_name", "node", "weight")
+    ends = linked.join(members.filter("sp_name = node"), "sp_name").select("server_ip", "node", "weight")
+    others = ends.select("server_ip", F.col("node").alias("other"), F.col("weight").alias("links"))
+    pairs = ends.select("server_ip", "node").join(others, "server_ip").select("node", "other", "links").distinct()
+    # Members of one node are neighbours of each other, but none is its own.
+    edges = _checkpoint(pairs.withColumn("links", F.col("links") - (F.col("node") == F.col("other")).cast("int")).filter("links > 0"))
+    degrees = edges.groupBy("node").agg(F.sum("links").alias("degree"))
+    cores = _checkpoint(degrees.select("node", F.col("degree").alias("core")))
+    down = Window.partitionBy("node").orderBy(F.desc("reached")).rowsBetween(Window.unboundedPreceding, 0)
+    total, before = cores.agg(F.sum("core")).first()[0], None
+    while total != before:
+        around = edges.join(cores.select(F.col("node").alias("other"), F.col("core").alias("theirs")), "other").join(cores, "node")
+        levels = around.groupBy("node", F.least("theirs", "core").alias("reached")).agg(F.sum("links").alias("links"))
+        supported = levels.select("node", F.least("reached", F.sum("links").over(down)).alias("core"))
+        cores = _checkpoint(supported.groupBy("node").agg(F.max("core").alias("core")))
+        total, before = cores.agg(F.sum("core")).first()[0], total
+    found = members.join(degrees, "node").join(cores, "node").select("sp_name", "degree", "core")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return served.select("sp_name").distinct().join(found, "sp_name", "left").select("sp_name", count("degree"), count("core"))
+
+
 def provider_covisit_rank(
     log: DataFrame,
     damping: float = 0.85,
