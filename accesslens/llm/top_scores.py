@@ -1,11 +1,12 @@
 """Exact top-k search by inner product in three phases with a uniform threshold.
 
 A score is the sum of a few partial scores, one per slice of the vector's
-components. First, blocks of vectors give the best entries of each slice's
-own list, and the k-th best of their scores is a safe cutoff for a query.
-Then an entry can only belong to the result if some slice scores at least its
-even share of the cutoff; those entries are collected. Last, their scores are
-resolved over all slices and the best k kept.
+components, and each slice ranks the vectors in a list of its own. First, the
+best entries of each list are gathered, and the k-th best of their scores is
+a safe cutoff for a query. Then an entry can only belong to the result if some
+list gives it at least an even share of the cutoff; those entries are
+collected. Last, the scores of collected entries are resolved over all slices,
+and the best k are kept. Only gathered and collected entries are scored in full.
 """
 
 from __future__ import annotations
@@ -57,51 +58,61 @@ def _blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
     )
 
 
-def _partial_scores(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
+def _numbers(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both cut to their common width, as a type in which every score is exact."""
     width = min(queries.shape[1], vectors.shape[1])
     bound = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * max(1, width)
     kind = np.float64 if bound < EXACT else np.int64  # whole numbers: doubles are exact below 2 ** 53
-    cuts = [round(width * i / SLICES) for i in range(SLICES + 1)]
-    return [queries[:, a:b].astype(kind) @ vectors[:, a:b].astype(kind).T for a, b in zip(cuts, cuts[1:])]
+    return queries[:, :width].astype(kind), vectors[:, :width].astype(kind)
 
 
-def _score_blocks(pairs: DataFrame, pick: Callable[..., np.ndarray], k: int) -> DataFrame:
-    """(query_id, vec_id, score): of the entries that ``pick`` marks, each query's best k in a block."""
+def _lists(queries: np.ndarray, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The partial scores of every query and vector, one slice after the other."""
+    cuts = [round(queries.shape[1] * i / SLICES) for i in range(SLICES + 1)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield queries[:, a:b] @ vectors[:, a:b].T
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def gather_best(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray, k: int) -> np.ndarray:
+    """Marks the best entries of each list for every query."""
+    marked = np.zeros((len(queries), len(vectors)), bool)
+    keep = min(k + 1, len(vectors))  # one more, since the query itself does not count
+    for scores in _lists(queries, vectors):
+        np.put_along_axis(marked, np.argpartition(-scores, keep - 1, axis=1)[:, :keep], True, axis=1)
+    return marked
+
+
+def collect_sufficient(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray, k: int) -> np.ndarray:
+    """Marks the entries to which some list gives an even share of the query's cutoff."""
+    marked = np.zeros((len(queries), len(vectors)), bool)
+    for scores in _lists(queries, vectors):
+        marked |= scores >= cutoffs[:, None] / SLICES
+    return marked
+
+
+def _resolved(pairs: DataFrame, mark: Callable[..., np.ndarray], k: int) -> DataFrame:
+    """(query_id, vec_id, score): of the entries that ``mark`` names, each query's best k in a block, scored in full."""
+
+    def resolve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(batch.num_rows):
                 row = {c: batch[c][r].as_py() for c in batch.schema.names}
                 ids, own = np.frombuffer(row["v_ids"], "<i8"), np.frombuffer(row["q_ids"], "<i8")
                 order = np.argsort(ids, kind="stable")
                 v = np.frombuffer(row["v_values"], "<f8").reshape(len(ids), row["v_width"])[order]
-                q = np.frombuffer(row["q_values"], "<f8").reshape(len(own), row["q_width"])
-                ids, cutoffs = ids[order], np.frombuffer(row["q_cutoffs"], "<f8")
-                parts = _partial_scores(q, v)
-                marked = pick(parts, cutoffs, k) & (ids != own[:, None])
-                total = sum(parts)
+                q, v = _numbers(np.frombuffer(row["q_values"], "<f8").reshape(len(own), row["q_width"]), v)
+                ids = ids[order]
+                marked = mark(q, v, np.frombuffer(row["q_cutoffs"], "<f8"), k) & (ids != own[:, None])
                 found = []
                 for i in np.flatnonzero(marked.any(1)):
                     at = np.flatnonzero(marked[i])
-                    best = at[np.argsort(-total[i, at], kind="stable")[:k]]  # ids ascend, so ties go to the smaller
-                    found.append((np.full(len(best), own[i]), ids[best], total[i, best].astype(np.int64)))
+                    scores = v[at] @ q[i]
+                    best = np.argsort(-scores, kind="stable")[:k]  # ids ascend, so ties go to the smaller
+                    found.append((np.full(len(best), own[i]), ids[at[best]], scores[best].astype(np.int64)))
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    return pairs.mapInArrow(score, "query_id long, vec_id long, score long")
-
-
-def _best_of_each_list(parts: list[np.ndarray], cutoffs: np.ndarray, k: int) -> np.ndarray:
-    marked = np.zeros(parts[0].shape, bool)
-    keep = min(k + 1, marked.shape[1])  # one more, since the query itself does not count
-    for p in parts:
-        np.put_along_axis(marked, np.argpartition(-p, keep - 1, axis=1)[:, :keep], True, axis=1)
-    return marked
-
-
-def _above_even_share(parts: list[np.ndarray], cutoffs: np.ndarray, k: int) -> np.ndarray:
-    share = cutoffs[:, None] / len(parts)
-    return np.logical_or.reduce([p >= share for p in parts])
+    return pairs.mapInArrow(resolve, "query_id long, vec_id long, score long")
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -127,10 +138,12 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1
     queries = rows.filter("is_query").select("vec_id", "values")
 
     # The queries are a stated set and are compared block by block with all vectors.
-    first = listed.crossJoin(_blocks(queries.withColumn("cutoff", F.lit(0.0)), QUERIES_PER_BLOCK, "q"))
-    gathered = top_k_per_group(_score_blocks(first, _best_of_each_list, k), k, ["query_id"], [F.desc("score"), "vec_id"])
+    def best_of(bounded: DataFrame, mark: Callable[..., np.ndarray]) -> DataFrame:
+        blocks = stored(_blocks(bounded, QUERIES_PER_BLOCK, "q"), "query-blocks")
+        return top_k_per_group(_resolved(listed.crossJoin(blocks), mark, k), k, ["query_id"], [F.desc("score"), "vec_id"])
+
+    gathered = best_of(queries.withColumn("cutoff", F.lit(0.0)), gather_best)
     cutoffs = gathered.filter(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("found"))
     bounded = queries.join(cutoffs, "vec_id", "left").withColumn("cutoff", F.coalesce("found", F.lit(float("-inf"))))
-    second = listed.crossJoin(_blocks(bounded, QUERIES_PER_BLOCK, "q"))
-    best = top_k_per_group(_score_blocks(second, _above_even_share, k), k, ["query_id"], [F.desc("score"), "vec_id"])
+    best = best_of(bounded, collect_sufficient)
     return best.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

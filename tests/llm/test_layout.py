@@ -101,3 +101,14 @@ def test_top_scores_of_few_and_large_vectors(spark):
     got = top_scores.top_scores(table, F.col("vec_id") == 0).collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2**60 + 3 * 2**20), (0, 2, 2, 0)]
     assert top_scores.top_scores(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_entries_are_scored_in_full_and_none_of_the_best_is_missed():
+    rng = np.random.default_rng(1)
+    vectors = np.floor(1024 * rng.normal(size=(4000, 64)))
+    queries, scores = vectors[:50], vectors[:50] @ vectors.T
+    gathered = top_scores.gather_best(queries, vectors, None, 10)
+    assert gathered.sum() <= 50 * 2 * 11
+    cutoffs = np.sort(np.where(gathered, scores, -np.inf), axis=1)[:, -10]
+    collected = top_scores.collect_sufficient(queries, vectors, cutoffs, 10)
+    assert collected.mean() < 0.125 and collected[scores >= cutoffs[:, None]].all()
