@@ -1,15 +1,19 @@
 """Personal data in texts: patterns, and a character model that adds to them.
 
-The patterns find e-mail and IP addresses, card and phone numbers. A
-bidirectional LSTM with CRF transitions reads characters and learns, from the
-spans the patterns label in a bounded sample, what such data looks like in
-context. It adds spans that the patterns miss.
+The patterns find e-mail and IP addresses, card and phone numbers in their
+usual forms. A bidirectional LSTM with CRF transitions reads characters and
+adds what is written in other forms: e-mail addresses with letters beyond
+ASCII, IPv6 addresses, phone numbers without a plus, and card numbers with
+other marks between their digits. It learns from a bounded sample of texts,
+labelled by the patterns, and from made-up data of these forms set into them,
+next to dates, prices and other numbers that are not personal.
 """
 
 from __future__ import annotations
 
+import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm import recurrent
+from accesslens.llm.staging import first_by_hash
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
@@ -26,16 +31,21 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_ADDRESS = re.compile(r"[^\s@]+@[^\s@]+\.[^\W\d_]{2,}")
 _CLUE = re.compile(r"[\d@]")
 
-#: Texts of the sample in which spans are labelled, and windows and steps of the training.
+#: Texts of the sample in which spans are labelled and their characters, and windows and steps of the training.
 SAMPLE_TEXTS = 3000
+SAMPLE_CHARACTERS = 20_000
 TRAINING_WINDOWS = 1500
-TRAINING_STEPS = 120
+TRAINING_STEPS = 240
+#: Made-up spans and other numbers that are set into texts of the sample, with this many characters around each.
+COMPOSED_TEXTS = 3000
+AROUND = 80
 #: Characters of a window, and how many at each end only give context.
 WINDOW = 96
 CONTEXT = 24
-HIDDEN = 12
+HIDDEN = 16
 WINDOWS_AT_ONCE = 2048
 
 
@@ -66,6 +76,58 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _digits(draw: np.random.Generator, pattern: str) -> str:
+    """``pattern`` with a random digit for every #."""
+    return re.sub("#", lambda _: str(draw.integers(10)), pattern)
+
+
+def _made_up(draw: np.random.Generator, kind: str, words: list[str]) -> str:
+    """Personal data of a kind in a form that the patterns miss."""
+    pick = lambda options: options[draw.integers(len(options))]
+    if kind == "email":
+        name, host = [w.lower() for w in (pick(words), pick(words))]
+        at = draw.integers(len(name))
+        name = name[:at] + pick("äöüßéèñçøåłž") + name[at + 1 :]
+        if draw.random() < 0.5:
+            name, host = host, name
+        return f"{name}{pick(['', '.' + pick(words).lower(), _digits(draw, '##')])}@{host}{pick(['', '-' + pick(words).lower()])}.{pick(['com', 'org', 'net', 'de', 'fr', 'es', 'info'])}"
+    if kind == "ip":
+        groups = [f"{draw.integers(1 << 16):x}" for _ in range(8)]
+        if draw.random() < 0.7:
+            a, b = sorted(draw.integers(1, 8, 2))
+            return ":".join(groups[:a]) + "::" + ":".join(groups[b + 1 :])
+        return ":".join(groups)
+    if kind == "card":
+        number = _digits(draw, pick("3456") + "#" * 14)
+        number += next(str(d) for d in range(10) if _luhn(number + str(d)))
+        return pick([".", "/", "_", " - ", "  "]).join(number[i : i + 4] for i in range(0, 16, 4))
+    return _digits(draw, pick(["(0##) ###-####", "(###) ###-####", "###-###-####", "###.###.####", "0### #######", "0## ### ## ##", "0###/######", "00## ## ### ####", "0##-########"]))
+
+
+def _impersonal(draw: np.random.Generator, words: list[str]) -> str:
+    """A number or an @ that is no personal data."""
+    forms = ["20##-0#-1#", "1#.0#.20##", "1#:2#:3#", "20##-0#-1# 1#:2#:3#", "#,###.##", "#.#.##", "1#.2#.3#.3##", "19##-20##", "########", "#" * 12, "# @ #.##", "###/###", "#.######", "@"]
+    form = forms[draw.integers(len(forms))]
+    return "@" + words[draw.integers(len(words))] if form == "@" else _digits(draw, form)
+
+
+def compose(texts: list[str], count: int, seed: int) -> list[tuple[str, list[Span]]]:
+    """``count`` excerpts of ``texts``, each with made-up personal data or another number set between two words, and its spans."""
+    draw = np.random.default_rng(seed)
+    words = sorted({w for t in texts for w in re.findall("[A-Za-z]{3,12}", t[:2000])}) or ["name"]
+    out = []
+    for _ in range(count):
+        text = texts[draw.integers(len(texts))]
+        at = text.find(" ", draw.integers(len(text) + 1)) + 1
+        before, after = text[max(0, at - AROUND) : at], text[at : at + AROUND]
+        kind = [*KINDS, ""][draw.integers(len(KINDS) + 1)]
+        item = _made_up(draw, kind, words) if kind else _impersonal(draw, words)
+        whole = before + item + ["", ".", ","][draw.integers(3)] + " " + after
+        own = [(len(before), len(before) + len(item), kind)] if kind else []
+        out.append((whole, [s for s in pattern_spans(whole) if not own or s[1] <= own[0][0] or s[0] >= own[0][1]] + own))
+    return out
+
+
 def _char_table() -> np.ndarray:
     """A class for each UTF-16 unit: printable ASCII by itself with letters in one case, the rest by kind."""
     table = np.full(1 << 16, 1, np.uint8)
@@ -137,22 +199,29 @@ def _crf_gradient(scores: np.ndarray, links: np.ndarray, labels: np.ndarray) ->
     return by_score.astype(np.float32) / batch, by_link.astype(np.float32) / batch
 
 
-def train(texts: list[str]) -> recurrent.Params | None:
-    """Fit the character model to the pattern spans of ``texts``; None if there are no windows to learn from."""
-    windows, labels = [], []
-    for text in texts:
-        if not (starts := _tiles(text)):
-            continue
+def _labelled_windows(texts: Iterable[tuple[str, list[Span]]], most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Characters and labels of up to ``most`` windows."""
+    windows, labels, count = [], [], 0
+    for text, spans in texts:
         marks = np.zeros(len(text) + CONTEXT + WINDOW, np.int64)
-        for a, b, kind in pattern_spans(text):
+        for a, b, kind in spans:
             marks[a + CONTEXT : b + CONTEXT] = 1 + KINDS.index(kind)
+        starts = _tiles(text)
         windows.append(_window_classes(_classes(text), starts))
         labels.append(np.stack([marks[s + CONTEXT : s + CONTEXT + WINDOW] for s in starts]))
-        if sum(map(len, windows)) >= TRAINING_WINDOWS:
+        if (count := count + len(starts)) >= most:
             break
-    if not windows:
+    return np.concatenate(windows)[:most], np.concatenate(labels)[:most]
+
+
+def train(texts: list[str]) -> recurrent.Params | None:
+    """Fit the character model to ``texts`` with their pattern spans and made-up ones; None if no text has a digit or an @."""
+    texts = [t for t in texts if _CLUE.search(t)]
+    if not texts:
         return None
-    x, y = np.concatenate(windows)[:TRAINING_WINDOWS], np.concatenate(labels)[:TRAINING_WINDOWS]
+    found = [_labelled_windows(((t, pattern_spans(t)) for t in texts), TRAINING_WINDOWS)]
+    found.append(_labelled_windows(compose(texts, COMPOSED_TEXTS, seed=5), 4 * COMPOSED_TEXTS))
+    x, y = (np.concatenate(part) for part in zip(*found))
     p = recurrent.initial(CLASSES, HIDDEN, len(KINDS) + 1)
     p["links"] = np.zeros((len(KINDS) + 1,) * 2, np.float32)
     steps, rng = recurrent.Adam(0.02), np.random.default_rng(3)
@@ -219,23 +288,36 @@ def _model_spans(p: recurrent.Params, texts: list[str]) -> Iterator[list[Span]]:
                 if spans and spans[-1][1] == start and spans[-1][2] == kind:
                     start = spans.pop()[0]  # continues across windows
                 spans.append((start, end, kind))
-        yield [s for s in spans if _plausible(text, *s)]
+        whole = {(*_whole_address(text, a, b), kind) if kind == "email" else (a, b, kind) for a, b, kind in spans}
+        yield sorted(s for s in whole if _plausible(text, *s))
+
+
+def _whole_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """An e-mail address up to the ends of its name and host, if the model saw only a part of it."""
+    while start and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+        start -= 1
+    while end < len(text) and (text[end].isalnum() or text[end] in ".-" and text[end + 1 : end + 2].isalnum()):
+        end += 1
+    return start, end
 
 
 def _plausible(text: str, start: int, end: int, kind: str) -> bool:
-    """Whether a span that only the model sees has the substance of its kind and is no part of a longer number."""
-    if text[max(0, start - 1) : start].isdigit() or text[end : end + 1].isdigit():
-        return False
+    """Whether a span that only the model sees has the substance of its kind and is no part of something longer."""
     found = text[start:end]
-    digits = sum(c.isdigit() for c in found)
     if kind == "email":
-        return "@" in found.strip("@") and "." in found
+        return _ADDRESS.fullmatch(found) is not None
+    if text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum():
+        return False
     if kind == "ip":
-        return found.count(".") == 3 and digits >= 4
+        try:
+            ipaddress.ip_address(found)
+            return True
+        except ValueError:
+            return False
+    number = "".join(c for c in found if c in "0123456789")
     if kind == "card":
-        number = "".join(c for c in found if c in "0123456789")
         return 12 <= len(number) <= 19 and _luhn(number)
-    return 9 <= digits <= 15
+    return 9 <= len(number) <= 15
 
 
 def _adds(text: str, span: Span, base: list[Span]) -> bool:
@@ -259,12 +341,12 @@ def find_spans(p: recurrent.Params | None, texts: list[str]) -> Iterator[tuple[l
 
 
 def fit_personal_data(docs: DataFrame) -> recurrent.Params | None:
-    """Train on at most ``SAMPLE_TEXTS`` documents that hold a digit or an @,
-    taken in the order of a hash of their text."""
-    sample = docs.select("text").filter(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("h"))
-    chosen = sample.filter(F.pmod("h", F.lit(16)) == 0).limit(SAMPLE_TEXTS).collect()
-    chosen = chosen or sample.limit(SAMPLE_TEXTS).collect()
-    return train([r["text"] for r in sorted(chosen, key=lambda r: r["h"])])
+    """Train on the first ``SAMPLE_TEXTS`` texts with a digit or an @, in the order of a hash.
+
+    Of each text, the sample has at most ``SAMPLE_CHARACTERS``.
+    """
+    starts = docs.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    return train(first_by_hash(starts, "text", SAMPLE_TEXTS))
 
 
 def personal_data(text: Column, model: recurrent.Params | None) -> Column:
