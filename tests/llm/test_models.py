@@ -141,6 +141,32 @@ def test_mixing_of_domains_that_are_hard_to_tell_apart(spark):
     assert abs(totals[0] / sum(totals) - 0.52) < 1e-3
 
 
+def _rates_by_projected_gradient(tokens, shares, weights, steps=30_000):
+    """The same least squares problem, solved over the rates themselves by accelerated projected gradient steps."""
+    have = tokens @ shares
+    target = weights * (have / weights).max()
+    ridge = domain_mix.RIDGE * have
+    largest = np.linalg.eigvalsh((shares / ridge).T @ (shares * tokens[:, None])).max()
+    rates = ahead = np.ones(len(tokens))
+    momentum = 1.0
+    for _ in range(steps):
+        missing = target - (tokens * ahead) @ shares
+        new = np.maximum(0, ahead - (ahead - 1 - shares @ (missing / ridge)) / (1 + 2 * largest))
+        after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        rates, ahead, momentum = new, new + (momentum - 1) / after * (new - rates), after
+    return rates
+
+
+def test_rates_equal_those_of_a_plain_solver(spark):
+    draw = np.random.default_rng(4)
+    tokens, shares = draw.integers(10, 200, 60).astype(float), draw.dirichlet([0.4, 0.4, 0.4], 60)
+    weights = np.array([0.7, 0.2, 0.1])
+    members = spark.createDataFrame([(int(t), s.tolist()) for t, s in zip(tokens, shares)], "tokens long, shares array<double>")
+    found = np.maximum(0, 1 + shares @ domain_mix.fit_rates(members, weights.tolist()))
+    wanted = _rates_by_projected_gradient(tokens, shares, weights)
+    assert (wanted == 0).any() and np.abs(found - wanted).max() < 0.02 * wanted.max()
+
+
 def test_mixing_reaches_its_targets(spark):
     """Two kinds of text with words of their own, and a third that gets no weight."""
     kinds = {"news": "report minister said", "talk": "hello lol okay", "bad": "awful rotten nasty"}
