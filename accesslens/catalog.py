@@ -395,6 +395,11 @@ def word_count_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count_normalized(text_lines(spark, tables_dir))
 
 
+def text_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbouring words that follow each other more often than by chance."""
+    return words.text_phrases(text_lines(spark, tables_dir))
+
+
 def text_file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten words that set each text file apart from the others."""
     return words.text_file_keywords(text_lines(spark, tables_dir))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StringType
 
 from accesslens.functions.text import whitespace_tokens
 from accesslens.operators.ordering import top_k, top_k_per_group
+from accesslens.session import work_dir
 
 # A blank line: empty or only space, tab, VT, FF or CR.
 BLANK_LINE = "\\A[ \\t\\x0B\\f\\r]*\\z"
@@ -128,6 +129,36 @@ def word_count_normalized(lines: DataFrame) -> DataFrame:
     return normalized_counts(lines)
 
 
+def text_phrases(lines: DataFrame, least_count: int = 5, least_strength: float = 10.83) -> DataFrame:
+    """(first_word, second_word, pair_count, strength): neighbouring words that follow each other more often than by chance.
+
+    Words are those of ``normalized_counts``; tokens of nothing but punctuation
+    are skipped. ``strength`` is the log-likelihood ratio of the pair against
+    independent words; 10.83 is exceeded by chance once in a thousand.
+    Pairs are counted as they stand first, so that each is normalised once.
+    """
+    tokens = F.filter(F.split(F.col("line"), UNICODE_SPACE, -1), lambda t: ~t.rlike("\\A\\p{P}*\\z"))
+    following = F.arrays_zip(F.slice("t", 1, F.greatest(F.size("t") - 1, F.lit(0))).alias("a"), F.slice("t", 2, F.size("t")).alias("b"))
+    raw = lines.select(tokens.alias("t")).filter(F.size("t") > 1).select(F.explode(following).alias("p"))
+    counted = raw.groupBy("p.a", "p.b").agg(F.count(F.lit(1)).alias("n"))
+    word = lambda c: F.regexp_replace(nfc_lower(c), EDGE_PUNCTUATION, "")
+    named = counted.select(word("a").alias("first_word"), word("b").alias("second_word"), "n")
+    work_dir(lines.sparkSession)
+    pairs = named.groupBy("first_word", "second_word").agg(F.sum("n").cast("bigint").alias("pair_count")).checkpoint()
+    total = F.lit(float(pairs.agg(F.sum("pair_count")).first()[0] or 0))
+    known = pairs.filter(F.col("pair_count") >= least_count)
+    for side in ("first", "second"):
+        known = known.join(pairs.groupBy(f"{side}_word").agg(F.sum("pair_count").cast("double").alias(side)), f"{side}_word")
+    both, first, second = F.col("pair_count").cast("double"), F.col("first"), F.col("second")
+    cells = [
+        (both, first, second), (first - both, first, total - second),
+        (second - both, total - first, second), (total - first - second + both, total - first, total - second),
+    ]
+    parts = [F.when(n > 0, n * F.log(n * total / (row * column))).otherwise(0.0) for n, row, column in cells]
+    judged = known.filter(both * total > first * second).withColumn("strength", 2 * sum(parts, F.lit(0.0)))
+    return judged.filter(F.col("strength") >= least_strength).select("first_word", "second_word", "pair_count", "strength")
+
+
 def text_file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` normalised words of each file that are frequent in it and rare elsewhere.
 
