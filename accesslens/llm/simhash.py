@@ -74,7 +74,8 @@ def close_pairs(fingerprints: DataFrame) -> DataFrame:
     probes = halves.select(F.col("item").alias("a"), "side", half, F.explode(ball).alias("flip")).select(
         "a", "side", half.bitwiseXOR(F.col("flip")).alias("half"), (F.col("flip") == 0).alias("same")
     )
-    met = probes.join(halves.withColumnRenamed("item", "b"), ["side", "half"])
+    # Size estimates leave out the rows that explode adds, so without the hint millions of probes may be broadcast.
+    met = probes.hint("merge").join(halves.withColumnRenamed("item", "b"), ["side", "half"])
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     return met.filter((apart >= 1) & (apart <= 3) & (~F.col("same") | (F.col("a") < F.col("b")))).select("a", "b")
 

@@ -61,6 +61,22 @@ def test_every_pair_within_three_bits_is_found(spark):
     assert {frozenset((r.a, r.b)) for r in got} == wanted
 
 
+@pytest.fixture
+def broadcasts(spark):
+    """Spark's own limit for broadcasts, below which a table goes to every task by way of the driver."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10MB")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_probes_of_fingerprints_are_never_broadcast(spark, broadcasts, capsys):
+    simhash.close_pairs(spark.range(1000).withColumnRenamed("id", "item")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d", "p", 1), (2, "A b c d", "q", 2), (2, "A b c d", "q", 2), (9, "quite another text", "r", 3), (None, "no id here", None, None)]
     got = simhash.one_of_each_group(spark.createDataFrame(rows, DOCS)).collect()
