@@ -88,7 +88,8 @@ def _candidates(codes: DataFrame, bits: int) -> DataFrame:
     probes = cells.select(
         F.col("item").alias("a"), F.col("codes").alias("codes_a"), "segment", "value", F.explode(flips).alias("flip")
     ).select("a", "codes_a", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"), (F.col("flip") == 0).alias("same"))
-    met = probes.join(cells.select(F.col("item").alias("b"), F.col("codes").alias("codes_b"), "segment", "value"), ["segment", "value"])
+    # Size estimates leave out the rows that explode adds, so without the hint millions of probes may be broadcast.
+    met = probes.hint("merge").join(cells.select(F.col("item").alias("b"), F.col("codes").alias("codes_b"), "segment", "value"), ["segment", "value"])
     apart = [F.get("codes_a", F.lit(r)).bitwiseXOR(F.get("codes_b", F.lit(r))) for r in range(ROTATIONS)]
     seen = F.lit(False)
     for s, (r, m) in enumerate(places[:-1]):

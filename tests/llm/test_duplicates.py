@@ -113,6 +113,13 @@ def test_links_just_above_the_threshold_are_found(spark):
     assert found.filter("n_links = 1").count() >= 0.995 * len(rows)
 
 
+def test_probes_of_codes_are_never_broadcast(spark, broadcasts, capsys):
+    codes = spark.range(1000).selectExpr("id as item", "array(id, id * 3, id * 7) as codes")
+    embedding_codes._candidates(codes, embedding_codes.CODE_BITS).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_vector_links_of_nothing(spark):
     schema = "vec_id long, embedding array<float>"
     assert embedding_codes.linked_vectors(spark.createDataFrame([], schema)).count() == 0
