@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from accesslens.functions.values import instant_wall_clock, wall_clock_seconds
 from accesslens.operators.timeline import with_event_time
+from accesslens.session import work_dir
 from accesslens.sources.access_log import TIMED_CTE
 
 SESSION_GAP_SECONDS = 1800
@@ -19,6 +20,11 @@ DAY_SECONDS = 86400
 HOUR_SECONDS = 3600
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _numbered(df: DataFrame, keys: list[str], start: str, end: str, gap_seconds: int) -> DataFrame:
     """``_run`` counts the rows so far that start over a gap after everything before them."""
     order = Window.partitionBy(*keys).orderBy(start)
@@ -88,7 +94,7 @@ def user_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
 
 def _with_visit_before(visits: DataFrame, gap_seconds: int) -> DataFrame:
     """Distinct visits (user_id, event_time, sp_name) with ``from_sp``, the provider of the user's visit
-    before within ``gap_seconds``, or null.
+    before within ``gap_seconds``, or null, and with their ``second`` and ``day`` on the calendar.
 
     Each day only needs the last ``gap_seconds`` of the day before, so a task
     sees one day of a user at a time.
@@ -100,7 +106,7 @@ def _with_visit_before(visits: DataFrame, gap_seconds: int) -> DataFrame:
     order = Window.partitionBy("user_id", "day").orderBy("second", "sp_name")
     near = F.col("second") - F.lag("second").over(order) <= gap_seconds
     before = placed.withColumn("from_sp", F.when(near, F.lag("sp_name").over(order)))
-    return before.filter(F.col("day") == F.col("own_day")).drop("second", "own_day", "day")
+    return before.filter(F.col("day") == F.col("own_day")).drop("own_day")
 
 
 def provider_transitions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -117,21 +123,27 @@ def provider_transitions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     return pairs.withColumn("share", F.col("move_count") / away)
 
 
-def session_steps(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """The sessions of ``user_sessions``, and their steps (user_id, session_start, step, sp_name).
+def session_steps(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Steps (user_id, session_start, second, sp_name, begins) of the sessions that ``user_sessions`` finds.
 
     Visits of a session are in order of time and, at equal times, of provider; directly repeated
-    providers are one step. ``step`` compares like that order.
+    providers are one step. ``begins`` marks the first step of each session. ``session_start`` and
+    ``second`` count from 1970 on the calendar.
     """
-    sessions = user_sessions(log, gap_seconds)
     visits = with_event_time(log).select("user_id", "event_time", "sp_name").distinct()
-    steps = _with_visit_before(visits, gap_seconds).filter("from_sp is null or from_sp <> sp_name")
-    # A session is looked up among those of the same day.
-    days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
-    placed = sessions.select(F.col("user_id").alias("_user"), "session_start", "session_end", F.explode(days).alias("_day"))
-    same_day = (F.col("user_id") == F.col("_user")) & (F.to_date("event_time") == F.col("_day"))
-    found = steps.join(placed, same_day & F.col("event_time").between(F.col("session_start"), F.col("session_end")))
-    return sessions, found.select("user_id", "session_start", F.struct("event_time", "sp_name").alias("step"), "sp_name")
+    placed = _with_visit_before(visits, gap_seconds).withColumn("begins", F.col("from_sp").isNull())
+    so_far = Window.partitionBy("user_id", "day").orderBy("second", "sp_name").rowsBetween(Window.unboundedPreceding, 0)
+    started = placed.withColumn("started", F.max(F.when(F.col("begins"), F.col("second"))).over(so_far))
+    steps = _checkpoint(
+        started.filter("begins or from_sp <> sp_name").select("user_id", "day", "started", "second", "sp_name", "begins")
+    )
+    # A session that is open at midnight started on the last day before that has a start.
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy("user_id", "day").agg(F.max("started").alias("last")).select(
+        "user_id", "day", F.last("last", ignorenulls=True).over(earlier).alias("open")
+    )
+    found = steps.join(days.hint("merge"), ["user_id", "day"])
+    return found.select("user_id", F.coalesce("started", "open").alias("session_start"), "second", "sp_name", "begins")
 
 
 def peak_concurrent_sessions(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:

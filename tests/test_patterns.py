@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens import catalog
-from accesslens.operators.patterns import provider_paths, provider_sets
+from accesslens.operators.patterns import _next_visits, provider_paths, provider_sets
+from accesslens.operators.sessions import session_steps, user_sessions
 from accesslens.operators.timeline import with_event_time
 
 
@@ -56,6 +57,29 @@ def test_paths_equal_a_search_of_all_sessions(spark, data_root, scale):
     assert found == expected
 
 
+def test_a_session_open_for_days_is_one_session(spark):
+    # Records made up for this test: one user is active all the time, the other stops for a night.
+    visits = [("always", 600 * i, "ab"[i // 300 % 2]) for i in range(600)]
+    visits += [("day", t, "a") for t in (80000, 81000, 86500, 86500 + 86400)]
+    stamp = lambda t: f"2026-03-{2 + t // 86400:02d} {t // 3600 % 24:02d}:{t // 60 % 60:02d}:{t % 60:02d}"
+    log = spark.createDataFrame([(u, stamp(t), p, 1, 1) for u, t, p in visits], "user_id string, time string, sp_name string, upload long, download long")
+    steps = session_steps(log)
+    began = steps.filter("begins").select("user_id", F.timestamp_seconds("session_start").cast("string")).collect()
+    starts = user_sessions(log).select("user_id", F.col("session_start").cast("string")).collect()
+    assert sorted(map(tuple, began)) == sorted(map(tuple, starts)) and len(began) == 4
+    assert steps.filter("user_id = 'always'").groupBy("session_start").count().collect()[0]["count"] == 2
+    assert {tuple(r.path): r.session_count for r in provider_paths(log, 0.0, 1).collect()} == {("a", "b"): 1}
+
+
+def test_the_next_visit_is_strictly_later(spark):
+    steps = spark.createDataFrame([("u", 0, "a", at) for at in (1, 5, 9)], "user_id string, session_start long, sp_name string, at long")
+    ends = spark.createDataFrame(
+        [("u", 0, "a", 1, ["a"]), ("u", 0, "a", 5, ["b"]), ("u", 0, "a", 4, ["c"])],
+        "user_id string, session_start long, sp_name string, at long, path array<string>",
+    )
+    assert {r.path[0]: r["at"] for r in _next_visits(ends, steps).collect()} == {"a": 5, "b": 9, "c": 5}
+
+
 def test_no_records_have_no_patterns(spark, data_root):
     log = catalog.tab_log(spark, os.path.join(data_root, "odd")).limit(0)
     assert provider_sets(log).count() == 0 and provider_paths(log).count() == 0
