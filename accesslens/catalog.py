@@ -341,9 +341,8 @@ def user_tag_classifier_accuracy(spark: SparkSession, tables_dir: str) -> DataFr
 
 def provider_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unvisited providers for every user; logs how often hidden visits are found again."""
-    log = tab_log(spark, tables_dir)
-    recommendations.hidden_provider_hits(log)
-    return recommendations.recommended_providers(log)
+    found, _ = recommendations.checked_recommendations(tab_log(spark, tables_dir))
+    return found
 
 
 def provider_recommendation_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ providers at a time, so what is sent to the tasks has a fixed bound.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,9 @@ FACTORS = 4
 REGULARISATION = 0.1
 #: Providers compared at once; their factors take a few megabytes.
 SLICE = 200_000
+#: Scores that a task holds at once, and users that it ranks providers for.
+SCORES_AT_ONCE = 1 << 20
+USERS_PER_TASK = 20_000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -40,7 +44,8 @@ def _numbered_visits(log: DataFrame) -> DataFrame:
     visits = _checkpoint(log.select("user_id", "sp_name").distinct())
     users = ordered_positions(visits.select("user_id").distinct(), ["user_id"], name="user")
     providers = ordered_positions(visits.select("sp_name").distinct(), ["sp_name"], name="provider")
-    numbered = visits.join(users, "user_id").join(providers, "sp_name")
+    # The visits are many more than their size estimate says, so they must not be broadcast.
+    numbered = visits.hint("merge").join(users, "user_id").hint("merge").join(providers, "sp_name")
     return _checkpoint(numbered.select(F.col("user").cast("int"), F.col("provider").cast("int"), "user_id", "sp_name"))
 
 
@@ -55,19 +60,29 @@ def _factors(visits: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _best_of_slice(ids: np.ndarray, factors: np.ndarray, count: int):
+    """Frames of users to their ``count`` best unvisited providers among ``ids``, which are in order."""
+    users_at_once = max(1, SCORES_AT_ONCE // len(ids))
+
     def best(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for k in range(0, len(pdf), 256):
-                part = pdf.iloc[k : k + 256]
+            for k in range(0, len(pdf), users_at_once):
+                part = pdf.iloc[k : k + users_at_once]
                 scores = np.stack(part["features"].to_numpy()).astype(np.float64) @ factors.T
-                for row, visited in zip(scores, part["visited"]):
-                    row[np.flatnonzero(np.isin(ids, visited))] = -np.inf
+                visited = np.concatenate(part["visited"].to_numpy())
+                rows = np.repeat(np.arange(len(part)), part["visited"].map(len))
+                places = np.minimum(np.searchsorted(ids, visited), len(ids) - 1)
+                here = ids[places] == visited
+                scores[rows[here], places[here]] = -np.inf
+                # Only scores that reach the last place are put in order.
+                least = np.partition(scores, -count, axis=1)[:, -count, None] if count < len(ids) else -np.inf
+                rows, places = np.nonzero((scores >= least) & (scores > -np.inf))
+                found = scores[rows, places]
                 # Equal scores go to the smaller number.
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                found = np.take_along_axis(scores, order, 1)
-                users = np.repeat(part["user"].to_numpy(), order.shape[1])
-                out = pd.DataFrame({"user": users, "provider": ids[order].ravel(), "score": found.ravel()})
-                yield out[out["score"] > -np.inf]
+                order = np.lexsort((places, -found, rows))
+                rows, places, found = rows[order], places[order], found[order]
+                kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+                users = part["user"].to_numpy()[rows[kept]]
+                yield pd.DataFrame({"user": users, "provider": ids[places[kept]], "score": found[kept]})
 
     return best
 
@@ -75,7 +90,9 @@ def _best_of_slice(ids: np.ndarray, factors: np.ndarray, count: int):
 def _best_unvisited(visits: DataFrame, users: DataFrame, providers: DataFrame, count: int) -> DataFrame:
     """(user, provider, rank): the ``count`` unvisited providers with the highest products of factors."""
     visited = visits.groupBy("user").agg(F.collect_list("provider").alias("visited"))
-    asked = _checkpoint(users.select(F.col("id").alias("user"), "features").join(visited, "user"))
+    # The rows are small but ranking is work, so tasks are cut by the number of users and not by size.
+    tasks = max(visits.sparkSession.sparkContext.defaultParallelism, math.ceil(users.count() / USERS_PER_TASK))
+    asked = _checkpoint(users.select(F.col("id").alias("user"), "features").join(visited, "user").repartition(tasks, "user"))
     last = providers.agg(F.max("id")).first()[0] or 0
     found = None
     for start in range(0, last + 1, SLICE):
@@ -95,7 +112,10 @@ def recommended_providers(log: DataFrame, count: int = 10, seed: int = 11) -> Da
 
     A user with fewer unvisited providers gets all of them.
     """
-    visits = _numbered_visits(log)
+    return _recommended(_numbered_visits(log), count, seed)
+
+
+def _recommended(visits: DataFrame, count: int, seed: int) -> DataFrame:
     if visits.isEmpty():
         return visits.select("user_id", F.lit(0).cast("long").alias("rank"), "sp_name")
     best = _best_unvisited(visits, *_factors(visits, seed), count)
@@ -117,7 +137,18 @@ def hidden_provider_hits(log: DataFrame, count: int = 10, least_providers: int =
 
     The hidden one is chosen by a hash, so it is the same in every run.
     """
+    return _hits(_numbered_visits(log), count, least_providers, seed)
+
+
+def checked_recommendations(
+    log: DataFrame, count: int = 10, least_providers: int = 5, seed: int = 11
+) -> tuple[DataFrame, HitRates]:
+    """``recommended_providers`` and ``hidden_provider_hits`` from one reading of the log."""
     visits = _numbered_visits(log)
+    return _recommended(visits, count, seed), _hits(visits, count, least_providers, seed)
+
+
+def _hits(visits: DataFrame, count: int, least_providers: int, seed: int) -> HitRates:
     drawn = visits.groupBy("user").agg(
         F.count(F.lit(1)).alias("n"), F.min_by("provider", F.xxhash64("user_id", "sp_name", F.lit(seed))).alias("provider")
     )

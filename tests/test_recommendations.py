@@ -1,8 +1,10 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from accesslens import catalog
+from accesslens.operators import recommendations
 from accesslens.operators.recommendations import hidden_provider_hits, recommended_providers
 
 
@@ -31,3 +33,25 @@ def test_learned_recommendations_beat_the_popular_list(spark, data_root):
     assert found.learned >= 1.05 * found.popular > 0
     few = catalog.tab_log(spark, os.path.join(data_root, "sf0.001")).filter(F.col("user_id") == "nobody")
     assert hidden_provider_hits(few).users == 0
+
+
+def test_ranking_is_spread_by_users_and_keeps_ties_in_order(spark, monkeypatch):
+    # Whole-number factors made up for this test, so that many scores are equal.
+    monkeypatch.setattr(recommendations, "USERS_PER_TASK", 2)
+    written, checkpoint = [], recommendations._checkpoint
+    monkeypatch.setattr(recommendations, "_checkpoint", lambda df: written.append(checkpoint(df)) or written[-1])
+    number = random.Random(3)
+    factors = lambda ids: {i: [float(number.randrange(3)), float(number.randrange(3))] for i in ids}
+    users, providers = factors(range(1, 61)), factors(range(1, 41, 2))
+    visited = {u: number.sample(sorted(providers), number.choice([1, 5, 18, 20])) for u in users}
+    frame = lambda of: spark.createDataFrame(list(of.items()), "id int, features array<double>")
+    visits = spark.createDataFrame([(u, p) for u, seen in visited.items() for p in seen], "user int, provider int")
+    got = recommendations._best_unvisited(visits, frame(users), frame(providers), 4).collect()
+    score = lambda u, p: sum(a * b for a, b in zip(users[u], providers[p]))
+    expected = {
+        (u, p, k + 1)
+        for u in users
+        for k, p in enumerate(sorted(set(providers) - set(visited[u]), key=lambda p: (-score(u, p), p))[:4])
+    }
+    assert {(r.user, r.provider, r["rank"]) for r in got} == expected and len(got) == len(expected)
+    assert written[0].rdd.getNumPartitions() >= 30
