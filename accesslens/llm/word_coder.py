@@ -1,13 +1,14 @@
 """Token ids of many texts at once, each distinct word encoded a single time.
 
-For tokenizers that never join text across white space. Arrow splits the texts
-and finds the distinct words, so Python only sees each of those once a batch.
+For tokenizers that never join text across white space. Arrow splits the texts,
+finds the distinct words and looks them up, so Python only sees words it has not
+met before, and of those mostly a thousand at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import punctuation
 from unicodedata import normalize
 
@@ -20,66 +21,100 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 500_000
 
 
+def _stretches(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with these begins and sizes, one after another."""
+    through = np.cumsum(sizes)
+    at = np.repeat(begins - through + sizes, sizes)
+    at += np.arange(len(at))
+    return ids.take(at)
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+
+
+def _or_python(true: pa.Array, texts: pa.Array, test: Callable[[str], bool]) -> pa.Array:
+    """``true``, or else what ``test`` says of the text."""
+    false = pc.invert(true)
+    return pc.replace_with_mask(true, false, pa.array(map(test, _strings(texts.filter(false))), pa.bool_()))
+
+
+def _after(words: pa.Array, stems: pa.Array) -> pa.Array:
+    """What follows in each word after its stem."""
+    _, ends, text = words.buffers()
+    ends = np.frombuffer(ends, np.int32)[words.offset + 1 :][: len(words)]
+    sizes = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy()
+    found = _stretches(np.frombuffer(text, np.uint8), ends - sizes, sizes)
+    through = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(words), pa.py_buffer(through), pa.py_buffer(found))
+
+
 class WordCoder:
     """Ids by the tokenizer of a ``tokenizer.json`` text; it remembers the words it has seen."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
         self.lower_case = '"Lowercase"' in json.dumps(json.loads(tokenizer_json)["normalizer"])
         ends = [i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends_word[ends] = True
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if w.isalpha()]
-        for k in range(0, len(plain), 1000):
-            group = plain[k : k + 1000]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.string())
+        self.known_ids, self.known_sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``texts`` in one array, and how many each has."""
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(i) for i in found], np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add ``words``, none of them known, with as few calls of the tokenizer as possible."""
+        plain = _or_python(pc.ascii_is_alpha(words), words, str.isalpha)
+        letters, other = words.filter(plain), words.filter(pc.invert(plain))
+        coded = [self._encode(_strings(other))]
+        for k in range(0, len(letters), 1000):
+            group = letters.slice(k, 1000)
             # Together is faster than one by one; as many word ends as words show that each word has one.
-            ids = self._encode([" ".join(group)])[0]
-            ends = [0, *(4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()]
-            if len(ends) == len(group) + 1:
-                raw = ids.tobytes()
-                self.known.update(zip(group, (raw[a:b] for a, b in zip(ends, ends[1:]))))
-            else:
-                self.known.update((w, i.tobytes()) for w, i in zip(group, self._encode(group)))
-        other = [w for w in words if not w.isalpha()]
-        self.known.update((w, i.tobytes()) for w, i in zip(other, self._encode(other)))
-
-    def _learn_all(self, words: list[str]) -> None:
-        """Learn ``words``, none of them known, from as few calls of the tokenizer as possible."""
-        parts = {}
-        for word in words:
-            # Letters and the marks after them are separate tokens, so only the letters can be new.
-            stem = word.rstrip(punctuation)
-            if not (stem.isascii() and stem.isalpha()) and not normalize("NFC", stem).lower().isalpha():
-                stem = word
-            # Only letters: the text of a special token has its own id in one case and none in another.
-            plain = stem.lower() if self.lower_case and stem.isascii() and stem.isalpha() else stem
-            parts[word] = plain, word[len(stem) :]
-        self._learn(set().union(*parts.values()) - self.known.keys())
-        for word, (stem, marks) in parts.items():
-            self.known[word] = self.known[stem] + self.known[marks]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(group)], group), " ")
+            ids, _ = self._encode(joined.to_pylist())
+            sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+            coded.append((ids, sizes) if len(sizes) == len(group) else self._encode(_strings(group)))
+        self.known = pa.concat_arrays([self.known, other, letters])
+        self.known_ids = np.concatenate([self.known_ids, *(ids for ids, _ in coded)])
+        self.known_sizes = np.concatenate([self.known_sizes, *(sizes for _, sizes in coded)])
+
+    def _parts(self, words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Each word as two texts that the tokenizer never joins: letters and the marks after them, or the word and nothing."""
+        stems = pc.ascii_rtrim(words, characters=punctuation)
+        plain = pc.ascii_is_alpha(stems)
+        apart = _or_python(plain, stems, lambda stem: normalize("NFC", stem).lower().isalpha())
+        # Only letters: the text of a special token has its own id in one case and none in another.
+        lowered = pc.if_else(plain, pc.ascii_lower(stems), stems) if self.lower_case else stems
+        return pc.if_else(apart, lowered, words), pc.if_else(apart, _after(words, stems), "")
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in one array, and how many each has."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        parts = pa.concat_arrays(self._parts(words)).dictionary_encode()
+        unknown = pc.invert(pc.is_in(parts.dictionary, value_set=self.known))
+        self._learn(parts.dictionary.filter(unknown))
+        place = pc.index_in(parts.dictionary, value_set=self.known).to_numpy().take(parts.indices.to_numpy())
+        place = place.reshape(2, -1).T.ravel()  # the two parts of a word side by side
+        begins, sizes = np.cumsum(self.known_sizes) - self.known_sizes, self.known_sizes.take(place)
+        return _stretches(self.known_ids, begins.take(place), sizes), sizes.reshape(-1, 2).sum(axis=1)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and how many each text has. A null text has none."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        names = words.dictionary.to_pylist()
-        self._learn_all([w for w in names if w not in self.known])
-        coded = [self.known[w] for w in names]
-        stock = np.frombuffer(b"".join(coded), "<u4")
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        begins = np.cumsum(sizes) - sizes
+        word_ids, word_sizes = self._word_ids(words.dictionary.cast(pa.string()))
         place = words.indices.to_numpy()
-        size = sizes[place]
-        through = np.concatenate([[0], np.cumsum(size)])
-        ids = stock[np.repeat(begins[place] - through[:-1], size) + np.arange(through[-1])]
+        sizes = word_sizes.take(place)
+        ids = _stretches(word_ids, (np.cumsum(word_sizes) - word_sizes).take(place), sizes)
+        through = np.concatenate([[0], np.cumsum(sizes)])
         return ids, np.diff(through[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from accesslens.llm import token_files
-from accesslens.llm.id_coder import decode_ids, encode_ids
+from accesslens.llm.id_coder import _Reader, _Writer, decode_ids, encode_ids
 from accesslens.llm.word_coder import WordCoder
 from accesslens.session import fresh_path
 
@@ -64,6 +64,27 @@ def test_words_get_the_ids_that_the_tokenizer_gives():
     assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
 
 
+def test_a_carry_runs_through_many_digits():
+    # The parts that hold exactly one half leave digits 7FFFFFFF, FFFFFFFF, ... until a later part lies above it.
+    half, one = _Reader([np.array([1 << 31] + [0] * 30, "<u4").tobytes()]), np.uint64(1)
+    writer, parts = _Writer(1, 100), []
+    for k in range(150):
+        parts.append(half.get(slice(1), 3) if k < 100 else np.array([2], np.uint64))
+        half.take(slice(1), parts[-1], one)
+        writer.put(slice(1), parts[-1], one, 3)
+    reader = _Reader(writer.finish())
+    for part in parts:
+        assert reader.get(slice(1), 3) == part
+        reader.take(slice(1), part, one)
+
+
+def test_capitals_and_marks_take_no_room_among_remembered_words():
+    with open(TOKENIZER, encoding="utf-8") as spec:
+        coder = WordCoder(spec.read())
+    coder.ids(pa.array(["Word, word. WORD!", "wOrd, Word."]))
+    assert len(coder.known) == 4
+
+
 def test_files_give_back_every_document_in_order(spark):
     texts = [*ODD_TEXTS, "word " * 30_000, *ODD_TEXTS]
     rows = [(len(texts) - k, t, "x", 1) for k, t in enumerate(texts)]
